@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.expressions import COUNTY_NAMES, recode
 from tessera.functions.missing import numeric_columns
 from tessera.operators import columns as col_ops
 from tessera.operators import distributions, outliers, profile, quantiles, relational, sparsity
+from tessera.plans import duckdb_text as sq
+from tessera.sources.schemas import PARCELS
 from tessera.sources.tables import read_table
 
 # Tables described by the shape report, in this order.
@@ -152,3 +155,182 @@ def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def handle_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse columns (0.5) then sparse rows (0.75) pruned from the property records."""
     return sparsity.handle_missing(parcels(spark, data_dir), 0.5, 0.75)
+
+
+# DuckDB reference SQL over the same tables, stating what the jobs above return.
+
+_FIELDS = [(f.name, f.dataType) for f in PARCELS.fields]
+_NUMERIC = [(n, t) for n, t in _FIELDS if isinstance(t, T.NumericType)]
+_STRINGS = [n for n, t in _FIELDS if isinstance(t, T.StringType)]
+_OTHERS = [(n, t) for n, t in _FIELDS if n != "id"]
+_MISSING_IN_ROW = " + ".join(f"CAST({sq.missing(n, t)} AS INTEGER)" for n, t in _OTHERS)
+
+
+def _quartile_cte(probs=(0.25, 0.75)) -> str:
+    parts = []
+    for n, t in _NUMERIC:
+        qs = ", ".join(f"quantile_cont({sq.value(n, t)}, {p}) AS q{int(p * 100)}" for p in probs)
+        parts.append(f"SELECT {sq.lit(n)} AS column_name, {qs} FROM parcels")
+    return sq.union_all(parts)
+
+
+TABLE_SHAPE_SQL = sq.union_all([
+    f"SELECT {sq.lit(t)} AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = {sq.lit(t)}) AS columns"
+    for t in SHAPE_TABLES
+])
+
+COLUMN_SCHEMA_INFO_SQL = (
+    "WITH counts AS (" + sq.union_all([
+        f"SELECT {sq.lit(n)} AS column_name, count(*) FILTER (WHERE NOT {sq.missing(n, t)}) AS non_missing FROM parcels"
+        for n, t in _FIELDS
+    ]) + ")\n"
+    "SELECT CAST(c.ordinal_position AS INTEGER) AS position, c.column_name, "
+    "CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' "
+    "WHEN 'INTEGER' THEN 'int' WHEN 'DATE' THEN 'date' ELSE lower(c.data_type) END AS data_type, n.non_missing "
+    "FROM information_schema.columns c JOIN counts n ON n.column_name = c.column_name "
+    "WHERE c.table_name = 'parcels'"
+)
+
+NULLS_BY_COLUMN_SQL = sq.union_all([
+    f"SELECT {sq.lit(n)} AS column_name, count(*) FILTER (WHERE {sq.missing(n, t)}) AS num_rows_missing, "
+    f"100.0 * count(*) FILTER (WHERE {sq.missing(n, t)}) / nullif(count(*), 0) AS percent_rows_missing FROM parcels"
+    for n, t in _FIELDS
+])
+
+NULLS_BY_ROW_SQL = (
+    f"SELECT id, CAST({_MISSING_IN_ROW} AS INTEGER) AS num_cols_missing, "
+    f"100.0 * ({_MISSING_IN_ROW}) / {len(_OTHERS)} AS percent_cols_missing FROM parcels"
+)
+
+SPARSEST_RECORDS_TOP_SQL = (
+    f"SELECT CAST(rank AS INTEGER) AS rank, id, num_cols_missing FROM ("
+    f"SELECT row_number() OVER (ORDER BY {_MISSING_IN_ROW} DESC, id) AS rank, id, "
+    f"CAST({_MISSING_IN_ROW} AS INTEGER) AS num_cols_missing FROM parcels) WHERE rank <= 100"
+)
+
+ZERO_VALUE_AUDIT_SQL = sq.union_all([
+    f"SELECT {sq.lit(n)} AS column_name, count(*) FILTER (WHERE {sq.ident(n)} = 0) AS zero_rows, "
+    f"100.0 * count(*) FILTER (WHERE {sq.ident(n)} = 0) / nullif(count(*), 0) AS zero_percent FROM parcels"
+    for n, _ in _NUMERIC
+])
+
+COLUMN_KINDS_SQL = (
+    "SELECT column_name, CASE WHEN data_type = 'VARCHAR' THEN 'object' "
+    "WHEN data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE') OR data_type LIKE 'DECIMAL%' "
+    "THEN 'numeric' END AS kind FROM information_schema.columns WHERE table_name = 'parcels'"
+)
+
+
+def _distinct_expr(n: str, t) -> str:
+    v = sq.ident(n)
+    if isinstance(t, (T.FloatType, T.DoubleType)):
+        v = f"(CASE WHEN {v} = 0 THEN 0.0 ELSE {v} END)"
+    m = sq.missing(n, t)
+    return (f"count(DISTINCT CASE WHEN NOT {m} THEN {v} END) "
+            f"+ CAST(count(*) FILTER (WHERE {m}) > 0 AS BIGINT)")
+
+
+DISTINCT_VALUE_COUNTS_SQL = sq.union_all([
+    f"SELECT {sq.lit(n)} AS column_name, {_distinct_expr(n, t)} AS distinct_values, "
+    f"count(*) FILTER (WHERE {sq.missing(n, t)}) > 0 AS has_missing FROM parcels"
+    for n, t in _FIELDS
+])
+
+CLASSIFY_COLUMNS_SQL = (
+    f"SELECT column_name, distinct_values, CASE WHEN column_name IN ({', '.join(sq.lit(s) for s in _STRINGS)}) "
+    f"OR distinct_values < 4 THEN 'categorical' ELSE 'numeric' END AS category FROM ({DISTINCT_VALUE_COUNTS_SQL})"
+)
+
+STRING_VALUE_COUNTS_SQL = sq.union_all([
+    f"SELECT {sq.lit(n)} AS column_name, {sq.ident(n)} AS value, count(*) AS rows FROM parcels "
+    f"WHERE {sq.ident(n)} IS NOT NULL GROUP BY {sq.ident(n)}"
+    for n in _STRINGS
+])
+
+NUMERIC_DESCRIBE_SQL = sq.union_all([
+    f"SELECT {sq.lit(n)} AS column_name, count(v) AS count, avg(v) AS mean, "
+    f"CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min, quantile_cont(v, 0.25) AS q25, "
+    f"quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max "
+    f"FROM (SELECT {sq.value(n, t)} AS v FROM parcels)"
+    for n, t in _NUMERIC
+])
+
+IQR_FENCES_SQL = (
+    f"SELECT column_name, q75 + 1.5 * (q75 - q25) AS upper, q25 - 1.5 * (q75 - q25) AS lower "
+    f"FROM ({_quartile_cte()})"
+)
+
+UPPER_OUTLIER_SCORES_SQL = (
+    "WITH f AS (SELECT " + ", ".join(
+        f"max(CASE WHEN column_name = {sq.lit(n)} THEN upper END) AS {sq.ident('u_' + n)}" for n, _ in _NUMERIC
+    ) + f" FROM ({IQR_FENCES_SQL}))\n"
+    "SELECT p.*, " + ", ".join(
+        f"CASE WHEN {sq.value(n, t).replace(sq.ident(n), 'p.' + sq.ident(n))} IS NULL THEN NULL "
+        f"ELSE greatest({sq.value(n, t).replace(sq.ident(n), 'p.' + sq.ident(n))} - f.{sq.ident('u_' + n)}, 0.0) END "
+        f"AS {sq.ident(n + '_outliers')}"
+        for n, t in _NUMERIC
+    ) + " FROM parcels p CROSS JOIN f"
+)
+
+PROPERTY_COLUMN_AUDIT_SQL = (
+    f"WITH f AS ({IQR_FENCES_SQL})\n" + sq.union_all([
+        f"SELECT {sq.lit(n)} AS column_name, count(*) FILTER (WHERE {sq.missing(n, t)}) AS rows_missing, "
+        f"count(*) FILTER (WHERE {sq.ident(n)} = 0) AS zero_rows, any_value(f.upper) AS upper, "
+        f"count(*) FILTER (WHERE {sq.value(n, t)} > f.upper) AS rows_above, "
+        f"CASE WHEN any_value(f.upper) IS NULL THEN NULL ELSE "
+        f"coalesce(max({sq.value(n, t)} - f.upper) FILTER (WHERE {sq.value(n, t)} > f.upper), 0.0) END AS max_excess "
+        f"FROM parcels, f WHERE f.column_name = {sq.lit(n)}"
+        for n, t in _NUMERIC
+    ])
+)
+
+
+def _bin_sql(v: str, lo: str, hi: str, bins: int = 10) -> str:
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN {hi} = {lo} THEN 1 ELSE "
+            f"CAST(least(greatest(floor(({v} - {lo}) / ({hi} - {lo}) * {bins}) + 1, 1), {bins}) AS INTEGER) END")
+
+
+NUMERIC_HISTOGRAMS_SQL = sq.union_all([
+    f"SELECT * FROM (WITH r AS (SELECT min({sq.value(n, t)}) AS lo, max({sq.value(n, t)}) AS hi FROM parcels), "
+    f"b AS (SELECT CAST(g.generate_series AS INTEGER) AS bin, r.lo, r.hi FROM r, generate_series(1, 10) g "
+    f"WHERE r.lo IS NOT NULL AND (r.hi > r.lo OR g.generate_series = 1)), "
+    f"c AS (SELECT {_bin_sql(sq.value(n, t), 'r.lo', 'r.hi')} AS bin, count(*) AS rows FROM parcels, r "
+    f"WHERE {sq.value(n, t)} IS NOT NULL GROUP BY 1) "
+    f"SELECT {sq.lit(n)} AS column_name, b.bin, "
+    f"CASE WHEN b.hi = b.lo THEN b.lo ELSE b.lo + (b.bin - 1) * (b.hi - b.lo) / 10 END AS lower, "
+    f"CASE WHEN b.hi = b.lo OR b.bin = 10 THEN b.hi ELSE b.lo + b.bin * (b.hi - b.lo) / 10 END AS upper, "
+    f"coalesce(c.rows, 0) AS rows FROM b LEFT JOIN c ON b.bin = c.bin)"
+    for n, t in _NUMERIC
+])
+
+PAIR_GRID_SQL = (
+    "WITH r AS (SELECT " + ", ".join(
+        f"min({sq.value(n, T.DoubleType())}) AS lo{i}, max({sq.value(n, T.DoubleType())}) AS hi{i}"
+        for i, n in enumerate(PAIR_GRID_COLUMNS)
+    ) + " FROM parcels), b AS (SELECT " + ", ".join(
+        f"{_bin_sql(sq.value(n, T.DoubleType()), f'r.lo{i}', f'r.hi{i}')} AS b{i}" for i, n in enumerate(PAIR_GRID_COLUMNS)
+    ) + " FROM parcels, r)\n" + sq.union_all([
+        f"SELECT {sq.lit(cx)} AS col_x, {sq.lit(PAIR_GRID_COLUMNS[j])} AS col_y, b{i} AS bin_x, b{j} AS bin_y, "
+        f"count(*) AS rows FROM b WHERE b{i} IS NOT NULL AND b{j} IS NOT NULL GROUP BY b{i}, b{j}"
+        for i, cx in enumerate(PAIR_GRID_COLUMNS) for j in range(i, len(PAIR_GRID_COLUMNS))
+    ])
+)
+
+REMOVE_COLUMNS_SQL = f"SELECT * EXCLUDE ({', '.join(EXAMPLE_DROPPED_COLUMNS)}) FROM parcels"
+
+COUNTY_RECODE_SQL = (
+    "SELECT id, CASE fips " + " ".join(f"WHEN {code} THEN {sq.lit(name)}" for code, name in COUNTY_NAMES.items())
+    + " END AS county FROM parcels"
+)
+
+PARCEL_KEY_CHECK_SQL = (
+    "SELECT parcelid, count(*) AS records, list(id ORDER BY id) AS ids FROM parcels "
+    "GROUP BY parcelid HAVING count(*) > 1"
+)
+
+DROP_SPARSE_ROWS_SQL = (
+    f"SELECT * FROM parcels WHERE {len(_FIELDS)} - ("
+    + " + ".join(f"CAST({sq.missing(n, t)} AS INTEGER)" for n, t in _FIELDS)
+    + f") >= round_even(0.75 * {len(_FIELDS)}, 0)"
+)

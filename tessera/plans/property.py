@@ -131,3 +131,19 @@ def property_minmax_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     out = split_clean(spark, data_dir)
     measures = [c for c in SCALED_MEASURES if c in out.columns]
     return scaling.minmax_per_group(out, measures, "split").drop(*ROW_KEY)
+
+
+# DuckDB reference SQL: the snapshot as a grouped maximum joined back, the shape of
+# the original relational query, an independent check of the Spark plan.
+PROPERTY_SNAPSHOT_SQL = (
+    "WITH d AS (SELECT DISTINCT id, parcelid, logerror, transactiondate, loaded_at FROM parcel_sales "
+    "WHERE transactiondate IS NOT NULL), "
+    "m AS (SELECT parcelid, max(transactiondate) AS max_transactiondate FROM d GROUP BY parcelid) "
+    "SELECT prop.*, pred.logerror, pred.transactiondate, "
+    + ", ".join(f"t{i}.{desc} AS {alias}" for i, (_, _, desc, alias) in enumerate(CODE_TABLES))
+    + " FROM parcels prop JOIN m USING (parcelid) "
+    "JOIN d pred ON pred.parcelid = m.parcelid AND pred.transactiondate = m.max_transactiondate "
+    + " ".join(f"LEFT JOIN {t} t{i} ON prop.{key} = t{i}.{key}" for i, (t, key, _, _) in enumerate(CODE_TABLES))
+    + f" WHERE t4.propertylandusedesc = '{SNAPSHOT_LAND_USE}' AND pred.transactiondate <= DATE '{SNAPSHOT_CUTOFF}' "
+    "AND prop.longitude IS NOT NULL AND prop.latitude IS NOT NULL"
+)

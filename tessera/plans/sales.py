@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators import outliers, quantiles, relational
 from tessera.session import work_dir
+from tessera.sources.saved import publish_version, result_key
 from tessera.sources.schemas import CODE_TABLES
+from tessera.streaming import latest_sales
 from tessera.sources.tables import read_table
 
 # Probabilities reported for the valuation log error.
@@ -71,12 +73,75 @@ def logerror_fence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales table: declared schema, repeats collapsed, undated rows quarantined.
 
-    Writes ``sales_clean`` and ``sales_quarantine`` under the work folder,
-    replacing any earlier output, and returns the clean table as written.
+    Writes a new version of ``sales_clean`` and ``sales_quarantine`` under the work
+    folder on every run (a rerun replaces the current tables, never appends) and
+    returns the clean table as written.
     """
-    raw = sales(spark, data_dir)
-    distinct = raw.dropDuplicates()
-    base = work_dir(spark, "sale_records_load")
-    distinct.where(F.col("transactiondate").isNull()).write.mode("overwrite").parquet(f"{base}/sales_quarantine")
-    distinct.where(F.col("transactiondate").isNotNull()).write.mode("overwrite").parquet(f"{base}/sales_clean")
-    return spark.read.parquet(f"{base}/sales_clean")
+    distinct = sales(spark, data_dir).dropDuplicates()
+    base = work_dir(spark, "sale_records_load", result_key(data_dir))
+    undated = F.col("transactiondate").isNull()
+    publish_version(spark, distinct.where(undated), f"{base}/sales_quarantine")
+    return publish_version(spark, distinct.where(~undated), f"{base}/sales_clean")
+
+
+def _store_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    return work_dir(spark, name, result_key(data_dir))
+
+
+def sale_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored latest-sale-per-parcel table kept current by merging daily arrival batches.
+
+    Pending days are merged up to a month at a time, each commit recorded, so a rerun
+    resumes after the last committed day.
+    """
+    table = _store_path(spark, "sale_snapshot", data_dir)
+    return latest_sales.upsert_by_day(spark, sales(spark, data_dir), table, days_per_commit=31)
+
+
+def sale_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest sale records per parcel maintained by a Structured Streaming job over the sale files."""
+    base = _store_path(spark, "sale_stream", data_dir)
+    return latest_sales.run_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
+                                   file_pattern="parcel_sales.parquet")
+
+
+# DuckDB reference SQL over the same tables, stating what the jobs above return.
+
+_LATEST_ROWS = (
+    "WITH d AS (SELECT DISTINCT id, parcelid, logerror, transactiondate, loaded_at FROM parcel_sales "
+    "WHERE transactiondate IS NOT NULL AND parcelid IS NOT NULL), "
+    "m AS (SELECT parcelid, max(transactiondate) AS md FROM d GROUP BY parcelid) "
+    "SELECT d.* FROM d JOIN m ON d.parcelid = m.parcelid AND d.transactiondate = m.md"
+)
+
+LATEST_SALE_PER_PARCEL_SQL = f"SELECT id, parcelid, logerror, transactiondate FROM ({_LATEST_ROWS})"
+
+LATEST_SALE_RECORDS_SQL = f"SELECT id, parcelid, logerror, transactiondate, loaded_at FROM ({_LATEST_ROWS})"
+
+LAST_SALE_DATE_PER_PARCEL_SQL = "SELECT parcelid, max(transactiondate) AS last_sale_date FROM parcel_sales GROUP BY parcelid"
+
+PARCELS_WITH_SALES_SQL = (
+    "SELECT p.id, p.parcelid, s.last_sale_date FROM parcels p JOIN (SELECT parcelid, max(transactiondate) "
+    "AS last_sale_date FROM parcel_sales WHERE transactiondate IS NOT NULL GROUP BY parcelid) s USING (parcelid)"
+)
+
+PARCEL_CODE_DECODE_SQL = (
+    "SELECT p.id, p.parcelid, " + ", ".join(f"t{i}.{desc} AS {alias}" for i, (_, _, desc, alias) in enumerate(CODE_TABLES))
+    + " FROM parcels p " + " ".join(
+        f"LEFT JOIN {t} t{i} ON p.{key} = t{i}.{key}" for i, (t, key, _, _) in enumerate(CODE_TABLES)
+    )
+)
+
+_LOGERROR = "(CASE WHEN isnan(logerror) THEN NULL ELSE logerror END)"
+
+LOGERROR_QUANTILES_SQL = " UNION ALL ".join(
+    f"SELECT CAST({p} AS DOUBLE) AS p, quantile_cont({_LOGERROR}, {p}) AS value FROM parcel_sales" for p in LOGERROR_PROBS
+)
+
+LOGERROR_FENCE_FILTER_SQL = (
+    f"WITH q AS (SELECT quantile_cont({_LOGERROR}, 0.25) AS q1, quantile_cont({_LOGERROR}, 0.75) AS q3 FROM parcel_sales) "
+    f"SELECT s.* FROM parcel_sales s, q WHERE {_LOGERROR.replace('logerror', 's.logerror')} < q.q3 + 1.5 * (q.q3 - q.q1) "
+    f"AND {_LOGERROR.replace('logerror', 's.logerror')} > q.q1 - 1.5 * (q.q3 - q.q1)"
+)
+
+SALE_RECORDS_LOAD_SQL = "SELECT DISTINCT * FROM parcel_sales WHERE transactiondate IS NOT NULL"

@@ -107,3 +107,11 @@ def cached_query_result(spark: SparkSession, data_dir: str) -> DataFrame:
     shoppers(spark, data_dir).createOrReplaceTempView("shoppers")
     folder = work_dir(spark, "query_cache", result_key(data_dir))
     return cached_sql(spark, HIGH_INCOME_SQL, folder)
+
+
+# DuckDB reference SQL over the same tables, stating what the jobs above return.
+RENAME_BY_POSITION_SQL = (
+    "SELECT customer_id AS shopper_id, gender AS sex, age, annual_income, spending_score FROM shoppers"
+)
+SHOPPER_CSV_ROUND_TRIP_SQL = "SELECT customer_id, gender, age, annual_income, spending_score FROM shoppers"
+CACHED_QUERY_RESULT_SQL = HIGH_INCOME_SQL
