@@ -61,15 +61,9 @@ def exact_quantiles(
         value = interpolate(found[(group, lo)][0], found[(group, hi)][0], frac)
         rows.append((*group, p, value, n))
         seen.add(group)
-    out = pd.DataFrame(rows, columns=keys + ["p", "value", "n"])
     if not group_cols:
-        missing = [c for c in columns if (c,) not in seen]
-        if missing:
-            extra = pd.DataFrame(
-                [(c, p, None, 0) for c in missing for p in probs], columns=keys + ["p", "value", "n"]
-            )
-            out = pd.concat([out, extra], ignore_index=True)
-    return out
+        rows += [(c, p, None, 0) for c in columns if (c,) not in seen for p in probs]
+    return pd.DataFrame(rows, columns=keys + ["p", "value", "n"])
 
 
 def _grouped_percentile(long, keys, probs, columns, stats) -> pd.DataFrame:
