@@ -1,9 +1,9 @@
 """Headed CSV folders that round-trip exactly.
 
-Spark's CSV writer trims spaces by default and its reader treats an empty
-field as NULL; here spaces are kept, NULL is written as an empty field and an
-empty string as a quoted empty field, and files are read back with a declared
-schema whose names must match the header.
+Spark's CSV writer trims spaces by default and its reader turns both an empty
+field and a quoted empty string into NULL; here spaces are kept, NULL is
+written as an empty field and an empty string as a quoted empty field, and
+files are read back with a declared schema whose names must match the header.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_OPTIONS).csv(path)
 
 
+# On read, an unquoted empty field maps to this token and then to NULL, while a
+# quoted empty field stays an empty string.
+_READ_NULL_TOKEN = "\u0000NULL\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    opts = dict(_OPTIONS, emptyValue="", enforceSchema="false", mode="FAILFAST")
+    opts = dict(_OPTIONS, nullValue=_READ_NULL_TOKEN, emptyValue="", enforceSchema="false", mode="FAILFAST")
     return spark.read.schema(schema).options(**opts).csv(path)
