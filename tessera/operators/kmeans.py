@@ -65,6 +65,16 @@ def feature_rows(df: DataFrame, key: str, features: list[str]) -> DataFrame:
     return out
 
 
+def persisted_features(df: DataFrame, key: str, features: list[str]) -> DataFrame:
+    """Feature rows kept in memory (spilling to disk) for the iterations, spread over at
+    least the session's default parallelism so every core takes part in each pass."""
+    rows = feature_rows(df, key, features)
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _sq_dist(features: list[str], centre: np.ndarray) -> Column:
     terms = [(F.col(f) - F.lit(float(c))) * (F.col(f) - F.lit(float(c))) for f, c in zip(features, centre)]
     total = terms[0]
@@ -269,7 +279,7 @@ def fit_many(df: DataFrame, key: str, features: list[str], ks: list[int], seed:
 
     The best start has the lowest inertia among starts without empty clusters.
     """
-    points = feature_rows(df, key, features).persist(StorageLevel.MEMORY_AND_DISK)
+    points = persisted_features(df, key, features)
     try:
         specs = {}
         for k in ks:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_start_fits(spark: SparkSession, data_dir: str, ks: list[int], max_iter: int = 20) -> dict[int, kmeans.Fit]:
     """Lloyd runs from the points with the smallest md5-prefix rank, one run per k, together."""
-    pts = kmeans.feature_rows(points(spark, data_dir), KEY, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = kmeans.persisted_features(points(spark, data_dir), KEY, FEATURES)
     try:
         first = kmeans.fixed_start_points(pts, KEY, md5_prefix_rank(FIXED_START_PREFIX, F.col(KEY)), max(ks), FEATURES)
         starts = {k: first[:k] for k in ks}

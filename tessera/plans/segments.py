@@ -3,13 +3,16 @@
 Shoppers are split 90.25 / 4.75 / 5 (seed 123); age, income and spending score
 are min-max scaled with the train range; train rows with all three present form
 four k-means segments (best of 10 seeded starts, seed 42), numbered by
-ascending centre and named. The fitted model - scaler ranges and named centres,
-a handful of numbers - is saved under the work folder keyed by the input files
-and parameters, so every job below reuses one fit; applying it is a projection.
+ascending centre and named. One sweep fits k = 2..11 (10 starts each) on the same
+rows: k = 4 gives the segments, all of them give the elbow table. The fitted
+state - scaler ranges and centres, a few hundred numbers - is saved under the
+work folder keyed by the input files and parameters, so every job below reuses
+one fit; applying it is a projection.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ KEY = "customer_id"
 SPLIT_SEED = 123
 KMEANS_SEED = 42
 N_INIT = 10
-MODEL_VERSION = "segment-model-1"
+MODEL_VERSION = "segment-model-2"
 
 # Segment names by cluster number (clusters numbered by ascending age, income, score centre).
 SEGMENT_NAMES = ["young_ballers", "old_poor", "young_spending_above", "frugal"]
@@ -44,21 +47,27 @@ def split_shoppers(df: DataFrame) -> DataFrame:
     return splits.assign_splits(df, [KEY], SPLIT_SEED, lambda n: splits.holdout_sizes(n, 0.05, 0.05))
 
 
+ELBOW_KS = list(range(2, 12))
+
+
 def _fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit k = 2..11 on the scaled train rows in one sweep; k = 4 gives the segments and
+    the other fits the elbow table. One row per (k, cluster)."""
     split = split_shoppers(shoppers(spark, data_dir))
     train = split.where(F.col("split") == "train")
     fitted = scaling.fit_minmax(train, FEATURES)
     scaled = scaling.apply_minmax(train.select(KEY, *FEATURES), fitted)
-    fit = kmeans.fit_kmeans(scaled, KEY, FEATURES, len(SEGMENT_NAMES), KMEANS_SEED, N_INIT)
+    fits = kmeans.fit_many(scaled, KEY, FEATURES, ELBOW_KS, KMEANS_SEED, N_INIT)
     rows = []
-    for j in range(fit.k):
-        rows.append((
-            j, SEGMENT_NAMES[j], int(fit.members[j]), float(fit.inertia[j]),
-            *[float(v) for v in fit.centres[j]], *[float(v) for v in fit.assign_centres[j]],
-            *[float(fitted[f][0]) for f in FEATURES], *[float(fitted[f][1]) for f in FEATURES],
-        ))
+    for k, fit in sorted(fits.items()):
+        for j in range(fit.k):
+            rows.append((
+                k, j, SEGMENT_NAMES[j] if k == len(SEGMENT_NAMES) else None, int(fit.members[j]), float(fit.inertia[j]),
+                *[float(v) for v in fit.centres[j]], *[float(v) for v in fit.assign_centres[j]],
+                *[float(fitted[f][0]) for f in FEATURES], *[float(fitted[f][1]) for f in FEATURES],
+            ))
     cols = (
-        ["cluster int", "segment string", "members bigint", "inertia double"]
+        ["k int", "cluster int", "segment string", "members bigint", "inertia double"]
         + [f"{f} double" for f in FEATURES]
         + [f"assign_{f} double" for f in FEATURES]
         + [f"min_{f} double" for f in FEATURES]
@@ -67,11 +76,16 @@ def _fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, ", ".join(cols))
 
 
-def segment_model(spark: SparkSession, data_dir: str) -> list:
-    """The saved model rows (one per cluster), fitting it on first use."""
+def saved_fits(spark: SparkSession, data_dir: str) -> list:
+    """The saved fits (one row per k and cluster), fitting them on first use."""
     key = f"{MODEL_VERSION}\n" + fs.fingerprint(spark, [table_path(data_dir, "shoppers")])
     model = saved_result(spark, work_dir(spark, "segment_models"), key, lambda: _fit_model(spark, data_dir))
-    return sorted(model.collect(), key=lambda r: r["cluster"])
+    return sorted(model.collect(), key=lambda r: (r["k"], r["cluster"]))
+
+
+def segment_model(spark: SparkSession, data_dir: str) -> list:
+    """The four named segment rows of the saved fits."""
+    return [r for r in saved_fits(spark, data_dir) if r["k"] == len(SEGMENT_NAMES)]
 
 
 def _scaler(model: list) -> dict[str, tuple]:
@@ -81,8 +95,6 @@ def _scaler(model: list) -> dict[str, tuple]:
 
 def segment_expr(model: list, scaled_cols: list[str]):
     """Segment name of the nearest centre over scaled columns; NULL if any is missing."""
-    import numpy as np
-
     centres = np.array([[r[f"assign_{f}"] for f in FEATURES] for r in model])
     present = None
     for c in scaled_cols:
@@ -108,13 +120,15 @@ def shopper_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     Also writes the elbow table (k = 2..11, 10 starts, seed 42), the four centres in
     scaled and original units, and the validate and test rows with scaled features.
     """
+    fits = saved_fits(spark, data_dir)
     model = segment_model(spark, data_dir)
     seg = segmented(spark, data_dir)
     base = work_dir(spark, "shopper_segmentation")
     train = seg.where(F.col("split") == "train")
-    scaled_train = train.select(KEY, *[F.col(f"scaled_{f}").alias(f) for f in FEATURES])
-    fits = kmeans.fit_many(scaled_train, KEY, FEATURES, list(range(2, 12)), KMEANS_SEED, N_INIT)
-    elbow = spark.createDataFrame([(k, f.total_inertia) for k, f in sorted(fits.items())], "k int, inertia double")
+    totals: dict[int, float] = {}
+    for r in fits:
+        totals[r["k"]] = totals.get(r["k"], 0.0) + r["inertia"]
+    elbow = spark.createDataFrame(sorted(totals.items()), "k int, inertia double")
     publish_version(spark, elbow, f"{base}/elbow")
     fitted = _scaler(model)
     centre_rows = []
