@@ -121,30 +121,39 @@ def _partials(points: DataFrame, features: list[str], assign_by_run: dict[int, n
     (run, cluster); Spark adds those partial rows up.
     """
     d = len(features)
-    _, sq_dists = _numpy_kernels()
     runs = {r: np.asarray(c, dtype=float) for r, c in assign_by_run.items()}
     measure = {r: np.asarray(c, dtype=float) for r, c in (measure_by_run or assign_by_run).items()}
 
+    # Runs with the same k are stacked and assigned together: (rows, runs, k) distances.
+    groups: dict[int, list[int]] = {}
+    for r, c in runs.items():
+        groups.setdefault(len(c), []).append(r)
+    stacked = {k: np.stack([runs[r] for r in rs]) for k, rs in groups.items()}
+    measured = {k: np.stack([measure[r] for r in rs]) for k, rs in groups.items()}
+
     def partition_sums(batches):
-        acc = {r: [np.zeros(len(c)), np.zeros((len(c), d)), np.zeros(len(c))] for r, c in runs.items()}
+        acc = {k: [np.zeros(len(rs) * k), np.zeros((len(rs) * k, d)), np.zeros(len(rs) * k)] for k, rs in groups.items()}
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
             if not len(x):
                 continue
-            for r, c in runs.items():
-                k = len(c)
-                a = sq_dists(x, c).argmin(axis=1)
-                n, s, ss = acc[r]
-                n += np.bincount(a, minlength=k)
+            for k, rs in groups.items():
+                n_runs = len(rs)
+                diff = x[:, None, None, :] - stacked[k][None]
+                a = (diff * diff).sum(axis=3).argmin(axis=2)
+                flat = (np.arange(n_runs)[None, :] * k + a).ravel()
+                n, s, ss = acc[k]
+                n += np.bincount(flat, minlength=n_runs * k)
                 for i in range(d):
-                    s[:, i] += np.bincount(a, weights=x[:, i], minlength=k)
-                diff = x - measure[r][a]
-                ss += np.bincount(a, weights=(diff * diff).sum(axis=1), minlength=k)
+                    s[:, i] += np.bincount(flat, weights=np.repeat(x[:, i], n_runs), minlength=n_runs * k)
+                centre = measured[k][np.arange(n_runs)[None, :], a]
+                gap = x[:, None, :] - centre
+                ss += np.bincount(flat, weights=(gap * gap).sum(axis=2).ravel(), minlength=n_runs * k)
         rows = []
-        for r, (n, s, ss) in acc.items():
-            for j in range(len(n)):
-                if n[j]:
-                    rows.append((r, j, int(n[j]), *map(float, s[j]), float(ss[j])))
+        for k, rs in groups.items():
+            n, s, ss = acc[k]
+            for slot in np.nonzero(n)[0]:
+                rows.append((rs[slot // k], int(slot % k), int(n[slot]), *map(float, s[slot]), float(ss[slot])))
         yield pd.DataFrame(rows, columns=["run", "cluster", "n", *[f"s{i}" for i in range(d)], "ss"])
 
     schema = "run int, cluster int, n long, " + ", ".join(f"s{i} double" for i in range(d)) + ", ss double"

@@ -24,12 +24,14 @@ def latest_per_key(df: DataFrame, key: str, date: str, distinct_rows: bool = Tru
     """Rows of each key on its latest non-null ``date``; ties kept, NULL dates never qualify.
 
     With ``distinct_rows`` identical repeated rows count once. Deduplication runs
-    after the join, on the much smaller set of latest rows.
+    first: its map-side partial aggregation collapses copies of a row before any
+    shuffle, so even a row copied a great many times never reaches one task in bulk.
     """
     dated = df.where(F.col(date).isNotNull() & F.col(key).isNotNull())
+    if distinct_rows:
+        dated = dated.dropDuplicates()
     latest = dated.groupBy(key).agg(F.max(date).alias(date))
-    out = dated.join(latest, on=[key, date], how="inner").select(*[quoted(c) for c in df.columns])
-    return out.dropDuplicates() if distinct_rows else out
+    return dated.join(latest, on=[key, date], how="inner").select(*[quoted(c) for c in df.columns])
 
 
 def decode_codes(df: DataFrame, lookups: list[tuple[DataFrame, str, str, str]]) -> DataFrame:

@@ -34,6 +34,9 @@ SCALED_MEASURES = ["bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet",
 
 SPLIT_SEED = 123
 
+# Bumped whenever the snapshot's logic changes, so older saved snapshots are not reused.
+SNAPSHOT_VERSION = "snapshot-1"
+
 
 def build_snapshot(spark: SparkSession, data_dir: str, cutoff: str = SNAPSHOT_CUTOFF,
                    land_use: str = SNAPSHOT_LAND_USE) -> DataFrame:
@@ -59,7 +62,7 @@ def keyed_snapshot(spark: SparkSession, data_dir: str, cutoff: str = SNAPSHOT_CU
                    land_use: str = SNAPSHOT_LAND_USE) -> DataFrame:
     """The saved snapshot with its row key; rebuilt when parameters or input files change."""
     inputs = [table_path(data_dir, t) for t in PROPERTY_TABLES]
-    key = f"property_snapshot\ncutoff={cutoff}\nland_use={land_use}\n" + fs.fingerprint(spark, inputs)
+    key = f"{SNAPSHOT_VERSION}\ncutoff={cutoff}\nland_use={land_use}\n" + fs.fingerprint(spark, inputs)
     return saved_result(spark, work_dir(spark, "snapshots"), key,
                         lambda: build_snapshot(spark, data_dir, cutoff, land_use))
 

@@ -84,8 +84,12 @@ def sale_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_version(spark, distinct.where(~undated), f"{base}/sales_clean")
 
 
+# Version of the stored-table layout; a new layout starts new tables.
+STORE_VERSION = "store-1"
+
+
 def _store_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    return work_dir(spark, name, result_key(data_dir))
+    return work_dir(spark, name, STORE_VERSION, result_key(data_dir))
 
 
 def sale_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
