@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.expressions import COUNTY_NAMES, recode
 from tessera.functions.missing import is_missing, quoted
 from tessera.operators import encoding, outliers, relational, scaling, sparsity, splits
+from tessera.operators.quantiles import exact_quantiles
 from tessera.session import work_dir
 from tessera.sources import fs
 from tessera.sources.saved import publish_version, saved_result
@@ -150,3 +151,30 @@ PROPERTY_SNAPSHOT_SQL = (
     + f" WHERE t4.propertylandusedesc = '{SNAPSHOT_LAND_USE}' AND pred.transactiondate <= DATE '{SNAPSHOT_CUTOFF}' "
     "AND prop.longitude IS NOT NULL AND prop.latitude IS NOT NULL"
 )
+
+
+def logerror_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuation log error of the snapshot's latest sales per county: sales, mean and exact quartiles.
+
+    Shows where the valuation model errs most; counties come from the FIPS codes (NULL for
+    others), and missing log errors are left out.
+    """
+    snap = keyed_snapshot(spark, data_dir).select(recode(F.col("fips"), COUNTY_NAMES).alias("county"), "logerror")
+    snap = snap.withColumn("county", F.coalesce("county", F.lit("other")))
+    q = exact_quantiles(snap, ["logerror"], [0.25, 0.5, 0.75], group_cols=["county"])
+    rows = {}
+    for _, r in q.iterrows():
+        rows.setdefault(r["county"], {})[r["p"]] = float(r["value"])
+    qdf = spark.createDataFrame([(c, v[0.25], v[0.5], v[0.75]) for c, v in rows.items()],
+                                "county string, q25 double, median double, q75 double")
+    v = F.when(~F.isnan("logerror"), F.col("logerror"))
+    moments = snap.groupBy("county").agg(F.count(v).alias("sales"), F.avg(v).alias("mean"))
+    return moments.join(F.broadcast(qdf), "county", "left").select("county", "sales", "mean", "q25", "median", "q75")
+
+
+LOGERROR_BY_COUNTY_SQL = (
+    "WITH s AS (SELECT coalesce(CASE fips " + " ".join(f"WHEN {c} THEN '{n}'" for c, n in COUNTY_NAMES.items())
+    + " END, 'other') AS county, CASE WHEN isnan(logerror) THEN NULL ELSE logerror END AS v FROM ("
+    + PROPERTY_SNAPSHOT_SQL + ")) SELECT county, count(v) AS sales, avg(v) AS mean, quantile_cont(v, 0.25) AS q25, "
+    "quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75 FROM s GROUP BY county"
+)

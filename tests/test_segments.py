@@ -54,3 +54,14 @@ def test_attributes_are_repeatable_per_key(spark):
 def test_point_labels_use_cluster_prefix(spark, sf001):
     labels = {r["label"] for r in points.point_cluster_labels(spark, sf001).select("label").distinct().collect()}
     assert labels == {"cluster_0", "cluster_1", "cluster_2", "cluster_3"}
+
+
+def test_shopper_features_scale_train_to_unit_range(spark, sf001):
+    from tessera.plans import shoppers
+
+    df = shoppers.shopper_features(spark, sf001)
+    train = df.where(F.col("split") == "train")
+    row = train.agg(F.min("age"), F.max("age"), F.min("annual_income"), F.max("annual_income")).first()
+    assert tuple(row) == (0.0, 1.0, 0.0, 1.0)
+    male = df.where(F.col("gender") == "Male").agg(F.min("Male")).first()[0]
+    assert male == 1 and df.where(F.col("gender").isNull()).agg(F.max("Male")).first()[0] in (0, None)
