@@ -94,23 +94,19 @@ def _seed_int(text: str) -> int:
 
 
 def _numpy_kernels():
-    """Per-partition NumPy helpers, built inside a function so they ship with the task
-    closure and executors need nothing but NumPy."""
+    """The per-partition seeded uniform, built inside a function so it ships with the
+    task closure and executors need nothing but NumPy."""
 
-    def uniform(keys: np.ndarray, seed: int) -> np.ndarray:
-        # Seeded uniforms in (0, 1) per integer key (splitmix64 finaliser).
-        z = keys.astype(np.uint64) ^ np.uint64(seed)
+    def uniform(keys: np.ndarray, seed) -> np.ndarray:
+        # Seeded uniforms in (0, 1) per integer key and seed (splitmix64 finaliser).
+        z = keys.astype(np.uint64) ^ np.asarray(seed, dtype=np.uint64)
         z = z + np.uint64(0x9E3779B97F4A7C15)
         z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
         z = z ^ (z >> np.uint64(31))
         return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(2**53)
 
-    def sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        diff = x[:, None, :] - centres[None, :, :]
-        return (diff * diff).sum(axis=2)
-
-    return uniform, sq_dists
+    return uniform
 
 
 def _partials(points: DataFrame, features: list[str], assign_by_run: dict[int, np.ndarray],
@@ -220,31 +216,38 @@ def kmeanspp_starts(points: DataFrame, key: str, features: list[str], specs: dic
     the largest ``ln(u) / D2`` per run, and Spark keeps the best proposal.
     """
     d = len(features)
-    uniform, sq_dists = _numpy_kernels()
+    uniform = _numpy_kernels()
     chosen: dict[int, list] = {r: [] for r in specs}
     max_k = max(k for k, _ in specs.values())
     for j in range(max_k):
         active = {r: np.array(chosen[r]) for r, (k, _) in specs.items() if j < k}
         seeds = {r: _seed_int(f"{specs[r][1]}:kmeans++:{j}") for r in active}
 
-        def proposals(batches, active=active, seeds=seeds, j=j):
+        run_ids = list(active)
+        seed_arr = np.array([seeds[r] for r in run_ids], dtype=np.uint64)
+        centre_arr = np.stack([active[r] for r in run_ids]) if j else None
+
+        def proposals(batches, run_ids=run_ids, seed_arr=seed_arr, centre_arr=centre_arr):
             best = {}
             for pdf in batches:
                 if not len(pdf):
                     continue
                 x = pdf[features].to_numpy(dtype=float)
                 keys = pdf[key].to_numpy(dtype=np.int64)
-                for r, centres in active.items():
-                    log_u = np.log(uniform(keys, seeds[r]))
-                    if j == 0:
-                        score = log_u
-                    else:
-                        d2 = sq_dists(x, centres).min(axis=1)
-                        with np.errstate(divide="ignore", invalid="ignore"):
-                            score = np.where(d2 > 0, log_u / np.where(d2 > 0, d2, 1.0), -np.inf)
-                    i = int(np.argmax(score))
-                    if np.isfinite(score[i]) and (r not in best or score[i] > best[r][0]):
-                        best[r] = (float(score[i]), *map(float, x[i]))
+                log_u = np.log(uniform(keys[:, None], seed_arr[None, :]))
+                if centre_arr is None:
+                    score = log_u
+                else:
+                    diff = x[:, None, None, :] - centre_arr[None]
+                    d2 = (diff * diff).sum(axis=3).min(axis=2)
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        score = np.where(d2 > 0, log_u / np.where(d2 > 0, d2, 1.0), -np.inf)
+                rows = score.argmax(axis=0)
+                for slot, r in enumerate(run_ids):
+                    i = int(rows[slot])
+                    value = float(score[i, slot])
+                    if np.isfinite(value) and (r not in best or value > best[r][0]):
+                        best[r] = (value, *map(float, x[i]))
             yield pd.DataFrame([(r, *v) for r, v in best.items()],
                                columns=["run", "score", *[f"c{i}" for i in range(d)]])
 
