@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,13 +64,16 @@ def select_ranks(
     stats: pd.DataFrame,
     targets: list[tuple[tuple, int]],
     tie_cols: tuple[str, ...] = (),
-    buckets: int = 2048,
-    collect_limit: int = 50_000,
+    buckets: int | None = None,
+    collect_limit: int = 4096,
+    bucket_budget: int = 65_536,
 ) -> dict[tuple[tuple, int], tuple]:
     """Row ``(value, *tie_cols)`` at each ``(group, rank)``; ranks count from 0.
 
     ``data`` holds non-null, non-NaN doubles in ``value_col``. ``stats`` comes
-    from :func:`group_stats` over the same data.
+    from :func:`group_stats` over the same data. A window's rows are fetched once it
+    holds at most ``collect_limit`` of them (at most 16 such windows' worth per pass);
+    larger windows are cut into buckets, about ``bucket_budget`` bucket rows per pass.
     """
     spark = data.sparkSession
     by_group = {tuple(r[c] for c in group_cols): r for _, r in stats.iterrows()}
@@ -104,10 +108,12 @@ def select_ranks(
         total = 0
         fetch = []
         for w in sorted(small, key=lambda w: w[3]):
-            if total + w[3] <= collect_limit * 4:
+            if total + w[3] <= collect_limit * 16:
                 fetch.append(w)
                 total += w[3]
-        split = [w for w in windows if w not in fetch]
+        fetched = set(fetch)
+        split = [w for w in windows if w not in fetched]
+        n_buckets = buckets or int(min(4096, max(64, bucket_budget // max(1, len(split)))))
 
         def window_frame(ws):
             rows = [
@@ -131,7 +137,7 @@ def select_ranks(
             scaled = (v * 0.5 - F.col("_lo") * 0.5) / half_span
             bucket = F.when(
                 half_span > 0,
-                F.least(F.greatest(F.floor(scaled * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)),
+                F.least(F.greatest(F.floor(scaled * F.lit(n_buckets)), F.lit(0)), F.lit(n_buckets - 1)),
             ).otherwise(F.lit(0))
             counts = (
                 joined.groupBy("_wid", bucket.cast("int").alias("_b"))
@@ -139,22 +145,21 @@ def select_ranks(
                 .toPandas()
                 .sort_values(["_wid", "_b"])
             )
-            per_window = {wid: g for wid, g in counts.groupby("_wid")}
+            per_window = {}
+            for wid, g in counts.groupby("_wid"):
+                c = g["c"].to_numpy(dtype=np.int64)
+                per_window[wid] = (np.cumsum(c), c, g["bmin"].to_numpy(), g["bmax"].to_numpy())
+            split_set = set(split)
             for t in open_targets:
                 w = (t.group, t.lo, t.hi, t.count)
-                if w not in split:
+                if w not in split_set:
                     continue
-                g = per_window[windows[w]]
-                offset = t.rank - t.below
-                cum = 0
-                for _, b in g.iterrows():
-                    c = int(b["c"])
-                    if offset < cum + c:
-                        if b["bmin"] == t.lo and b["bmax"] == t.hi and c == t.count and tie_cols:
-                            raise RuntimeError("too many exact ties to order by the tie columns")
-                        t.lo, t.hi, t.below, t.count = float(b["bmin"]), float(b["bmax"]), t.below + cum, c
-                        break
-                    cum += c
+                cum, c, bmin, bmax = per_window[windows[w]]
+                i = int(np.searchsorted(cum, t.rank - t.below, side="right"))
+                before = int(cum[i - 1]) if i else 0
+                if bmin[i] == t.lo and bmax[i] == t.hi and int(c[i]) == t.count and tie_cols:
+                    raise RuntimeError("too many exact ties to order by the tie columns")
+                t.lo, t.hi, t.below, t.count = float(bmin[i]), float(bmax[i]), t.below + before, int(c[i])
         if fetch:
             joined = window_frame(fetch)
             rows = joined.select("_wid", v.alias("_v"), *tie_cols).collect()
@@ -165,7 +170,7 @@ def select_ranks(
                 vals.sort(key=_sort_key)
             for t in open_targets:
                 w = (t.group, t.lo, t.hi, t.count)
-                if w in fetch:
+                if w in fetched:
                     t.row, t.done = per_window[windows[w]][t.rank - t.below], True
     else:
         raise RuntimeError("rank selection did not converge")

@@ -15,6 +15,7 @@ the Structured Streaming job (``run_stream``) share this table.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import uuid
@@ -43,10 +44,14 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._log: list[dict] | None = None
 
     def _commits(self) -> list[dict]:
-        names = [n for n in self._commit_files() if n.endswith(".json")]
-        return [json.loads(fs.read_text(self.spark, f"{self.path}/commits/{n}")) for n in sorted(names)]
+        """The commit log, read from storage once per table object and extended by commits."""
+        if self._log is None:
+            names = [n for n in self._commit_files() if n.endswith(".json")]
+            self._log = [json.loads(fs.read_text(self.spark, f"{self.path}/commits/{n}")) for n in sorted(names)]
+        return self._log
 
     def _commit_files(self) -> list[str]:
         jvm = self.spark.sparkContext._jvm
@@ -77,6 +82,7 @@ class SnapshotTable:
         df.select(*COLUMNS).write.mode("errorifexists").parquet(version)
         record = {"seq": seq, "version": version, "batches": list(batches), "time": time.time()}
         fs.write_text(self.spark, f"{self.path}/commits/{seq:08d}.json", json.dumps(record))
+        self._commits().append(record)
 
 
 def upsert_by_day(spark: SparkSession, sales: DataFrame, table_path: str, days_per_commit: int = 1) -> DataFrame:
@@ -87,15 +93,18 @@ def upsert_by_day(spark: SparkSession, sales: DataFrame, table_path: str, days_p
     commit (the result is the same as merging them one by one).
     """
     table = SnapshotTable(spark, table_path)
-    arrivals = sales.withColumn("_day", F.to_date("loaded_at"))
-    days = [r["_day"].isoformat() for r in arrivals.select("_day").distinct().orderBy("_day").collect()]
+    days = [r["d"] for r in sales.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     done = table.committed_batches()
     last_done = max(done) if done else None
-    pending = [d for d in days if d not in done and (last_done is None or d > last_done)]
+    pending = [d for d in days if d.isoformat() not in done and (last_done is None or d.isoformat() > last_done)]
     for i in range(0, len(pending), days_per_commit):
         group = pending[i:i + days_per_commit]
-        batch = arrivals.where(F.col("_day").between(F.lit(group[0]).cast("date"), F.lit(group[-1]).cast("date")))
-        table.commit(merge_latest(table.current(), batch.drop("_day")), group)
+        # A range on loaded_at itself reaches the Parquet reader, which skips row groups
+        # outside the batch (the records arrive sorted by loaded_at).
+        start = F.lit(group[0].isoformat()).cast("timestamp_ntz")
+        end = F.lit((group[-1] + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+        batch = sales.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+        table.commit(merge_latest(table.current(), batch), [d.isoformat() for d in group])
     return table.current()
 
 
