@@ -137,8 +137,8 @@ def property_minmax_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.minmax_per_group(out, measures, "split").drop(*ROW_KEY)
 
 
-# DuckDB reference SQL: the snapshot as a grouped maximum joined back, the shape of
-# the original relational query, an independent check of the Spark plan.
+# DuckDB reference SQL: the snapshot as a grouped maximum joined back on parcel and
+# date, a different formulation from the Spark plan and so an independent check of it.
 PROPERTY_SNAPSHOT_SQL = (
     "WITH d AS (SELECT DISTINCT id, parcelid, logerror, transactiondate, loaded_at FROM parcel_sales "
     "WHERE transactiondate IS NOT NULL), "
