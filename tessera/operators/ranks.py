@@ -3,10 +3,11 @@
 ``select_ranks`` finds the row at given 0-based ranks (ascending order of a
 double column, optional tie-break columns) within each group. It narrows a
 value window per target by repeated equal-width bucket counts: each pass is a
-single aggregate whose result is at most ``buckets`` rows per window, and the
-rows of a window are fetched only once the window holds at most
-``collect_limit`` of them. Memory on the driver and in every task is therefore
-bounded whatever the data size or skew, and the answer is exact.
+single aggregate returning about ``bucket_budget`` small rows in all (count,
+min and max per bucket), and the rows of a window are fetched only once the
+window holds at most ``collect_limit`` of them. Memory on the driver and in
+every task is therefore bounded whatever the data size or skew, and the answer
+is exact. A window whose values are all equal is resolved without fetching.
 """
 
 from __future__ import annotations

@@ -109,12 +109,14 @@ def upsert_by_day(spark: SparkSession, sales: DataFrame, table_path: str, days_p
 
 
 def run_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-               file_pattern: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+               file_pattern: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
     """Stream sale files from ``source_dir`` (those matching ``file_pattern``) into the stored
     table until all present files are read.
 
     Progress is kept in ``checkpoint_path``; after a stop the stream restarts from it,
-    and an epoch that was committed before the stop is not merged twice.
+    and an epoch that was committed before the stop is not merged twice. Each
+    micro-batch reads up to ``max_files_per_trigger`` new files and rewrites the stored
+    table once, so larger micro-batches mean fewer rewrites.
     """
     table = SnapshotTable(spark, table_path)
     reader = spark.readStream.schema(PARCEL_SALES).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -66,8 +66,10 @@ def test_stream_restarts_from_checkpoint(spark, scratch):
     # two arrival files now, a third after a restart
     sales.where(F.col("id") <= 3).coalesce(1).write.parquet(f"{src}/part=1")
     sales.where(F.col("id").between(4, 6)).coalesce(1).write.parquet(f"{src}/part=2")
-    first = latest_sales.run_stream(spark, f"{src}/*", f"{scratch}/st", f"{scratch}/ck")
+    first = latest_sales.run_stream(spark, f"{src}/*", f"{scratch}/st", f"{scratch}/ck", max_files_per_trigger=1)
     assert sorted(r["id"] for r in first.collect()) == [2, 3, 6]
     sales.where(F.col("id") >= 7).coalesce(1).write.parquet(f"{src}/part=3")
-    second = latest_sales.run_stream(spark, f"{src}/*", f"{scratch}/st", f"{scratch}/ck")
+    second = latest_sales.run_stream(spark, f"{src}/*", f"{scratch}/st", f"{scratch}/ck", max_files_per_trigger=1)
+    # one epoch per file: two before the restart, one after
+    assert len(latest_sales.SnapshotTable(spark, f"{scratch}/st")._commit_files()) == 3
     assert sorted(r["id"] for r in second.collect()) == sorted(EXPECTED)
