@@ -18,10 +18,6 @@ def remove_columns(df: DataFrame, names: list[str] | str) -> DataFrame:
     return df.select(*[quoted(c) for c in df.columns if c not in set(names)])
 
 
-def drop_if_present(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[quoted(c) for c in df.columns if c not in set(names)])
-
-
 def _check_unique(names: list[str]) -> None:
     seen = {}
     for n in names:

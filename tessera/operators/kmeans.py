@@ -337,7 +337,7 @@ def fixed_start_points(df: DataFrame, key: str, rank: Column, k: int, features:
     return np.array([[r[f] for f in features] for r in rows], dtype=float)
 
 
-def centres_frame(spark, fit: Fit, features: list[str], extra: dict | None = None):
+def centres_frame(spark, fit: Fit, features: list[str]):
     """Centres as a table: cluster, coordinates, members and inertia."""
     cols = ", ".join(f"{f} double" for f in features)
     return spark.createDataFrame(fit.centres_rows(), f"cluster int, {cols}, members bigint, inertia double")

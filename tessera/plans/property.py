@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import COUNTY_NAMES, recode
-from tessera.functions.missing import is_missing, quoted
+from tessera.functions.missing import is_missing
 from tessera.operators import encoding, outliers, relational, scaling, sparsity, splits
 from tessera.operators.quantiles import exact_quantiles
 from tessera.session import work_dir

@@ -1,5 +1,3 @@
-import math
-
 import pytest
 
 from tessera.operators import columns as col_ops
@@ -104,3 +102,8 @@ def test_approx_distinct_within_five_percent(spark):
     df = spark.range(0, 20000).selectExpr("id", "id % 7000 AS k", "CAST(id % 3000 AS DOUBLE) / 7 AS d")
     got = {r["column_name"]: r["approx_distinct"] for r in col_ops.approx_distinct_counts(df).collect()}
     assert abs(got["k"] - 7000) <= 350 and abs(got["d"] - 3000) <= 150 and abs(got["id"] - 20000) <= 1000
+
+
+def test_missing_report_headings(odd):
+    got = {r["Attribute"]: r["Missing Count"] for r in profile.missing_report(odd).collect()}
+    assert got == {"id": 0, "x": 2, "s": 1, "n": 1}
