@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.expressions import COUNTY_NAMES, recode
 from tessera.functions.missing import is_missing
 from tessera.operators import encoding, outliers, relational, scaling, sparsity, splits
 from tessera.operators.quantiles import exact_quantiles
+from tessera.plans import duckdb_text as sq
 from tessera.session import work_dir
 from tessera.sources import fs
 from tessera.sources.saved import publish_version, saved_result
-from tessera.sources.schemas import CODE_TABLES, PROPERTY_TABLES
+from tessera.sources.schemas import CODE_TABLES, PARCELS, PROPERTY_TABLES
 from tessera.sources.tables import read_table, table_path
 
 SNAPSHOT_CUTOFF = "2017-12-31"
@@ -178,3 +180,36 @@ LOGERROR_BY_COUNTY_SQL = (
     + PROPERTY_SNAPSHOT_SQL + ")) SELECT county, count(v) AS sales, avg(v) AS mean, quantile_cont(v, 0.25) AS q25, "
     "quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75 FROM s GROUP BY county"
 )
+
+
+def _snapshot_fields() -> list[tuple[str, T.DataType]]:
+    return ([(f.name, f.dataType) for f in PARCELS.fields] + [("logerror", T.DoubleType()), ("transactiondate", T.DateType())]
+            + [(alias, T.StringType()) for *_, alias in CODE_TABLES])
+
+
+def _prune_report_sql() -> str:
+    fields = _snapshot_fields()
+    miss = {n: sq.missing(n, t) for n, t in fields}
+    flags = ", ".join(
+        f"count(*) FILTER (WHERE NOT {miss[n]}) >= round_even(0.5 * count(*), 0) AS {sq.ident('k_' + n)}"
+        for n, _ in fields
+    )
+    kept_count = " + ".join(f"CAST(f.{sq.ident('k_' + n)} AS INTEGER)" for n, _ in fields)
+    present_kept = " + ".join(f"CAST(f.{sq.ident('k_' + n)} AND NOT {miss[n]} AS INTEGER)" for n, _ in fields)
+    parts = []
+    for n, _ in fields:
+        k = f"any_value(f.{sq.ident('k_' + n)})"
+        parts.append(
+            f"SELECT {sq.lit(n)} AS column_name, count(*) FILTER (WHERE {miss[n]}) AS missing_before, "
+            f"count(*) AS rows_before, {k} AS kept, "
+            f"CASE WHEN {k} THEN count(*) FILTER (WHERE {miss[n]} AND keep_row) END AS missing_after, "
+            f"CASE WHEN {k} THEN count(*) FILTER (WHERE keep_row) END AS rows_after FROM r, f"
+        )
+    return (
+        f"WITH s AS ({PROPERTY_SNAPSHOT_SQL}), f AS (SELECT {flags} FROM s), "
+        f"r AS (SELECT s.*, ({present_kept}) >= round_even(0.75 * ({kept_count}), 0) AS keep_row FROM s, f)\n"
+        + sq.union_all(parts)
+    )
+
+
+SNAPSHOT_PRUNE_REPORT_SQL = _prune_report_sql()
