@@ -65,3 +65,19 @@ def test_shopper_features_scale_train_to_unit_range(spark, sf001):
     assert tuple(row) == (0.0, 1.0, 0.0, 1.0)
     male = df.where(F.col("gender") == "Male").agg(F.min("Male")).first()[0]
     assert male == 1 and df.where(F.col("gender").isNull()).agg(F.max("Male")).first()[0] in (0, None)
+
+
+def test_segment_datasets_are_written_per_segment(spark, sf001):
+    import os
+
+    from tessera.session import work_dir
+    from tessera.sources.saved import current_version
+
+    out = segments.shopper_segment_datasets(spark, sf001)
+    folder = current_version(spark, work_dir(spark, "segment_datasets"))
+    local = folder.replace("file:", "")
+    names = sorted(n for n in os.listdir(local) if n.startswith("segment="))
+    assert names == sorted(f"segment={s}" for s in segments.SEGMENT_NAMES)
+    one = spark.read.parquet(f"{folder}/{names[0]}")
+    assert "segment" not in one.columns and "age" not in one.columns
+    assert one.count() == out.where(F.col("segment") == names[0].split("=", 1)[1]).count()
