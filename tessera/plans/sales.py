@@ -84,6 +84,21 @@ def sale_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_version(spark, distinct.where(~undated), f"{base}/sales_clean")
 
 
+def sale_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival month of the sale records (repeated loads counted once): records, dated
+    records, mean and maximum days from sale to arrival, and records arriving more than 60
+    days after the sale - the window the stored latest-sale table must stay open for."""
+    rows = sales(spark, data_dir).dropDuplicates()
+    lag = F.datediff(F.to_date("loaded_at"), F.col("transactiondate"))
+    return rows.groupBy(F.date_trunc("month", "loaded_at").cast("date").alias("arrival_month")).agg(
+        F.count("*").alias("records"),
+        F.count("transactiondate").alias("dated"),
+        F.avg(lag).alias("mean_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_if(lag > 60).alias("late_records"),
+    )
+
+
 # Version of the stored-table layout; a new layout starts new tables.
 STORE_VERSION = "store-1"
 
@@ -149,3 +164,11 @@ LOGERROR_FENCE_FILTER_SQL = (
 )
 
 SALE_RECORDS_LOAD_SQL = "SELECT DISTINCT * FROM parcel_sales WHERE transactiondate IS NOT NULL"
+
+SALE_ARRIVAL_LAG_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM parcel_sales), "
+    "l AS (SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS arrival_month, transactiondate, "
+    "CAST(loaded_at AS DATE) - transactiondate AS lag FROM d) "
+    "SELECT arrival_month, count(*) AS records, count(transactiondate) AS dated, avg(lag) AS mean_lag_days, "
+    "CAST(max(lag) AS INTEGER) AS max_lag_days, count(*) FILTER (WHERE lag > 60) AS late_records FROM l GROUP BY 1"
+)

@@ -234,3 +234,11 @@ def shopper_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(k, *row) for k, fit in sorted(fits.items()) for row in fit.centres_rows()]
     cols = ", ".join(f"{f} double" for f in FEATURES)
     return spark.createDataFrame(rows, f"k int, cluster int, {cols}, members bigint, inertia double")
+
+
+def segment_profile_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and gender (as stored; NULL kept as its own group): members and mean raw
+    age, income and spending score of the segmented train shoppers."""
+    return train_segments(spark, data_dir).groupBy("segment", "gender").agg(
+        F.count("*").alias("members"), *[F.avg(F.col(f).cast("double")).alias(f) for f in FEATURES]
+    )

@@ -81,3 +81,11 @@ def test_segment_datasets_are_written_per_segment(spark, sf001):
     one = spark.read.parquet(f"{folder}/{names[0]}")
     assert "segment" not in one.columns and "age" not in one.columns
     assert one.count() == out.where(F.col("segment") == names[0].split("=", 1)[1]).count()
+
+
+def test_gender_profile_adds_up_to_segment_sizes(spark, sf001):
+    sizes = {r["segment"]: r["members"] for r in segments.segment_sizes(spark, sf001).collect()}
+    totals = {}
+    for r in segments.segment_profile_by_gender(spark, sf001).collect():
+        totals[r["segment"]] = totals.get(r["segment"], 0) + r["members"]
+    assert totals == {s: n for s, n in sizes.items() if n}
