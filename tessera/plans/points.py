@@ -87,52 +87,60 @@ def point_cluster_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB reference SQL: fixed-start Lloyd runs as a recursive query of exactly 20 steps
 # (once no assignment changes, further steps leave the centres as they are). ``kk`` is
-# each run's k; a point joins the nearest centre, ties to the lower number, and a centre
+# each run's k; a row joins the nearest centre, ties to the lower number, and a centre
 # without members stays.
 _FIXED_START_STEPS = 20
-_LLOYD_BASE = """
-WITH RECURSIVE pts AS (
-    SELECT point_id, x, y FROM points
-    WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)),
+
+
+def fixed_start_lloyd_sql(table: str, key: str, features: list[str], ks: list[int],
+                          steps: int = _FIXED_START_STEPS, prefix: str = FIXED_START_PREFIX) -> str:
+    """The recursive reference query; it ends with a ``members`` CTE of (kk, cluster,
+    centre coordinates c_<feature>, members, inertia)."""
+    present = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in features)
+    dist = " + ".join(f"(p.{f} - c.c_{f}) * (p.{f} - c.c_{f})" for f in features)
+    gap = " + ".join(f"(a.{f} - f.c_{f}) * (a.{f} - f.c_{f})" for f in features)
+    coords = ", ".join(f"c_{f}" for f in features)
+    feats = ", ".join(features)
+    moved = ", ".join(f"coalesce(avg({f}) FILTER (WHERE cluster = a), c_{f})" for f in features)
+    return f"""
+WITH RECURSIVE pts AS (SELECT {key} AS rid, {feats} FROM {table} WHERE {present}),
 ranked AS (
-    SELECT x, y, row_number() OVER (ORDER BY ('0x' || substr(md5('7:' || CAST(point_id AS VARCHAR)), 1, 15))::BIGINT,
-                                     point_id) - 1 AS cluster
+    SELECT {feats}, row_number() OVER (
+        ORDER BY ('0x' || substr(md5('{prefix}' || CAST(rid AS VARCHAR)), 1, 15))::BIGINT, rid) - 1 AS cluster
     FROM pts),
-runs AS (SELECT unnest({ks}) AS kk),
-c(step, kk, cluster, cx, cy) AS (
-    SELECT 0, kk, cluster, x, y FROM ranked, runs WHERE cluster < kk
+runs AS (SELECT unnest({list(ks)}) AS kk),
+c(step, kk, cluster, {coords}) AS (
+    SELECT 0, kk, cluster, {feats} FROM ranked, runs WHERE cluster < kk
     UNION ALL
-    SELECT step + 1, kk, cluster,
-           coalesce(avg(x) FILTER (WHERE cluster = a), cx), coalesce(avg(y) FILTER (WHERE cluster = a), cy)
+    SELECT step + 1, kk, cluster, {moved}
     FROM (
-        SELECT *, min(CASE WHEN d = md THEN cluster END) OVER (PARTITION BY kk, point_id) AS a
-        FROM (SELECT c.*, p.point_id, p.x, p.y, (p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy) AS d,
-                     min((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy))
-                         OVER (PARTITION BY c.kk, p.point_id) AS md
+        SELECT *, min(CASE WHEN d = md THEN cluster END) OVER (PARTITION BY kk, rid) AS a
+        FROM (SELECT c.*, p.rid, {", ".join(f"p.{f}" for f in features)}, {dist} AS d,
+                     min({dist}) OVER (PARTITION BY c.kk, p.rid) AS md
               FROM c, pts p))
     WHERE step < {steps}
-    GROUP BY step, kk, cluster, cx, cy),
+    GROUP BY step, kk, cluster, {coords}),
 assigned AS (
-    SELECT kk, point_id, x, y, min(CASE WHEN d = md THEN cluster END) AS cluster FROM (
-        SELECT c.kk, c.cluster, p.point_id, p.x, p.y,
-               (p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy) AS d,
-               min((p.x - c.cx) * (p.x - c.cx) + (p.y - c.cy) * (p.y - c.cy)) OVER (PARTITION BY c.kk, p.point_id) AS md
+    SELECT kk, rid, {feats}, min(CASE WHEN d = md THEN cluster END) AS cluster FROM (
+        SELECT c.kk, c.cluster, p.rid, {", ".join(f"p.{f}" for f in features)}, {dist} AS d,
+               min({dist}) OVER (PARTITION BY c.kk, p.rid) AS md
         FROM c, pts p WHERE c.step = {steps} - 1)
-    GROUP BY kk, point_id, x, y),
-final AS (SELECT kk, cluster, cx, cy FROM c WHERE step = {steps}),
+    GROUP BY kk, rid, {feats}),
+final AS (SELECT kk, cluster, {coords} FROM c WHERE step = {steps}),
 members AS (
-    SELECT f.kk, f.cluster, f.cx, f.cy, count(a.point_id) AS members,
-           coalesce(sum((a.x - f.cx) * (a.x - f.cx) + (a.y - f.cy) * (a.y - f.cy)), 0.0) AS inertia
+    SELECT f.kk, f.cluster, {", ".join(f"f.c_{f}" for f in features)}, count(a.rid) AS members,
+           coalesce(sum({gap}), 0.0) AS inertia
     FROM final f LEFT JOIN assigned a ON a.kk = f.kk AND a.cluster = f.cluster
-    GROUP BY f.kk, f.cluster, f.cx, f.cy)
+    GROUP BY f.kk, f.cluster, {", ".join(f"f.c_{f}" for f in features)})
 """
 
+
 LLOYD_FIXED_START_SQL = (
-    _LLOYD_BASE.format(ks="[4]", steps=_FIXED_START_STEPS)
-    + "SELECT CAST(cluster AS INTEGER) AS cluster, cx AS x, cy AS y, members, inertia FROM members"
+    fixed_start_lloyd_sql("points", KEY, FEATURES, [4])
+    + "SELECT CAST(cluster AS INTEGER) AS cluster, c_x AS x, c_y AS y, members, inertia FROM members"
 )
 
 ELBOW_CURVE_FIXED_START_SQL = (
-    _LLOYD_BASE.format(ks="[2, 3, 4, 5, 6, 7, 8, 9, 10, 11]", steps=_FIXED_START_STEPS)
+    fixed_start_lloyd_sql("points", KEY, FEATURES, list(range(2, 12)))
     + "SELECT CAST(kk AS INTEGER) AS k, sum(inertia) AS inertia FROM members GROUP BY kk"
 )
