@@ -258,6 +258,9 @@ def kmeanspp_starts(points: DataFrame, key: str, features: list[str], specs: dic
         got = {row["run"]: row["c"] for row in picks}
         for r in active:
             pick = got.get(r)
+            if pick is None and not chosen[r]:
+                raise ValueError("k-means needs at least one row with every feature present")
+            # With fewer distinct rows than k, a start repeats its last centre.
             chosen[r].append(np.array(pick if pick is not None else chosen[r][-1], dtype=float))
     return {r: np.vstack(c) for r, c in chosen.items()}
 

@@ -63,3 +63,15 @@ def test_fixed_start_lloyd_matches_brute_force(spark):
     assert np.allclose(fit.centres, c, atol=1e-9)
     assert fit.members.tolist() == np.bincount(labels, minlength=4).tolist()
     assert fit.total_inertia == pytest.approx(((pts - c[labels]) ** 2).sum(), rel=1e-9)
+
+
+def test_no_complete_rows_is_a_clear_error(spark):
+    df = spark.createDataFrame([(1, None), (2, float("nan"))], "id long, x double")
+    with pytest.raises(ValueError):
+        kmeans.fit_kmeans(df, "id", ["x"], 2, seed=1, n_init=1)
+
+
+def test_fewer_distinct_rows_than_k(spark):
+    df = spark.createDataFrame([(i, float(i % 2)) for i in range(10)], "id long, x double")
+    fit = kmeans.fit_kmeans(df, "id", ["x"], 2, seed=1, n_init=2)
+    assert sorted(fit.centres[:, 0].tolist()) == [0.0, 1.0] and fit.members.tolist() == [5, 5]
