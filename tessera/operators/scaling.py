@@ -47,14 +47,15 @@ def apply_minmax(df: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
 def minmax_per_group(df: DataFrame, columns: list[str], group: str) -> DataFrame:
     """Scale each column within each group by that group's own range.
 
-    The per-group ranges are one aggregate with a row per group, joined back by broadcast
-    when the group count is small (train, validate, test).
+    The per-group ranges are one aggregate with a row per group, joined back; adaptive
+    execution broadcasts them at run time when they are small (train, validate, test)
+    and shuffles otherwise.
     """
     ranges = df.groupBy(group).agg(
         *[F.min(as_double_or_null(df, c)).alias(f"_mn{i}") for i, c in enumerate(columns)],
         *[F.max(as_double_or_null(df, c)).alias(f"_mx{i}") for i, c in enumerate(columns)],
     )
-    joined = df.join(F.broadcast(ranges), group)
+    joined = df.join(ranges, group)
     out = []
     for c in df.columns:
         if c in columns:
