@@ -40,7 +40,7 @@ def profile_report(df: DataFrame, key: str, head_rows: int = 3, bins: int = 10)
     head = df.orderBy(quoted(key)).limit(head_rows).select(
         F.lit("head").alias("section"), F.lit(None).cast("string").alias("column_name"),
         quoted(key).cast("string").alias("item"), F.lit(None).cast("double").alias("value"),
-        F.to_json(F.struct(*[quoted(c) for c in df.columns])).alias("text"),
+        F.to_json(F.struct(*[quoted(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("text"),
     )
     schema = _rows(profile.schema_info(df), "schema", "column_name", "data_type", "non_missing")
     desc = profile.describe(df)
