@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language, packing, pages, quality, token_files
+from tessera.llm import decontamination, jaccard_join, language, packing, pages, quality, token_files
 from tessera.llm.common import in_fold, written
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
@@ -66,3 +66,8 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     manifest = token_files.write_token_files(docs, folder, _tokenizer("word_bpe_49k.json"), end_id=1)
     return token_files.read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document and its number of similar documents."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
