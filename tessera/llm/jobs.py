@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, jaccard_join, language, packing, pages, quality, token_files
+from tessera.llm import decontamination, jaccard_join, language, packing, pages, quality, repeats, token_files
 from tessera.llm.common import in_fold, written
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
@@ -71,3 +71,15 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document and its number of similar documents."""
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a checksum of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

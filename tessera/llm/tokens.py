@@ -1,6 +1,6 @@
 """Fast encoding of many texts with a tokenizer file.
 
-Tokenizers that split at white space encode a text as the sequence of its words, so each
+Tokenizers that split at white space and punctuation encode a text word by word, so each
 distinct word (with the white space before it) is encoded once per process and looked up
 afterwards. Natural text repeats most of its words, which makes this several times faster
 than encoding every text afresh, with the same ids.
@@ -18,15 +18,17 @@ from tokenizers import Tokenizer
 # Unicode white space, as the split patterns of tokenizers understand \s.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_CACHED_CHARS = 20_000_000
+# Punctuation that ends a word: letters and digits before it are always split from it.
+_ENDING = re.compile(r"(?<=[^\W_])[!-/:-@\[-`{-~]+\Z")
+_CACHED_CHARS = 12_000_000
 
 
 class WordEncoder:
     """Encodes texts to token ids word by word with a bounded cache.
 
     Strings of special tokens inside a text are ordinary text, and no special tokens are
-    added. The first text is also encoded whole: a tokenizer that does not split at white
-    space would give other ids and is refused.
+    added. The first text is also encoded whole: a tokenizer that does not split like this
+    would give other ids and is refused.
     """
 
     def __init__(self, path: str):
@@ -36,6 +38,22 @@ class WordEncoder:
         self.chars = 0
         self.tested = False
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words; a word and its closing punctuation are looked up apart."""
+        known, halves = self.known, {}
+        for word in words:
+            ending = _ENDING.search(word)
+            if ending:
+                halves[word] = (word[: ending.start()], ending[0])
+        parts = {p for pair in halves.values() for p in pair}.union(w for w in words if w not in halves)
+        new = [p for p in parts if p not in known]
+        for part, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[part] = array("I", ids.ids).tobytes()
+            self.chars += len(part)
+        for word, (start, end) in halves.items():
+            known[word] = known[start] + known[end]
+            self.chars += len(word)
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of one text as unsigned 32-bit integers."""
         words = _WORDS.findall(text)
@@ -45,13 +63,11 @@ class WordEncoder:
         known = self.known
         new = [w for w in set(words) if w not in known]
         if new:
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = array("I", ids.ids).tobytes()
-                self.chars += len(word)
+            self._learn(new)
         out = np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
         if words and not self.tested:
             if out.tolist() != self.tokenizer.encode(text, add_special_tokens=False).ids:
-                raise ValueError("this tokenizer does not split texts at white space")
+                raise ValueError("this tokenizer does not split texts into words")
             self.tested = True
         return out
 
