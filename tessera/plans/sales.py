@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators import outliers, quantiles, relational
 from tessera.session import work_dir
+from tessera.sources import fs
 from tessera.sources.saved import publish_version, result_key
 from tessera.sources.schemas import CODE_TABLES
+from tessera.sources.tables import read_table, table_path
 from tessera.streaming import latest_sales
-from tessera.sources.tables import read_table
 
 # Probabilities reported for the valuation log error.
 LOGERROR_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -100,7 +101,7 @@ def sale_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Version of the stored-table layout; a new layout starts new tables.
-STORE_VERSION = "store-1"
+STORE_VERSION = "store-2"
 
 
 def _store_path(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -118,10 +119,13 @@ def sale_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest sale records per parcel maintained by a Structured Streaming job over the sale files."""
-    base = _store_path(spark, "sale_stream", data_dir)
-    return latest_sales.run_stream(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
-                                   file_pattern="parcel_sales.parquet")
+    """Latest sale records per parcel maintained by a Structured Streaming job over the sale files.
+
+    The table may be one file or a folder of part files.
+    """
+    base, source = _store_path(spark, "sale_stream", data_dir), table_path(data_dir, "parcel_sales")
+    folder, pattern = (source, None) if fs.is_dir(spark, source) else (data_dir, "parcel_sales.parquet")
+    return latest_sales.run_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", file_pattern=pattern)
 
 
 # DuckDB reference SQL over the same tables, stating what the jobs above return.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,14 +26,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file (fails if it already exists)."""
+    """Create a small file whole (fails if it already exists).
+
+    The text is written under another name and renamed, so a stop never leaves half a file.
+    """
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    draft = p.suffix(f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -88,15 +88,17 @@ class SnapshotTable:
 def upsert_by_day(spark: SparkSession, sales: DataFrame, table_path: str, days_per_commit: int = 1) -> DataFrame:
     """Merge sale records into the stored table in arrival batches by day of ``loaded_at``.
 
-    Batches already committed are skipped, so a rerun resumes after the last one.
-    When several days are pending, up to ``days_per_commit`` of them are merged per
-    commit (the result is the same as merging them one by one).
+    Each day is committed with its number of rows. Days whose number is unchanged are
+    skipped, so a rerun resumes after the last commit; days that have grown since, however
+    old, are merged again, which changes nothing for the rows already there. When several
+    days are pending, up to ``days_per_commit`` neighbours are merged per commit (the result
+    is the same as merging them one by one).
     """
     table = SnapshotTable(spark, table_path)
-    days = [r["d"] for r in sales.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    days = sales.groupBy(F.to_date("loaded_at").alias("d")).count().where("d is not null").orderBy("d").collect()
     done = table.committed_batches()
-    last_done = max(done) if done else None
-    pending = [d for d in days if d.isoformat() not in done and (last_done is None or d.isoformat() > last_done)]
+    tokens = {r["d"]: f"{r['d'].isoformat()}/{r['count']}" for r in days}
+    pending = [d for d in tokens if tokens[d] not in done]
     for i in range(0, len(pending), days_per_commit):
         group = pending[i:i + days_per_commit]
         # A range on loaded_at itself reaches the Parquet reader, which skips row groups
@@ -104,7 +106,7 @@ def upsert_by_day(spark: SparkSession, sales: DataFrame, table_path: str, days_p
         start = F.lit(group[0].isoformat()).cast("timestamp_ntz")
         end = F.lit((group[-1] + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
         batch = sales.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        table.commit(merge_latest(table.current(), batch), [d.isoformat() for d in group])
+        table.commit(merge_latest(table.current(), batch), [tokens[d] for d in group])
     return table.current()
 
 
@@ -113,8 +115,9 @@ def run_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint
     """Stream sale files from ``source_dir`` (those matching ``file_pattern``) into the stored
     table until all present files are read.
 
-    Progress is kept in ``checkpoint_path``; after a stop the stream restarts from it,
-    and an epoch that was committed before the stop is not merged twice. Each
+    Progress is kept in ``checkpoint_path``; after a stop the stream restarts from it. An
+    epoch that comes twice is merged twice, which changes nothing, and a new checkpoint over
+    an existing table reads every file again, so no row depends on epoch numbers. Each
     micro-batch reads up to ``max_files_per_trigger`` new files and rewrites the stored
     table once, so larger micro-batches mean fewer rewrites.
     """
@@ -125,10 +128,7 @@ def run_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint
     stream = reader.parquet(source_dir)
 
     def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
-        token = f"epoch-{epoch_id:012d}"
-        if token in table.committed_batches():
-            return
-        table.commit(merge_latest(table.current(), batch), [token])
+        table.commit(merge_latest(table.current(), batch), [f"epoch-{epoch_id:012d}"])
 
     query = (
         stream.writeStream.foreachBatch(merge_epoch)

@@ -3,6 +3,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tessera.operators import relational
+from tessera.plans import sales as sales_plans
+from tessera.sources import fs
 from tessera.sources.schemas import PARCEL_SALES
 from tessera.streaming import latest_sales
 
@@ -73,3 +75,35 @@ def test_stream_restarts_from_checkpoint(spark, scratch):
     # one epoch per file: two before the restart, one after
     assert len(latest_sales.SnapshotTable(spark, f"{scratch}/st")._commit_files()) == 3
     assert sorted(r["id"] for r in second.collect()) == sorted(EXPECTED)
+
+
+def test_rows_that_arrive_later_on_a_committed_day_are_merged(spark, scratch):
+    sales, table = _sales(spark), f"{scratch}/grown"
+    latest_sales.upsert_by_day(spark, sales.where("id not in (3, 6)"), table)
+    more = spark.createDataFrame([(9, 50, 0.9, D(2016, 1, 1), T(2017, 5, 2, 23))], PARCEL_SALES)
+    out = latest_sales.upsert_by_day(spark, sales.unionByName(more), table)
+    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED | {9})
+
+
+def test_a_new_checkpoint_over_an_existing_table_loses_nothing(spark, scratch):
+    sales, src = _sales(spark), f"{scratch}/landing"
+    sales.where("id <= 5").coalesce(1).write.parquet(f"{src}/part=1")
+    latest_sales.run_stream(spark, f"{src}/*", f"{scratch}/st", f"{scratch}/ck1")
+    sales.where("id > 5").coalesce(1).write.parquet(f"{src}/part=2")
+    out = latest_sales.run_stream(spark, f"{src}/*", f"{scratch}/st", f"{scratch}/ck2")
+    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
+
+
+def test_stream_reads_a_table_that_is_a_folder(spark, scratch):
+    _sales(spark).repartition(3).write.parquet(f"{scratch}/data/parcel_sales.parquet")
+    out = sales_plans.sale_stream_latest(spark, f"{scratch}/data")
+    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
+
+
+def test_a_stop_while_writing_leaves_no_half_commit(spark, scratch):
+    table = f"{scratch}/stopped"
+    latest_sales.upsert_by_day(spark, _sales(spark), table)
+    # What a stopped write leaves behind, made up for the test.
+    fs.write_text(spark, f"{table}/commits/00000099.json.0.tmp", '{"seq": 9')
+    out = latest_sales.upsert_by_day(spark, _sales(spark), table)
+    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
