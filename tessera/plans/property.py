@@ -139,20 +139,23 @@ def property_minmax_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.minmax_per_group(out, measures, "split").drop(*ROW_KEY)
 
 
-# DuckDB reference SQL: the snapshot as a grouped maximum joined back on parcel and
-# date, a different formulation from the Spark plan and so an independent check of it.
-PROPERTY_SNAPSHOT_SQL = (
-    "WITH d AS (SELECT DISTINCT id, parcelid, logerror, transactiondate, loaded_at FROM parcel_sales "
-    "WHERE transactiondate IS NOT NULL), "
-    "m AS (SELECT parcelid, max(transactiondate) AS max_transactiondate FROM d GROUP BY parcelid) "
-    "SELECT prop.*, pred.logerror, pred.transactiondate, "
-    + ", ".join(f"t{i}.{desc} AS {alias}" for i, (_, _, desc, alias) in enumerate(CODE_TABLES))
-    + " FROM parcels prop JOIN m USING (parcelid) "
-    "JOIN d pred ON pred.parcelid = m.parcelid AND pred.transactiondate = m.max_transactiondate "
-    + " ".join(f"LEFT JOIN {t} t{i} ON prop.{key} = t{i}.{key}" for i, (t, key, _, _) in enumerate(CODE_TABLES))
-    + f" WHERE t4.propertylandusedesc = '{SNAPSHOT_LAND_USE}' AND pred.transactiondate <= DATE '{SNAPSHOT_CUTOFF}' "
-    "AND prop.longitude IS NOT NULL AND prop.latitude IS NOT NULL"
+# DuckDB reference SQL: dated sales are ranked within their parcel by date, and each code is
+# decoded by a subquery, so neither a grouped maximum nor a join decides which rows remain.
+_DECODED = ", ".join(
+    f"(SELECT c.{description} FROM {table} c WHERE c.{key} = home.{key}) AS {name}" for table, key, description, name in CODE_TABLES
 )
+PROPERTY_SNAPSHOT_SQL = f"""
+WITH ranked AS (
+    SELECT parcelid, logerror, transactiondate, rank() OVER (PARTITION BY parcelid ORDER BY transactiondate DESC) AS place
+    FROM (SELECT DISTINCT * FROM parcel_sales WHERE transactiondate IS NOT NULL)
+)
+SELECT home.*, ranked.logerror, ranked.transactiondate, {_DECODED}
+FROM ranked, parcels home
+WHERE place = 1 AND ranked.parcelid = home.parcelid AND transactiondate <= DATE '{SNAPSHOT_CUTOFF}'
+  AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND propertylandusetypeid IN (
+      SELECT propertylandusetypeid FROM propertylandusetype WHERE propertylandusedesc = '{SNAPSHOT_LAND_USE}')
+"""
 
 
 def logerror_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
