@@ -33,12 +33,13 @@ EXAMPLE_DROPPED_COLUMNS = ["architecturalstyletypeid", "buildingclasstypeid", "s
 
 
 def parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "parcels")
+    """The property records with the columns and types that are stored."""
+    return read_table(spark, data_dir, "parcels", declared=False)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of every input table."""
-    return profile.table_shapes({t: read_table(spark, data_dir, t) for t in SHAPE_TABLES})
+    return profile.table_shapes({t: read_table(spark, data_dir, t, declared=False) for t in SHAPE_TABLES})
 
 
 def column_schema_info(spark: SparkSession, data_dir: str) -> DataFrame:

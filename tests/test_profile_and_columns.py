@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 import pytest
 
 from tessera.operators import columns as col_ops
@@ -107,3 +108,13 @@ def test_approx_distinct_within_five_percent(spark):
 def test_missing_report_headings(odd):
     got = {r["Attribute"]: r["Missing Count"] for r in profile.missing_report(odd).collect()}
     assert got == {"id": 0, "x": 2, "s": 1, "n": 1}
+
+
+def test_profiles_describe_the_stored_columns(spark, sf001, scratch):
+    from tessera.plans import parcel_profile
+
+    stored = spark.read.parquet(f"{sf001}/parcels.parquet").drop("poolcnt")
+    stored.withColumn("extra", F.lit("x")).withColumn("fips", F.col("fips").cast("int")).write.parquet(f"{scratch}/parcels.parquet")
+    info = {r[1]: r[2] for r in parcel_profile.column_schema_info(spark, scratch).collect()}
+    assert "poolcnt" not in info and "extra" in info and info["fips"] == "int"
+    assert "extra" in {r[0] for r in parcel_profile.column_kinds(spark, scratch).collect()}
