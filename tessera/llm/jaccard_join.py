@@ -77,21 +77,26 @@ def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     Rows come sorted by bucket. A row close to a leader is linked to it and forgotten; others
     become leaders. By the triangle inequality of the Jaccard distance, two similar rows are
-    both linked to the leader that either of them is close to.
+    both linked to the leader that either of them is close to. Leaders that are already held
+    together count as one, so a row adds a single link however many of them are like it.
     """
-    bucket, leaders, names = None, np.empty((8, SKETCH), dtype="uint16"), []
+    bucket, leaders, names, held = None, np.empty((8, SKETCH), dtype="uint16"), [], np.empty(0, dtype="int64")
     for batch in batches:
         out = []
         for path, salt, doc, own in zip(batch["path"], batch["salt"], batch["doc"], batch["sketch"]):
             own = np.frombuffer(own, dtype="uint16")
             if (path, salt) != bucket:
-                bucket, names = (path, salt), []
+                bucket, names, held = (path, salt), [], held[:0]
             equal = (leaders[: len(names)] == own).mean(axis=1) if names else np.empty(0)
-            out += [(doc, names[i]) for i in np.flatnonzero(equal >= 0.4)]
+            groups = np.unique(held[equal >= 0.4])
+            out += [(doc, names[g]) for g in groups]
+            if len(groups) > 1:
+                held[np.isin(held, groups)] = groups[0]
             if not (equal >= 0.8).any():
                 if len(names) == len(leaders):
                     leaders = np.concatenate([leaders, np.empty_like(leaders)])
                 leaders[len(names)] = own
+                held = np.append(held, groups[0] if len(groups) else len(names))
                 names.append(doc)
         yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
