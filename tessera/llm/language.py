@@ -97,16 +97,20 @@ def fit(
         .toPandas()
         .sort_values(["draw", "label"])
     )
-    x = np.stack([np.unpackbits(np.frombuffer(b, dtype="uint8")) for b in sample["bits"]]).astype("float32")
-    x /= np.sqrt(x.sum(axis=1, keepdims=True))
+    def rows(which: np.ndarray) -> np.ndarray:
+        x = np.stack([np.unpackbits(np.frombuffer(b, dtype="uint8")) for b in sample["bits"].iloc[which]]).astype("float32")
+        return x / np.sqrt(x.sum(axis=1, keepdims=True))
+
     y = (sample["label"].to_numpy()[:, None] == np.array(languages)[None, :]).astype("float64")
-    marks = x[np.linspace(0, len(x) - 1, min(landmarks, len(x))).astype(int)]
+    everyone = np.arange(len(sample))
+    marks = rows(np.linspace(0, len(sample) - 1, min(landmarks, len(sample))).astype(int))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype("float64"))
     kept = values > 1e-6 * values.max()
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = (x @ marks.T) @ root
+    kernel = np.concatenate([rows(part) @ marks.T for part in np.array_split(everyone, -(-len(sample) // 200))])
+    features = kernel @ root
     balance = 1 / y.sum(axis=0)[y.argmax(axis=1)][:, None]
-    gram = features.T @ (features * balance) + ridge / len(x) * np.eye(features.shape[1])
+    gram = features.T @ (features * balance) + ridge / len(sample) * np.eye(features.shape[1])
     solved = np.linalg.solve(gram, features.T @ (y * balance))
     return LanguageModel(languages, (marks.T @ (root @ solved)).astype("float32"))
 
