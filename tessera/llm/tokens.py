@@ -9,6 +9,7 @@ than encoding every text afresh, with the same ids.
 from __future__ import annotations
 
 import functools
+import os
 import re
 from array import array
 
@@ -32,6 +33,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task per core; threads for a few short words would only cost time.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
