@@ -6,10 +6,11 @@ idempotent and order-free: the maximum date is associative and identical rows
 count once. So replaying a batch changes nothing, late records are handled like
 any other, and the result does not depend on how arrivals are cut into batches.
 
-The table is copy-on-write: each merge writes a complete new version, then
-records a commit file naming the version and the batches it covers. Readers
-use the newest commit, so a crash mid-write is never seen and a restart resumes
-after the last committed batch. Both the day-batch job (``upsert_by_day``) and
+A merge only adds a part with the batch's own latest records, so its cost follows
+the batch; readers take the latest records over all parts, and after ``MAX_PARTS``
+parts a commit joins them into one. Each commit file names the parts and the
+batches it covers. Readers use the newest commit, so a crash mid-write is never
+seen and a restart resumes after the last committed batch. Both the day-batch job (``upsert_by_day``) and
 the Structured Streaming job (``run_stream``) share this table.
 """
 
@@ -30,16 +31,16 @@ from tessera.sources.schemas import PARCEL_SALES
 COLUMNS = ["id", "parcelid", "logerror", "transactiondate", "loaded_at"]
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest records per parcel over the stored rows and a new batch."""
-    rows = batch.select(*COLUMNS)
-    if stored is not None:
-        rows = stored.select(*COLUMNS).unionByName(rows)
-    return latest_per_key(rows, "parcelid", "transactiondate")
+# Parts a table may have before they are joined into one.
+MAX_PARTS = 16
+
+
+def latest_records(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select(*COLUMNS), "parcelid", "transactiondate")
 
 
 class SnapshotTable:
-    """A copy-on-write table with a commit log of the batches merged into it."""
+    """Parts with the latest records of their batches, and a commit log of these batches."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -72,15 +73,25 @@ class SnapshotTable:
         last = self.last_commit()
         if last is None:
             return None
-        return self.spark.read.schema(PARCEL_SALES).parquet(last["version"])
+        return self._read(last["parts"])
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(PARCEL_SALES).parquet(*parts)
+        return rows if len(parts) == 1 else latest_records(rows)
+
+    def _write(self, rows: DataFrame) -> str:
+        part = f"{self.path}/parts/{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(part)
+        return part
 
-    def commit(self, df: DataFrame, batches: list[str]) -> None:
-        """Write ``df`` as the next version and record it as covering ``batches``."""
+    def merge(self, rows: DataFrame, batches: list[str]) -> None:
+        """Merge new sale records and record them as covering ``batches``."""
         last = self.last_commit()
-        seq = 0 if last is None else last["seq"] + 1
-        version = f"{self.path}/versions/v-{seq:08d}-{uuid.uuid4().hex[:8]}"
-        df.select(*COLUMNS).write.mode("errorifexists").parquet(version)
-        record = {"seq": seq, "version": version, "batches": list(batches), "time": time.time()}
+        seq, parts = (0, []) if last is None else (last["seq"] + 1, last["parts"])
+        parts = [*parts, self._write(latest_records(rows))]
+        if len(parts) > MAX_PARTS:
+            parts = [self._write(self._read(parts))]
+        record = {"seq": seq, "parts": parts, "batches": list(batches), "time": time.time()}
         fs.write_text(self.spark, f"{self.path}/commits/{seq:08d}.json", json.dumps(record))
         self._commits().append(record)
 
@@ -106,7 +117,7 @@ def upsert_by_day(spark: SparkSession, sales: DataFrame, table_path: str, days_p
         start = F.lit(group[0].isoformat()).cast("timestamp_ntz")
         end = F.lit((group[-1] + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
         batch = sales.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        table.commit(merge_latest(table.current(), batch), [tokens[d] for d in group])
+        table.merge(batch, [tokens[d] for d in group])
     return table.current()
 
 
@@ -118,8 +129,8 @@ def run_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint
     Progress is kept in ``checkpoint_path``; after a stop the stream restarts from it. An
     epoch that comes twice is merged twice, which changes nothing, and a new checkpoint over
     an existing table reads every file again, so no row depends on epoch numbers. Each
-    micro-batch reads up to ``max_files_per_trigger`` new files and rewrites the stored
-    table once, so larger micro-batches mean fewer rewrites.
+    micro-batch reads up to ``max_files_per_trigger`` new files and adds one part to the
+    stored table.
     """
     table = SnapshotTable(spark, table_path)
     reader = spark.readStream.schema(PARCEL_SALES).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -128,7 +139,7 @@ def run_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint
     stream = reader.parquet(source_dir)
 
     def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
-        table.commit(merge_latest(table.current(), batch), [f"epoch-{epoch_id:012d}"])
+        table.merge(batch, [f"epoch-{epoch_id:012d}"])
 
     query = (
         stream.writeStream.foreachBatch(merge_epoch)

@@ -53,10 +53,17 @@ def test_upsert_by_day_equals_batch_and_resumes(spark, scratch):
     assert len(store._commit_files()) == commits
     assert sorted(r["id"] for r in again.collect()) == sorted(EXPECTED)
     # replaying a committed batch by hand is idempotent
-    store.commit(latest_sales.merge_latest(store.current(), sales.where(F.col("id") <= 3)), ["replay"])
+    store.merge(sales.where(F.col("id") <= 3), ["replay"])
     assert sorted(r["id"] for r in store.current().collect()) == sorted(EXPECTED)
 
 
+def test_parts_are_joined_after_many_commits(spark, scratch, monkeypatch):
+    monkeypatch.setattr(latest_sales, "MAX_PARTS", 2)
+    out = latest_sales.upsert_by_day(spark, _sales(spark), f"{scratch}/joined", days_per_commit=1)
+    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
+    assert len(latest_sales.SnapshotTable(spark, f"{scratch}/joined").last_commit()["parts"]) <= 2
+
+
 def test_grouped_commits_give_the_same_table(spark, scratch):
     out = latest_sales.upsert_by_day(spark, _sales(spark), f"{scratch}/t2", days_per_commit=5)
     assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
