@@ -24,6 +24,7 @@ of squared distances of members to it.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -57,22 +58,32 @@ class Fit:
         return [(j, *map(float, self.centres[j]), int(self.members[j]), float(self.inertia[j])) for j in range(self.k)]
 
 
-def feature_rows(df: DataFrame, key: str, features: list[str]) -> DataFrame:
-    """``(key, features...)`` as doubles for rows with every feature present."""
-    out = df.select(quoted(key).alias(key), *[as_double_or_null(df, f).alias(f) for f in features])
+def feature_rows(df: DataFrame, key: str, features: list[str], keep: list[str] = ()) -> DataFrame:
+    """``(key, keep..., features...)``, features as doubles, for rows with every feature present."""
+    out = df.select(*[quoted(c).alias(c) for c in [key, *keep]], *[as_double_or_null(df, f).alias(f) for f in features])
     for f in features:
         out = out.where(F.col(f).isNotNull())
     return out
 
 
-def persisted_features(df: DataFrame, key: str, features: list[str]) -> DataFrame:
-    """Feature rows kept in memory (spilling to disk) for the iterations, spread over at
-    least the session's default parallelism so every core takes part in each pass."""
+WEIGHT = "_rows"
+
+
+def persisted_features(df: DataFrame, key: str, features: list[str], merge_equal: bool = False) -> DataFrame:
+    """Feature rows kept in memory (spilling to disk) for the iterations, spread so that every
+    core takes part in each pass.
+
+    With ``merge_equal``, rows with equal features become one (with the smallest key) that
+    counts as many times: the fit is the same, over far fewer rows when values repeat.
+    """
     rows = feature_rows(df, key, features)
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if merge_equal:
+        rows = rows.groupBy(*features).agg(F.min(key).alias(key), F.count("*").cast("double").alias(WEIGHT))
+    else:
+        rows = rows.withColumn(WEIGHT, F.lit(1.0))
+    spark = df.sparkSession
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(spread).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _sq_dist(features: list[str], centre: np.ndarray) -> Column:
@@ -133,18 +144,19 @@ def _partials(points: DataFrame, features: list[str], assign_by_run: dict[int, n
             x = pdf[features].to_numpy(dtype=float)
             if not len(x):
                 continue
+            weight = pdf[WEIGHT].to_numpy(dtype=float)
             for k, rs in groups.items():
                 n_runs = len(rs)
                 diff = x[:, None, None, :] - stacked[k][None]
                 a = (diff * diff).sum(axis=3).argmin(axis=2)
                 flat = (np.arange(n_runs)[None, :] * k + a).ravel()
                 n, s, ss = acc[k]
-                n += np.bincount(flat, minlength=n_runs * k)
+                n += np.bincount(flat, weights=np.repeat(weight, n_runs), minlength=n_runs * k)
                 for i in range(d):
-                    s[:, i] += np.bincount(flat, weights=np.repeat(x[:, i], n_runs), minlength=n_runs * k)
+                    s[:, i] += np.bincount(flat, weights=np.repeat(x[:, i] * weight, n_runs), minlength=n_runs * k)
                 centre = measured[k][np.arange(n_runs)[None, :], a]
                 gap = x[:, None, :] - centre
-                ss += np.bincount(flat, weights=(gap * gap).sum(axis=2).ravel(), minlength=n_runs * k)
+                ss += np.bincount(flat, weights=((gap * gap).sum(axis=2) * weight[:, None]).ravel(), minlength=n_runs * k)
         rows = []
         for k, rs in groups.items():
             n, s, ss = acc[k]
@@ -153,7 +165,7 @@ def _partials(points: DataFrame, features: list[str], assign_by_run: dict[int, n
         yield pd.DataFrame(rows, columns=["run", "cluster", "n", *[f"s{i}" for i in range(d)], "ss"])
 
     schema = "run int, cluster int, n long, " + ", ".join(f"s{i} double" for i in range(d)) + ", ss double"
-    agg = points.select(*features).mapInPandas(partition_sums, schema).groupBy("run", "cluster").agg(
+    agg = points.select(*features, WEIGHT).mapInPandas(partition_sums, schema).groupBy("run", "cluster").agg(
         F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(d)], F.sum("ss").alias("ss")
     )
     out = {r: (np.zeros(len(c), dtype=np.int64), np.zeros((len(c), d)), np.zeros(len(c))) for r, c in runs.items()}
@@ -165,19 +177,19 @@ def _partials(points: DataFrame, features: list[str], assign_by_run: dict[int, n
     return out
 
 
-def lloyd(points: DataFrame, features: list[str], starts: dict[int, np.ndarray], max_iter: int = 300,
+def lloyd(points: DataFrame, features: list[str], starts: dict[int, np.ndarray], max_iter: int | None = None,
           tol: float = 1e-12) -> dict[int, dict]:
     """Run Lloyd iterations for every start together until each run stops changing.
 
     Step ``s`` assigns rows to the nearest of the centres ``C[s-1]`` and moves each centre
     to its members' mean (a centre without members stays). A run stops once its centres
-    no longer move - its assignment no longer changes - or after ``max_iter`` steps.
+    no longer move - its assignment no longer changes - or after ``max_iter`` steps, if given.
     Returns per run: ``assign`` (centres of the final assignment), ``centres`` (means of
     the final members), ``iterations`` and ``converged``.
     """
     state = {r: {"cur": np.array(c, dtype=float), "assign": None, "iterations": 0, "converged": False}
              for r, c in starts.items()}
-    for _ in range(max_iter):
+    for _ in itertools.count() if max_iter is None else range(max_iter):
         active = {r: s["cur"] for r, s in state.items() if not s["converged"]}
         if not active:
             break
@@ -197,13 +209,6 @@ def lloyd(points: DataFrame, features: list[str], starts: dict[int, np.ndarray],
                 "iterations": s["iterations"], "converged": s["converged"]} for r, s in state.items()}
 
 
-def _final_stats(points: DataFrame, features: list[str], runs: dict[int, dict]) -> dict[int, tuple]:
-    """Members and inertia per cluster: assigned under ``assign``, measured to ``centres``."""
-    sums = _partials(points, features, {r: res["assign"] for r, res in runs.items()},
-                     {r: res["centres"] for r, res in runs.items()})
-    return {r: (n, ss) for r, (n, _, ss) in sums.items()}
-
-
 def _order(centres: np.ndarray) -> np.ndarray:
     """Permutation sorting centres ascending by first coordinate, then the next ones."""
     return np.lexsort(centres.T[::-1])
@@ -234,7 +239,7 @@ def kmeanspp_starts(points: DataFrame, key: str, features: list[str], specs: dic
                     continue
                 x = pdf[features].to_numpy(dtype=float)
                 keys = pdf[key].to_numpy(dtype=np.int64)
-                log_u = np.log(uniform(keys[:, None], seed_arr[None, :]))
+                log_u = np.log(uniform(keys[:, None], seed_arr[None, :])) / pdf[WEIGHT].to_numpy(dtype=float)[:, None]
                 if centre_arr is None:
                     score = log_u
                 else:
@@ -252,7 +257,7 @@ def kmeanspp_starts(points: DataFrame, key: str, features: list[str], specs: dic
                                columns=["run", "score", *[f"c{i}" for i in range(d)]])
 
         schema = "run int, score double, " + ", ".join(f"c{i} double" for i in range(d))
-        picks = points.select(key, *features).mapInPandas(proposals, schema).groupBy("run").agg(
+        picks = points.select(key, *features, WEIGHT).mapInPandas(proposals, schema).groupBy("run").agg(
             F.max_by(F.array(*[F.col(f"c{i}") for i in range(d)]), F.col("score")).alias("c")
         ).collect()
         got = {row["run"]: row["c"] for row in picks}
@@ -266,35 +271,43 @@ def kmeanspp_starts(points: DataFrame, key: str, features: list[str], specs: dic
 
 
 def fit_runs(points: DataFrame, key: str, features: list[str], starts: dict[int, np.ndarray],
-             max_iter: int = 300, renumber: bool = True) -> dict[int, Fit]:
+             max_iter: int | None = None, renumber: bool = True) -> dict[int, Fit]:
     """Fit every start; clusters are renumbered by ascending centre unless ``renumber`` is off,
-    in which case they keep the order of the starting centres."""
+    in which case they keep the order of the starting centres. Members are counted after
+    renumbering, so that a row between two centres counts where its label puts it."""
+    if WEIGHT not in points.columns:
+        points = points.withColumn(WEIGHT, F.lit(1.0))
     runs = lloyd(points, features, starts, max_iter=max_iter)
-    stats = _final_stats(points, features, runs)
+    for res in runs.values():
+        order = _order(res["centres"]) if renumber else np.arange(len(res["centres"]))
+        res["assign"], res["centres"] = res["assign"][order], res["centres"][order]
+    stats = _partials(points, features, {r: res["assign"] for r, res in runs.items()},
+                      {r: res["centres"] for r, res in runs.items()})
     fits = {}
     for r, res in runs.items():
-        members, inertia = stats[r]
-        order = _order(res["centres"]) if renumber else np.arange(len(res["centres"]))
+        members, sums, inertia = stats[r]
+        filled = members > 0
+        res["centres"][filled] = sums[filled] / members[filled][:, None]
         fits[r] = Fit(
             k=len(res["centres"]),
-            centres=res["centres"][order],
-            members=members[order],
-            inertia=inertia[order],
+            centres=res["centres"],
+            members=members,
+            inertia=inertia,
             iterations=res["iterations"],
             converged=res["converged"],
-            assign_centres=res["assign"][order],
+            assign_centres=res["assign"],
             features=list(features),
         )
     return fits
 
 
 def fit_many(df: DataFrame, key: str, features: list[str], ks: list[int], seed: int | str,
-             n_init: int = 10, max_iter: int = 300) -> dict[int, Fit]:
+             n_init: int = 10, max_iter: int | None = None) -> dict[int, Fit]:
     """Best of ``n_init`` seeded k-means++ starts for each k, all advanced together.
 
     The best start has the lowest inertia among starts without empty clusters.
     """
-    points = persisted_features(df, key, features)
+    points = persisted_features(df, key, features, merge_equal=True)
     try:
         specs = {}
         for k in ks:
@@ -316,7 +329,7 @@ def fit_many(df: DataFrame, key: str, features: list[str], ks: list[int], seed:
 
 
 def fit_kmeans(df: DataFrame, key: str, features: list[str], k: int, seed: int | str, n_init: int = 10,
-               max_iter: int = 300) -> Fit:
+               max_iter: int | None = None) -> Fit:
     return fit_many(df, key, features, [k], seed, n_init, max_iter)[k]
 
 

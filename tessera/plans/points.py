@@ -9,7 +9,7 @@ from tessera.functions.expressions import label_prefix
 from tessera.functions.hashing import md5_prefix_rank
 from tessera.operators import kmeans
 from tessera.session import work_dir
-from tessera.sources.saved import publish_version
+from tessera.sources.saved import publish_version, result_key
 from tessera.sources.tables import read_table
 
 FEATURES = ["x", "y"]
@@ -74,7 +74,7 @@ def point_cluster_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels under k = 4 and k = 8; both centre tables are written to the work folder."""
     df = points(spark, data_dir)
     fits = kmeans.fit_many(df, KEY, FEATURES, [4, 8], SEED)
-    base = work_dir(spark, "point_cluster_study")
+    base = work_dir(spark, "point_cluster_study", result_key(data_dir))
     for k, fit in fits.items():
         publish_version(spark, kmeans.centres_frame(spark, fit, FEATURES), f"{base}/centres_k{k}")
     used = kmeans.feature_rows(df, KEY, FEATURES)

@@ -3,8 +3,8 @@
 Shoppers are split 90.25 / 4.75 / 5 (seed 123); age, income and spending score
 are min-max scaled with the train range; train rows with all three present form
 four k-means segments (best of 10 seeded starts, seed 42), numbered by
-ascending centre and named. One sweep fits k = 2..11 (10 starts each) on the same
-rows: k = 4 gives the segments, all of them give the elbow table. The fitted
+ascending centre and named. The elbow table comes from a sweep over k = 2..11 (10 starts
+each) on the same rows, made only where it is asked for. The fitted
 state - scaler ranges and centres, a few hundred numbers - is saved under the
 work folder keyed by the input files and parameters, so every job below reuses
 one fit; applying it is a projection.
@@ -20,7 +20,7 @@ from tessera.functions.expressions import random_category, random_int
 from tessera.operators import distributions, kmeans, scaling, splits
 from tessera.session import work_dir
 from tessera.sources import fs
-from tessera.sources.saved import publish_version, saved_result
+from tessera.sources.saved import publish_version, result_key, saved_result
 from tessera.sources.tables import read_table, table_path
 
 FEATURES = ["age", "annual_income", "spending_score"]
@@ -28,7 +28,7 @@ KEY = "customer_id"
 SPLIT_SEED = 123
 KMEANS_SEED = 42
 N_INIT = 10
-MODEL_VERSION = "segment-model-2"
+MODEL_VERSION = "segment-model-3"
 
 # Segment names by cluster number (clusters numbered by ascending age, income, score centre).
 SEGMENT_NAMES = ["young_ballers", "old_poor", "young_spending_above", "frugal"]
@@ -50,14 +50,13 @@ def split_shoppers(df: DataFrame) -> DataFrame:
 ELBOW_KS = list(range(2, 12))
 
 
-def _fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit k = 2..11 on the scaled train rows in one sweep; k = 4 gives the segments and
-    the other fits the elbow table. One row per (k, cluster)."""
+def _fit_model(spark: SparkSession, data_dir: str, ks: list[int]) -> DataFrame:
+    """Fit every k on the scaled train rows in one sweep. One row per (k, cluster)."""
     split = split_shoppers(shoppers(spark, data_dir))
     train = split.where(F.col("split") == "train")
     fitted = scaling.fit_minmax(train, FEATURES)
     scaled = scaling.apply_minmax(train.select(KEY, *FEATURES), fitted)
-    fits = kmeans.fit_many(scaled, KEY, FEATURES, ELBOW_KS, KMEANS_SEED, N_INIT)
+    fits = kmeans.fit_many(scaled, KEY, FEATURES, ks, KMEANS_SEED, N_INIT)
     rows = []
     for k, fit in sorted(fits.items()):
         for j in range(fit.k):
@@ -76,16 +75,16 @@ def _fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, ", ".join(cols))
 
 
-def saved_fits(spark: SparkSession, data_dir: str) -> list:
+def saved_fits(spark: SparkSession, data_dir: str, ks: list[int]) -> list:
     """The saved fits (one row per k and cluster), fitting them on first use."""
-    key = f"{MODEL_VERSION}\n" + fs.fingerprint(spark, [table_path(data_dir, "shoppers")])
-    model = saved_result(spark, work_dir(spark, "segment_models"), key, lambda: _fit_model(spark, data_dir))
+    key = f"{MODEL_VERSION} {ks}\n" + fs.fingerprint(spark, [table_path(data_dir, "shoppers")])
+    model = saved_result(spark, work_dir(spark, "segment_models"), key, lambda: _fit_model(spark, data_dir, ks))
     return sorted(model.collect(), key=lambda r: (r["k"], r["cluster"]))
 
 
 def segment_model(spark: SparkSession, data_dir: str) -> list:
-    """The four named segment rows of the saved fits."""
-    return [r for r in saved_fits(spark, data_dir) if r["k"] == len(SEGMENT_NAMES)]
+    """The four named segments with their centres and scaling."""
+    return saved_fits(spark, data_dir, [len(SEGMENT_NAMES)])
 
 
 def _scaler(model: list) -> dict[str, tuple]:
@@ -120,10 +119,10 @@ def shopper_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     Also writes the elbow table (k = 2..11, 10 starts, seed 42), the four centres in
     scaled and original units, and the validate and test rows with scaled features.
     """
-    fits = saved_fits(spark, data_dir)
     model = segment_model(spark, data_dir)
+    fits = model + saved_fits(spark, data_dir, [k for k in ELBOW_KS if k != len(SEGMENT_NAMES)])
     seg = segmented(spark, data_dir)
-    base = work_dir(spark, "shopper_segmentation")
+    base = work_dir(spark, "shopper_segmentation", result_key(data_dir))
     train = seg.where(F.col("split") == "train")
     totals: dict[int, float] = {}
     for r in fits:
@@ -201,7 +200,7 @@ def attributed_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def shopper_segment_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmented train shoppers with seeded attributes, written as one dataset per segment."""
     out = attributed_segments(spark, data_dir)
-    publish_version(spark, out, work_dir(spark, "segment_datasets"), partition_by=["segment"])
+    publish_version(spark, out, work_dir(spark, "segment_datasets", result_key(data_dir)), partition_by=["segment"])
     return out
 
 

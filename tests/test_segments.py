@@ -71,10 +71,10 @@ def test_segment_datasets_are_written_per_segment(spark, sf001):
     import os
 
     from tessera.session import work_dir
-    from tessera.sources.saved import current_version
+    from tessera.sources.saved import current_version, result_key
 
     out = segments.shopper_segment_datasets(spark, sf001)
-    folder = current_version(spark, work_dir(spark, "segment_datasets"))
+    folder = current_version(spark, work_dir(spark, "segment_datasets", result_key(sf001)))
     local = folder.replace("file:", "")
     names = sorted(n for n in os.listdir(local) if n.startswith("segment="))
     assert names == sorted(f"segment={s}" for s in segments.SEGMENT_NAMES)
