@@ -4,11 +4,13 @@ Spark's CSV writer trims spaces by default and its reader turns both an empty
 field and a quoted empty string into NULL; here spaces are kept, NULL is
 written as an empty field and an empty string as a quoted empty field, and
 files are read back with a declared schema whose names must match the header.
+Values may hold line breaks, so a file is read by one task; the writer bounds its rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _OPTIONS = {
@@ -18,11 +20,14 @@ _OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
+    "lineSep": "\n",
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").options(**_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write a CSV folder. Tables need two columns or more: a lone NULL is a blank line, which readers skip."""
+    df.write.mode("errorifexists").options(**_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 # On read, an unquoted empty field maps to this token and then to NULL, while a
@@ -31,5 +36,18 @@ _READ_NULL_TOKEN = "\u0000NULL\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    opts = dict(_OPTIONS, nullValue=_READ_NULL_TOKEN, emptyValue="", enforceSchema="false", mode="FAILFAST")
+    opts = dict(_OPTIONS, nullValue=_READ_NULL_TOKEN, emptyValue="", enforceSchema="false", mode="FAILFAST", multiLine="true")
     return spark.read.schema(schema).options(**opts).csv(path)
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType, null_tokens: list[str]) -> DataFrame:
+    """Read files whose first column is a saved row number without a name, which is dropped.
+
+    A field that is empty or equals one of ``null_tokens`` exactly, quoted or not, is NULL;
+    other text stays as it is, and text that does not fit a declared type fails the job.
+    """
+    texts = T.StructType([T.StructField("row_number", T.StringType()), *[T.StructField(f.name, T.StringType()) for f in schema]])
+    opts = dict(_OPTIONS, nullValue=_READ_NULL_TOKEN, emptyValue="", mode="FAILFAST", multiLine="true")
+    rows = spark.read.schema(texts).options(**opts).csv(path)
+    value = {f.name: F.when(~F.col(f.name).isin("", *null_tokens), F.col(f.name)) for f in schema}
+    return rows.select(*[value[f.name].cast(f.dataType).alias(f.name) for f in schema])

@@ -1,11 +1,14 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.sources import fs
-from tessera.sources.csv import read_csv, write_csv
+from tessera.sources.csv import read_csv, read_exported_csv, write_csv
 from tessera.sources.saved import cached_sql, current_version, publish_version, saved_result
 from tessera.sources.schemas import SHOPPERS
+from tessera.sources.tables import check_stored_schema
 
 
 def test_csv_round_trip_keeps_nulls_spaces_and_text(spark, scratch):
@@ -59,3 +62,27 @@ def test_publish_version_replaces(spark, scratch):
     publish_version(spark, spark.range(3), f"{scratch}/t")
     publish_version(spark, spark.range(5), f"{scratch}/t")
     assert spark.read.parquet(current_version(spark, f"{scratch}/t")).count() == 5
+
+
+def test_exported_csv_drops_row_numbers_and_null_tokens(spark, scratch):
+    os.makedirs(f"{scratch}/export")
+    with open(f"{scratch}/export/a.csv", "w", newline="") as out:
+        out.write(',n,t\n0,1,"a\nb, ""c"""\n1,NA, NA\n2,,"NULL"\n3,4,Null\n')
+    with open(f"{scratch}/export/b.csv", "w", newline="") as out:
+        out.write(',n,t\n0,5,""\n')
+    got = read_exported_csv(spark, f"{scratch}/export", T.StructType.fromDDL("n bigint, t string"), ["NA", "NULL"])
+    want = [(1, 'a\nb, "c"'), (None, " NA"), (None, None), (4, "Null"), (5, None)]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_csv_keeps_line_breaks_and_quotes(spark, scratch):
+    rows = list(enumerate(["a\nb", 'say "x"\\', "c\r\nd", "", None, " e "]))
+    df = spark.createDataFrame(rows, "n int, t string")
+    write_csv(df, f"{scratch}/breaks")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/breaks", df.schema).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_wrong_stored_types_fail(spark, scratch):
+    spark.range(3).selectExpr("cast(id as int) id", "id parcelid").write.parquet(f"{scratch}/parcel_sales.parquet")
+    with pytest.raises(TypeError, match="logerror"):
+        check_stored_schema(spark, scratch, "parcel_sales")
