@@ -47,22 +47,18 @@ def apply_minmax(df: DataFrame, fitted: dict[str, tuple]) -> DataFrame:
 def minmax_per_group(df: DataFrame, columns: list[str], group: str) -> DataFrame:
     """Scale each column within each group by that group's own range.
 
-    The per-group ranges are one aggregate with a row per group, joined back; adaptive
-    execution broadcasts them at run time when they are small (train, validate, test)
-    and shuffles otherwise.
+    Meant for a column with few values, such as a split: the driver gets one row of ranges per
+    group and scaling is a projection, so rows are never shuffled onto the few groups.
+    Rows without a group get NULLs.
     """
-    ranges = df.groupBy(group).agg(
+    ranges = df.where(quoted(group).isNotNull()).groupBy(group).agg(
         *[F.min(as_double_or_null(df, c)).alias(f"_mn{i}") for i, c in enumerate(columns)],
         *[F.max(as_double_or_null(df, c)).alias(f"_mx{i}") for i, c in enumerate(columns)],
-    )
-    joined = df.join(ranges, group)
-    out = []
-    for c in df.columns:
-        if c in columns:
-            i = columns.index(c)
-            v = as_double_or_null(df, c)
-            lo, hi = F.col(f"_mn{i}"), F.col(f"_mx{i}")
-            out.append(F.when(v.isNotNull(), F.when(hi == lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo))).alias(c))
-        else:
-            out.append(quoted(c))
-    return joined.select(*out)
+    ).collect()
+
+    def scaled(c: str) -> Column:
+        i, v = columns.index(c), as_double_or_null(df, c)
+        parts = [F.when(quoted(group) == r[group], scaled_expr(v, r[f"_mn{i}"], r[f"_mx{i}"])) for r in ranges]
+        return F.coalesce(*parts, F.lit(None).cast("double"))
+
+    return df.select(*[scaled(c).alias(c) if c in columns else quoted(c) for c in df.columns])

@@ -71,19 +71,15 @@ def assign_splits(df: DataFrame, key_cols: list[str], seed: int, sizes, labels=(
     return hashed.withColumn(column, label).drop(HASH)
 
 
-TOP_N_SAMPLE = 100_000
-
-
 def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str]) -> DataFrame:
     """``min(n, rows)`` distinct rows without replacement, equally likely, repeatable.
 
-    The sample is the first ``n`` rows in seeded-hash order. Up to ``TOP_N_SAMPLE`` rows
-    this is a top-n (each partition keeps its best n before one small merge); larger
-    samples find the exact boundary row and filter, so no task holds the sample.
+    The sample is the first ``n`` rows in seeded-hash order: the exact boundary row is found
+    and the rest is a filter, so no task holds the sample.
     """
     h = seeded_hash(f"sample:{seed}", *[quoted(k) for k in key_cols])
-    if n <= TOP_N_SAMPLE:
-        return df.orderBy(h, *[quoted(k) for k in key_cols]).limit(n)
+    if n <= 0:
+        return df.where(F.lit(False))
     hashed = df.withColumn(HASH, h)
     order = [HASH, *key_cols]
     data = hashed.select(F.col(HASH).cast("double").alias("_v"), *[quoted(c).alias(c) for c in order])

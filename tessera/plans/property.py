@@ -21,7 +21,7 @@ from tessera.operators.quantiles import exact_quantiles
 from tessera.plans import duckdb_text as sq
 from tessera.session import work_dir
 from tessera.sources import fs
-from tessera.sources.saved import publish_version, saved_result
+from tessera.sources.saved import publish_version, result_key, saved_result
 from tessera.sources.schemas import CODE_TABLES, PARCELS, PROPERTY_TABLES
 from tessera.sources.tables import read_table, table_path
 
@@ -127,9 +127,9 @@ def split_clean(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> D
 def property_train_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows split 60/20/20 (seed 123); train, validate and test are written as tables."""
     out = split_clean(spark, data_dir)
-    base = work_dir(spark, "property_split")
-    published = publish_version(spark, out, base, partition_by=["split"])
-    return published.drop(*ROW_KEY).select(*[c for c in out.columns if c not in ROW_KEY])
+    columns = [c for c in out.columns if c not in ROW_KEY]
+    base = work_dir(spark, "property_split", result_key(data_dir))
+    return publish_version(spark, out.select(*columns), base, partition_by=["split"]).select(*columns)
 
 
 def property_minmax_per_split(spark: SparkSession, data_dir: str) -> DataFrame:

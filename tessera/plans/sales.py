@@ -10,7 +10,7 @@ from tessera.session import work_dir
 from tessera.sources import fs
 from tessera.sources.saved import publish_version, result_key
 from tessera.sources.schemas import CODE_TABLES
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.tables import check_stored_schema, read_table, table_path
 from tessera.streaming import latest_sales
 
 # Probabilities reported for the valuation log error.
@@ -43,6 +43,21 @@ def parcels_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return parcels.join(last, "parcelid").select("id", "parcelid", "last_sale_date")
 
 
+def single_latest_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one latest sale of every parcel: by date, then arrival, then id."""
+    last = relational.last_per_key(sales(spark, data_dir), "parcelid", ["transactiondate", "loaded_at", "id"])
+    return last.select("parcelid", "id", "logerror", "transactiondate", "loaded_at")
+
+
+def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each join behind the property snapshot loses or leaves undecoded."""
+    parcels, sold = read_table(spark, data_dir, "parcels"), sales(spark, data_dir)
+    joins = [("parcels", parcels, "parcelid", "parcel_sales", sold, "parcelid"),
+             ("parcel_sales", sold, "parcelid", "parcels", parcels, "parcelid")]
+    joins += [("parcels", parcels, key, name, read_table(spark, data_dir, name), key) for name, key, _, _ in CODE_TABLES]
+    return relational.unmatched_keys(joins)
+
+
 def code_lookups(spark: SparkSession, data_dir: str) -> list[tuple]:
     return [(read_table(spark, data_dir, t), key, desc, alias) for t, key, desc, alias in CODE_TABLES]
 
@@ -74,10 +89,13 @@ def logerror_fence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sales table: declared schema, repeats collapsed, undated rows quarantined.
 
+    A stored column that is missing or has another type fails the job.
+
     Writes a new version of ``sales_clean`` and ``sales_quarantine`` under the work
     folder on every run (a rerun replaces the current tables, never appends) and
     returns the clean table as written.
     """
+    check_stored_schema(spark, data_dir, "parcel_sales")
     distinct = sales(spark, data_dir).dropDuplicates()
     base = work_dir(spark, "sale_records_load", result_key(data_dir))
     undated = F.col("transactiondate").isNull()
@@ -101,7 +119,7 @@ def sale_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Version of the stored-table layout; a new layout starts new tables.
-STORE_VERSION = "store-2"
+STORE_VERSION = "store-3"
 
 
 def _store_path(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -169,6 +187,28 @@ LOGERROR_FENCE_FILTER_SQL = (
 
 SALE_RECORDS_LOAD_SQL = "SELECT DISTINCT * FROM parcel_sales WHERE transactiondate IS NOT NULL"
 
+SINGLE_LATEST_SALE_SQL = """
+SELECT parcelid, id, logerror, transactiondate, loaded_at FROM parcel_sales
+WHERE parcelid IS NOT NULL AND transactiondate IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY parcelid
+    ORDER BY transactiondate DESC, loaded_at DESC NULLS LAST, id DESC NULLS LAST, logerror DESC NULLS LAST) = 1
+"""
+
+
+def _join_loss_sql(source: str, column: str, target: str) -> str:
+    lost = f"{column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{column} = s.{column})"
+    return (
+        f"SELECT '{source}' AS from_table, '{column}' AS column_name, '{target}' AS to_table, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS null_rows, count(*) FILTER (WHERE lost) AS unmatched_rows, "
+        f"count(DISTINCT {column}) FILTER (WHERE lost) AS unmatched_values FROM (SELECT {column}, {lost} AS lost FROM {source} s)"
+    )
+
+
+JOIN_KEY_AUDIT_SQL = " UNION ALL ".join(
+    _join_loss_sql(*join) for join in [("parcels", "parcelid", "parcel_sales"), ("parcel_sales", "parcelid", "parcels")]
+    + [("parcels", key, name) for name, key, _, _ in CODE_TABLES]
+)
+
 SALE_ARRIVAL_LAG_SQL = (
     "WITH d AS (SELECT DISTINCT * FROM parcel_sales), "
     "l AS (SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS arrival_month, transactiondate, "

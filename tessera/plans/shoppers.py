@@ -56,7 +56,7 @@ def split_xy(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = out.groupBy("split").agg(F.count("*").alias("rows")).select(
         "split", "rows", F.lit(len(features)).alias("feature_columns"), F.lit(2).alias("target_columns")
     )
-    publish_version(spark, shapes, work_dir(spark, "split_xy_shapes"))
+    publish_version(spark, shapes, work_dir(spark, "split_xy_shapes", result_key(data_dir)))
     return out
 
 
@@ -75,7 +75,7 @@ def minmax_scale_train_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     split = split_shoppers(shoppers(spark, data_dir))
     fitted = scaling.fit_minmax(split.where(F.col("split") == "train"), FEATURES)
-    publish_version(spark, scaling.minmax_table(spark, fitted), work_dir(spark, "shopper_minmax"))
+    publish_version(spark, scaling.minmax_table(spark, fitted), work_dir(spark, "shopper_minmax", result_key(data_dir)))
     return scaling.apply_minmax(split.select("customer_id", "split", *FEATURES), fitted)
 
 

@@ -54,7 +54,6 @@ def test_sample_exact_and_repeatable(spark):
 def test_large_sample_path_matches_top_n(spark, monkeypatch):
     df = _shoppers(spark, 4000)
     small = sorted(r["customer_id"] for r in splits.sample_exact(df, 1500, 9, ["customer_id"]).collect())
-    monkeypatch.setattr(splits, "TOP_N_SAMPLE", 10)
     large = sorted(r["customer_id"] for r in splits.sample_exact(df.repartition(6), 1500, 9, ["customer_id"]).collect())
     assert large == small and len(large) == 1500
     assert splits.sample_exact(df, 5000, 9, ["customer_id"]).count() == 4000
