@@ -59,21 +59,26 @@ def column_kinds(spark: SparkSession, df: DataFrame) -> DataFrame:
 def distinct_value_counts(df: DataFrame) -> DataFrame:
     """Per column: distinct non-missing values plus one if any value is missing.
 
-    A single aggregate; Spark normalises -0.0 and 0.0 in distinct counting.
+    Values are unpivoted as text next to their column's position, and repeats are removed
+    before the shuffle; -0.0 and 0.0 are one value.
     """
     items = []
-    for c in df.columns:
-        miss = is_missing(df, c)
-        distinct = F.count_distinct(F.when(~miss, quoted(c)))
-        has_missing = F.max(miss.cast("int")) == 1
-        items.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                (distinct + F.coalesce(has_missing.cast("long"), F.lit(0))).alias("distinct_values"),
-                F.coalesce(has_missing, F.lit(False)).alias("has_missing"),
-            )
-        )
-    return df.agg(F.array(*items).alias("a")).select(F.inline("a"))
+    for i, f in enumerate(df.schema.fields):
+        c = quoted(f.name)
+        if isinstance(f.dataType, FLOATING):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        value = F.when(~is_missing(df, f.name), c.cast("string"))
+        items.append(F.struct(F.lit(i).alias("position"), value.alias("value")))
+    values = df.select(F.inline(F.array(*items))).distinct()
+    counts = values.groupBy("position").agg(
+        F.count("*").alias("distinct_values"), F.bool_or(F.col("value").isNull()).alias("has_missing")
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "position int, column_name string")
+    return names.join(counts, "position", "left").select(
+        "column_name",
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        F.coalesce("has_missing", F.lit(False)).alias("has_missing"),
+    )
 
 
 def classify_columns(df: DataFrame, max_levels: int = 4) -> DataFrame:

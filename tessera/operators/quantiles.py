@@ -1,90 +1,100 @@
 """Exact and approximate quantiles of one or many columns, optionally per group.
 
 Exact quantiles are linearly interpolated between order statistics at position
-``p (n - 1)``, as pandas, NumPy and ``quantile_cont`` define them. They are
-found with :func:`tessera.operators.ranks.select_ranks`, so no task or driver
-ever holds a whole column. With very many groups each group is small, and
-Spark's own exact ``percentile`` aggregate is used instead.
+``p (n - 1)``, as pandas, NumPy and ``quantile_cont`` define them. For whole
+columns they are found with :func:`tessera.operators.ranks.select_ranks`; per
+group they are counted out by a join and windows over value counts. Either way
+no task or driver ever holds a whole column or group.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import as_double_or_null, quoted
 from tessera.operators.ranks import group_stats, interpolate, interpolation_ranks, select_ranks
 
-MANY_GROUPS = 20_000
+# Ranges of values that the rows of all groups are cut into, about equally full.
+VALUE_RANGES = 256
 
 
-def unpivot_values(df: DataFrame, columns: list[str], group_cols: list[str] = ()) -> DataFrame:
-    """Long form ``(group..., column_name, value)`` of the non-missing values as doubles."""
-    group_cols = list(group_cols)
+def unpivot_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Long form ``(column_name, value)`` of the non-missing values as doubles."""
     items = [
         F.struct(F.lit(c).alias("column_name"), as_double_or_null(df, c).alias("value"))
         for c in columns
     ]
-    long = df.select(*[quoted(g) for g in group_cols], F.inline(F.array(*items)))
-    return long.where(F.col("value").isNotNull())
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    probs: list[float],
-    group_cols: list[str] = (),
-) -> pd.DataFrame:
-    """Rows ``(group..., column_name, p, value, n)``; value is NULL for a column with no values."""
-    group_cols = list(group_cols)
-    keys = group_cols + ["column_name"]
-    long = unpivot_values(df, columns, group_cols)
-    for g in group_cols:
-        long = long.where(F.col(g).isNotNull())
-    stats = group_stats(long, keys, "value")
-    if len(stats) > MANY_GROUPS:
-        return _grouped_percentile(long, keys, probs, columns, stats)
-    targets = set()
-    plan = []
-    for _, s in stats.iterrows():
-        group = tuple(s[k] for k in keys)
-        n = int(s["n"])
-        for p in probs:
-            lo, hi, frac = interpolation_ranks(n, p)
-            targets.update({(group, lo), (group, hi)})
-            plan.append((group, p, lo, hi, frac, n))
-    found = select_ranks(long, keys, "value", stats, sorted(targets, key=str)) if targets else {}
-    rows = []
-    seen = set()
-    for group, p, lo, hi, frac, n in plan:
-        value = interpolate(found[(group, lo)][0], found[(group, hi)][0], frac)
-        rows.append((*group, p, value, n))
-        seen.add(group)
-    if not group_cols:
-        rows += [(c, p, None, 0) for c in columns if (c,) not in seen for p in probs]
-    return pd.DataFrame(rows, columns=keys + ["p", "value", "n"])
-
-
-def _grouped_percentile(long, keys, probs, columns, stats) -> pd.DataFrame:
-    agg = long.groupBy(*keys).agg(F.percentile("value", probs).alias("qs"), F.count("*").alias("n"))
-    rows = []
-    for r in agg.toLocalIterator():
-        for p, q in zip(probs, r["qs"]):
-            rows.append((*[r[k] for k in keys], p, q, r["n"]))
-    return pd.DataFrame(rows, columns=keys + ["p", "value", "n"])
-
-
-def quartiles(df: DataFrame, columns: list[str], group_cols: list[str] = ()) -> dict:
-    """``{(group..., column): (q1, q3)}`` with NULLs for columns without values."""
-    q = exact_quantiles(df, columns, [0.25, 0.75], group_cols)
-    keys = list(group_cols) + ["column_name"]
-    out = {}
-    for key, g in q.groupby(keys, dropna=False, sort=False):
-        key = key if isinstance(key, tuple) else (key,)
-        vals = dict(zip(g["p"], g["value"]))
-        out[key] = (_none(vals.get(0.25)), _none(vals.get(0.75)))
-    return out
+    return df.select(F.inline(F.array(*items))).where(F.col("value").isNotNull())
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> pd.DataFrame:
+    """Rows ``(column_name, p, value, n)``; value is NULL for a column with no values."""
+    long = unpivot_values(df, columns)
+    stats = group_stats(long, ["column_name"], "value")
+    sizes = {r["column_name"]: int(r["n"]) for _, r in stats.iterrows()}
+    plan = [(c, p, *interpolation_ranks(sizes[c], p)) for c in columns if c in sizes for p in probs]
+    targets = {((c,), rank) for c, _, lo, hi, _ in plan for rank in (lo, hi)}
+    found = select_ranks(long, ["column_name"], "value", stats, sorted(targets)) if targets else {}
+    rows = [
+        (c, p, interpolate(found[((c,), lo)][0], found[((c,), hi)][0], frac), sizes[c]) for c, p, lo, hi, frac in plan
+    ]
+    rows += [(c, p, None, 0) for c in columns if c not in sizes for p in probs]
+    return pd.DataFrame(rows, columns=["column_name", "p", "value", "n"])
+
+
+def group_value_counts(df: DataFrame, value: str, group: str) -> DataFrame:
+    """``(group, value, rows)`` of the non-missing values as doubles; rows without a group are left out."""
+    long = df.select(quoted(group).alias("group"), as_double_or_null(df, value).alias("value"))
+    return long.where(F.col("group").isNotNull() & F.col("value").isNotNull()).groupBy("group", "value").agg(
+        F.count("*").alias("rows")
+    )
+
+
+def grouped_quantiles(counts: DataFrame, names: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group: ``group`` and one column for each name and probability.
+
+    ``counts`` comes from :func:`group_value_counts`. Values are cut into ranges that hold
+    about equally many distinct ones over all groups, so a large group spreads over many
+    ranges; only ranges that hold a wanted rank are looked at value by value.
+    """
+    steps = [i / VALUE_RANGES for i in range(1, VALUE_RANGES)]
+    cuts = sorted(set(counts.agg(F.percentile_approx("value", steps).alias("cuts")).first()["cuts"] or []))
+    cut_points = F.array(*[F.lit(c) for c in cuts]).cast("array<double>")
+    ranged = counts.withColumn("range", F.size(F.filter(cut_points, lambda c: c < F.col("value"))))
+    before = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("group", "range").agg(F.sum("rows").alias("in_range")).select(
+        "group", "range", "in_range",
+        F.coalesce(F.sum("in_range").over(before), F.lit(0)).alias("below"),
+        F.sum("in_range").over(Window.partitionBy("group")).alias("n"),
+    )
+    places = {name: F.lit(p) * (F.col("n") - 1) for name, p in names.items()}
+    ranks = {name: (F.floor(at), F.ceil(at)) for name, at in places.items()}
+    wanted = F.lit(False)
+    for rank in [r for pair in ranks.values() for r in pair]:
+        wanted = wanted | ((rank >= F.col("below")) & (rank < F.col("below") + F.col("in_range")))
+    upto = Window.partitionBy("group", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = ranged.join(ranges.where(wanted), ["group", "range"]).withColumn("end", F.col("below") + F.sum("rows").over(upto))
+
+    def at_rank(rank):
+        return F.max(F.when((rank < F.col("end")) & (rank >= F.col("end") - F.col("rows")), F.col("value")))
+
+    found = placed.groupBy("group", "n").agg(
+        *[at_rank(r).alias(f"{side}_{name}") for name, pair in ranks.items() for side, r in zip(("low", "high"), pair)]
+    )
+    out = []
+    for name, at in places.items():
+        low, high = F.col(f"low_{name}"), F.col(f"high_{name}")
+        out.append(F.when(low == high, low).otherwise(low + (high - low) * (at - F.floor(at))).alias(name))
+    return found.select("group", *out)
+
+
+def quartiles(df: DataFrame, columns: list[str]) -> dict[str, tuple]:
+    """``{column: (q1, q3)}`` with NULLs for columns without values."""
+    q = exact_quantiles(df, columns, [0.25, 0.75])
+    values = {(c, p): _none(v) for c, p, v in zip(q["column_name"], q["p"], q["value"])}
+    return {c: (values[c, 0.25], values[c, 0.75]) for c in columns}
 
 
 def _none(x):
@@ -94,7 +104,7 @@ def _none(x):
 def iqr_fences(df: DataFrame, columns: list[str], m: float = 1.5) -> dict[str, tuple]:
     """``{column: (upper, lower)}`` with ``q3 + m iqr`` and ``q1 - m iqr``; NULLs if no values."""
     out = {}
-    for (col,), (q1, q3) in quartiles(df, columns).items():
+    for col, (q1, q3) in quartiles(df, columns).items():
         if q1 is None or q3 is None:
             out[col] = (None, None)
         else:

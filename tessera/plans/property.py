@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tessera.functions.expressions import COUNTY_NAMES, recode
 from tessera.functions.missing import is_missing
 from tessera.operators import encoding, outliers, relational, scaling, sparsity, splits
-from tessera.operators.quantiles import exact_quantiles
+from tessera.operators.quantiles import group_value_counts, grouped_quantiles
 from tessera.plans import duckdb_text as sq
 from tessera.session import work_dir
 from tessera.sources import fs
@@ -166,15 +166,11 @@ def logerror_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snap = keyed_snapshot(spark, data_dir).select(recode(F.col("fips"), COUNTY_NAMES).alias("county"), "logerror")
     snap = snap.withColumn("county", F.coalesce("county", F.lit("other")))
-    q = exact_quantiles(snap, ["logerror"], [0.25, 0.5, 0.75], group_cols=["county"])
-    rows = {}
-    for _, r in q.iterrows():
-        rows.setdefault(r["county"], {})[r["p"]] = float(r["value"])
-    qdf = spark.createDataFrame([(c, v[0.25], v[0.5], v[0.75]) for c, v in rows.items()],
-                                "county string, q25 double, median double, q75 double")
+    counts = group_value_counts(snap, "logerror", "county")
+    quartiles = grouped_quantiles(counts, {"q25": 0.25, "median": 0.5, "q75": 0.75}).withColumnRenamed("group", "county")
     v = F.when(~F.isnan("logerror"), F.col("logerror"))
     moments = snap.groupBy("county").agg(F.count(v).alias("sales"), F.avg(v).alias("mean"))
-    return moments.join(F.broadcast(qdf), "county", "left").select("county", "sales", "mean", "q25", "median", "q75")
+    return moments.join(quartiles, "county", "left").select("county", "sales", "mean", "q25", "median", "q75")
 
 
 LOGERROR_BY_COUNTY_SQL = (

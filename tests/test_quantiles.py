@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.operators.quantiles import approx_quantiles, exact_quantiles, iqr_fences
+from tessera.operators.quantiles import approx_quantiles, exact_quantiles, group_value_counts, grouped_quantiles, iqr_fences
 from tessera.operators.ranks import group_stats, select_ranks
 
 
@@ -48,12 +48,29 @@ def test_matches_numpy_with_skew_and_refinement(spark):
     ordered = sorted(vals)
     for r in ranks:
         assert found[((), r)][0] == ordered[r]
-    q = exact_quantiles(df, ["x"], probs[1:-1], group_cols=["g"])
-    for (g, p), value in zip(zip(q["g"], q["p"]), q["value"]):
-        sub = np.array([v for i, v in enumerate(vals) if i % 3 == g and not math.isinf(v)] +
-                       [v for i, v in enumerate(vals) if i % 3 == g and math.isinf(v)])
-        expected = np.quantile(np.sort(sub), p)
-        assert value == pytest.approx(expected, rel=1e-12, abs=1e-12)
+    names = {f"p{i}": p for i, p in enumerate(probs)}
+    for row in grouped_quantiles(group_value_counts(df, "x", "g"), names).collect():
+        own = np.sort([v for i, v in enumerate(vals) if i % 3 == row["group"]])
+        for name, p in list(names.items())[1:-1]:
+            assert row[name] == pytest.approx(np.quantile(own, p), rel=1e-12, abs=1e-12)
+        assert (row["p0"], row["p6"]) == (own[0], own[-1])
+
+
+def test_grouped_quantiles_of_many_uneven_groups(spark):
+    rng = random.Random(8)
+    groups = {g: [rng.choice([rng.gauss(g, 2), 1.0]) for _ in range(1 + g * g % 37)] for g in range(300)}
+    groups[999] = [rng.lognormvariate(0, 3) for _ in range(20000)]
+    rows = [(g, v) for g, own in groups.items() for v in own] + [(5, None), (None, 3.0), (5, float("nan")), (1000, None)]
+    df = spark.createDataFrame(rows, "g long, x double")
+    got = {r["group"]: (r["low"], r["mid"]) for r in grouped_quantiles(group_value_counts(df, "x", "g"), {"low": 0.1, "mid": 0.5}).collect()}
+    assert set(got) == set(groups)
+    for g, own in groups.items():
+        assert got[g] == pytest.approx(tuple(np.quantile(own, [0.1, 0.5])), rel=1e-12, abs=1e-12)
+
+
+def test_grouped_quantiles_of_nothing(spark):
+    df = spark.createDataFrame([("a", None)], "g string, x double")
+    assert grouped_quantiles(group_value_counts(df, "x", "g"), {"mid": 0.5}).count() == 0
 
 
 def test_approx_rank_error(spark):
