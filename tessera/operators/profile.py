@@ -6,7 +6,7 @@ Each profile is one wide aggregate over the table, reshaped into long form with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import (
@@ -142,6 +142,27 @@ def moments(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.agg(F.array(*items).alias("a")).select(F.inline("a"))
 
 
+def column_summary(df: DataFrame) -> list[Row]:
+    """Per column: type, rows, missing rows and, of numeric ones, mean, std, min and max, in one pass."""
+    numeric, items = set(numeric_columns(df)), []
+    for f in df.schema.fields:
+        v = as_double_or_null(df, f.name) if f.name in numeric else F.lit(None).cast("double")
+        items.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(f.name in numeric).alias("is_numeric"),
+                F.count("*").alias("num_rows"),
+                F.count_if(is_missing(df, f.name)).alias("missing"),
+                F.avg(v).alias("mean"),
+                F.when(F.count(v) >= 2, F.stddev_samp(v)).alias("std"),
+                F.min(v).alias("min"),
+                F.max(v).alias("max"),
+            )
+        )
+    return df.agg(F.array(*items).alias("columns")).first()["columns"]
+
+
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """count, mean, std, min, exact quartiles and max per numeric column."""
     spark = df.sparkSession

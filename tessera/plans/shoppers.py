@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.expressions import recode
 from tessera.operators import columns as col_ops
-from tessera.operators import encoding, scaling, splits
+from tessera.operators import scaling, splits
 from tessera.session import work_dir
 from tessera.sources.csv import read_csv, write_csv
 from tessera.sources.saved import cached_sql, publish_version, result_key
@@ -85,15 +86,15 @@ def minmax_scale_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.minmax_per_group(split, FEATURES, "split")
 
 
-# Gender levels encoded as indicators; the first is the dropped reference level.
-GENDER_LEVELS = ["Female", "Male"]
+# Spellings of gender, without padding and in lower case, and their ``Male`` indicator.
+MALE_INDICATOR = {"male": 1, "m": 1, "female": 0, "f": 0}
 
 
 def shopper_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready shoppers: a ``Male`` indicator, the 56/24/20 split (seed 123), and age and
-    income scaled with the train range; spending_score is the target."""
+    """Model-ready shoppers: a ``Male`` indicator (NULL where gender is unknown), the 56/24/20 split
+    (seed 123), and age and income scaled with the train range; spending_score is the target."""
     df = shoppers(spark, data_dir)
-    encoded = encoding.one_hot(df, "gender", GENDER_LEVELS, drop_first=True, prefix=False)
+    encoded = df.withColumn("Male", recode(F.lower(F.trim("gender")), MALE_INDICATOR))
     split = splits.assign_splits(encoded, KEY, SEED, lambda n: splits.keep_sizes(n, 0.8, 0.7))
     fitted = scaling.fit_minmax(split.where(F.col("split") == "train"), ["age", "annual_income"])
     out = scaling.apply_minmax(split, fitted)

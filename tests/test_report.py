@@ -16,3 +16,8 @@ def test_report_sections(spark):
     assert counts == {"a": 2.0, "b": 1.0}
     per_row = {r["item"]: r["value"] for r in out.where("section = 'nulls_by_row' AND text IS NULL").collect()}
     assert per_row == {"records_missing_0": 2.0, "records_missing_1": 2.0}
+    described = {r["item"]: r["value"] for r in out.where("section = 'describe' AND column_name = 'x'").collect()}
+    assert described["count"] == 3 and (described["min"], described["q25"], described["q50"], described["max"]) == (2, 3, 4, 4)
+    missing = out.where("section = 'nulls_by_column' AND item = 'percent_rows_missing'").collect()
+    assert {r["column_name"]: r["value"] for r in missing} == {"id": 0.0, "x": 25.0, "s": 25.0}
+    assert {r["column_name"]: r["value"] for r in out.where("section = 'schema'").collect()} == {"id": 4, "x": 3, "s": 3}
