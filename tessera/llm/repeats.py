@@ -38,6 +38,8 @@ _FACTOR = 0xD1342543DE82EF95
 _BYTES = mix(np.arange(1, 257, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15))
 _PACKED = "kind int, at int, data binary"
 _SURE, _ASKED = 0, 1
+# Surroundings whose suffixes are sorted at a time; a suffix array takes some 10 KB for each.
+_QUOTES = 10_000
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
@@ -163,7 +165,7 @@ def _quote(asked: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
             last, raw = d, np.frombuffer(zlib.decompress(texts[d]), dtype="uint8")
         quote = raw[s : a + SHORTEST]
         quotes[i, : len(quote)] = quote + 1  # no UTF-8 byte is 255, so 0 marks the end
-    return _frame(_dealt(_ASKED, bucket.astype("int64"), doc, start, quotes))
+    return _frame(_dealt(_ASKED, bucket.astype("int64"), doc, start, at, quotes))
 
 
 def common_prefix_intervals(lcp: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
@@ -217,20 +219,35 @@ def maximal_repeats(quotes: np.ndarray, shortest: int = SHORTEST) -> Iterator[tu
             yield length, row[first : last + 1], column[first : last + 1]
 
 
+def _by_anchor(quotes: np.ndarray, column: np.ndarray) -> list[np.ndarray]:
+    """Rows of ``quotes`` in parts of about ``_QUOTES``; equal anchors, at ``column``, stay together."""
+    keys, rows = np.zeros(len(quotes), dtype="uint64"), np.arange(len(quotes))
+    for i in range(ANCHOR):
+        keys = keys * np.uint64(_FACTOR) + _BYTES[quotes[rows, column + i]]
+    order = np.argsort(keys, kind="stable")
+    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    first = np.maximum.accumulate(np.where(new, rows, 0))
+    return np.split(order, np.flatnonzero(np.diff(first // _QUOTES)) + 1)
+
+
 def _compare(shards: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         """Ranges of one bucket's surroundings that an earlier document holds too."""
-        doc, start, quotes = _unpacked(group["data"])
-        found = []
-        for length, row, column in maximal_repeats(quotes):
-            owners = doc[row]
-            later = owners > owners.min()
-            if later.any():
-                begin = start[row[later]] + column[later]
-                found.append((owners[later], begin.astype("int32"), (begin + length).astype("int32")))
-        if not found:
+        doc, start, at, quotes = _unpacked(group["data"])
+        parts = []
+        for part in _by_anchor(quotes, at - start):
+            found = []
+            for length, row, column in maximal_repeats(quotes[part]):
+                row = part[row]
+                later = doc[row] > doc[row].min()
+                if later.any():
+                    begin = start[row[later]] + column[later]
+                    found.append((doc[row[later]], begin.astype("int32"), (begin + length).astype("int32")))
+            if found:
+                parts.append([np.concatenate(p) for p in zip(*found)])
+        if not parts:
             return _frame([])
-        spans = [np.concatenate(p) for p in zip(*found)]
+        spans = [np.concatenate(p) for p in zip(*parts)]
         return _frame(_dealt(_SURE, _shard_of(spans[0], shards), *spans))
 
     return run

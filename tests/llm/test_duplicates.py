@@ -5,7 +5,7 @@ import numpy as np
 from tessera.llm.decontamination import find_items
 from tessera.llm.fingerprints import fingerprint_texts, fingerprints_within, likeness
 from tessera.llm.jaccard_join import similar_documents
-from tessera.llm.repeats import common_prefix_intervals, maximal_repeats, remove_repeats
+from tessera.llm.repeats import ANCHOR, _by_anchor, common_prefix_intervals, maximal_repeats, remove_repeats
 from pyspark.sql import functions as F
 
 
@@ -109,3 +109,15 @@ def test_benchmark_items_are_found_in_documents(spark):
     got = {(r["doc_id"], r["item_id"]) for r in find_items(docs.withColumn("size", F.lit(1)), benchmark).collect()}
     assert got == {(i, i) for i in range(10)} | {(3, 50), (42, 5)}
     assert find_items(docs, benchmark.limit(0)).count() == 0 and find_items(docs.limit(0), benchmark).count() == 0
+
+
+def test_equal_anchors_are_compared_together():
+    rng = np.random.default_rng(3)
+    quotes = rng.integers(1, 255, (30_000, 84), dtype="uint8")
+    column, kind = rng.integers(0, 35, len(quotes)), rng.integers(0, 900, len(quotes))
+    texts = rng.integers(1, 255, (900, ANCHOR), dtype="uint8")
+    for i in range(ANCHOR):
+        quotes[np.arange(len(quotes)), column + i] = texts[kind, i]
+    parts = _by_anchor(quotes, column)
+    assert len(parts) > 1 and sorted(np.concatenate(parts)) == list(range(len(quotes)))
+    assert sum(len(set(kind[part])) for part in parts) == len(set(kind))
