@@ -18,6 +18,19 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert (got[7], got[8], got[9], got[10]) == ("", "", "plain text", "loose")
 
 
+def test_article_inside_elements_named_like_surroundings():
+    words = "Some words of the article. " * 40
+    tail = '<div class="comments"><p>Nice</p></div></div><div class="tagline">All the news of the town</div>'
+    for wrapper in ("content has-sidebar", "post no-comments", "content sidebar-right", "elementor-widget", "layout-sidebar"):
+        page = f'<body><div class="{wrapper}"><h2 id="search">Search</h2><p>{words}</p><section id="related-work"><p>Others <a class="share-link">did</a> so</p></section>{tail}'
+        best = pages.best_container(pages.container_scores(page))
+        assert pages.text_under(page, best) == f"Search {words}Others did so", wrapper
+        assert words.strip() in pages.text_under(page, "html/body/div.other")
+    page = f'<body><form id="aspnetForm"><div class="w-1/2"><p>{words}</p><p><a class="share-x">X</a> <a class="share-y">Y</a></p></div></form>'
+    assert pages.text_under(page, pages.best_container(pages.container_scores(page))) == words.strip()
+    assert pages.container_scores('<body><div class="cookie-notice">We use cookies</div>') == {}
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"xx": "lorem ipsum dolor sit amet", "yy": "kato hundo domo arbo floro", "zz": "привет мир дом кот лес"}
     rows = [(i, " ".join(w.split()[i % 4 :] * (1 + i % 3)), lang) for lang, w in words.items() for i in range(40)]
