@@ -218,10 +218,12 @@ def best_container(scores: dict[str, float]) -> str | None:
 
 
 def text_under(page: str, path: str | None) -> str:
-    """Text of all blocks in containers with this path; of the whole page if none has it.
+    """Text of the article around containers with this path; of the whole page if none has it.
 
-    Elements named like surroundings are left out unless they hold the container or the
-    page's headline.
+    The innermost container often lacks the headline, the lead or a short section. So the text
+    is that of the enclosing article, main or content container, as long as what each adds is
+    not mostly links. Elements named like surroundings are left out unless they hold the
+    container or the page's headline.
     """
     found = blocks(page)
     steps = tuple(path.split("/")) if path else ()
@@ -230,11 +232,20 @@ def text_under(page: str, path: str | None) -> str:
         steps, within = tuple((best_container(container_scores(page)) or "").split("/")), 0
     headline = _headline(found)
 
-    def belongs(own: tuple[str, ...]) -> bool:
+    def belongs(own: tuple[str, ...], depth: int) -> bool:
         sure = max(_shared(own, steps), _shared(own, headline))
-        return own[:within] == steps[:within] and not any(step[0] in "!?" for step in own[sure:])
-
-    return " ".join(text for own, text, *_ in found if belongs(own))
+        return own[:depth] == steps[:depth] and not any(step[0] in "!?" for step in own[sure:])
+
+    for depth in range(within, 0, -1):
+        tag = steps[depth - 1].lstrip("!?").split(".")[0]
+        if depth < within and tag not in ("html", "body") and _ARTICLE.intersection(_WORDS.findall(steps[depth - 1].lower())):
+            added = [(len(text), linked) for own, text, linked, _ in found if belongs(own, depth) and own[:within] != steps[:within]]
+            if 2 * sum(linked for _, linked in added) > sum(size for size, _ in added):
+                break
+            within = depth
+        if tag == "main" or tag == "article" and headline[:depth] == steps[:depth]:
+            break
+    return " ".join(text for own, text, *_ in found if belongs(own, within))
 
 
 def host_of(url: Column) -> Column:

@@ -31,6 +31,19 @@ def test_article_inside_elements_named_like_surroundings():
     assert pages.container_scores('<body><div class="cookie-notice">We use cookies</div>') == {}
 
 
+def test_headline_and_short_sections_outside_the_body_belong_to_the_article(spark):
+    words = "Some words of the article. " * 40
+    inner = f'<h1>A headline</h1><p>The lead</p><div class="body"><p>{words}</p></div><div><p>A short end</p></div><div class="related">More</div>'
+    whole = f"A headline The lead {words}A short end"
+    starts = ["<article>", "<main>", '<div class="post-7">', '<div id="content">', '<article><div class="row">']
+    made = [(n, f"https://{n}.example/", f"<body><p>Town news</p>{start}{inner}") for n, start in enumerate(starts)]
+    made.append((9, "https://9.example/", f'<article><header class="entry-header"><h1>A headline</h1></header><div class="body">{words}</div></article>'))
+    made.append((10, "https://10.example/", f'<div class="content"><a href="x">Other news</a><div class="body">{words}</div></div>'))
+    got = {r["page_id"]: r["main_text"] for r in pages.extract_main_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert [got[n] for n in range(len(starts))] == [whole] * len(starts)
+    assert (got[9], got[10]) == (f"A headline {words.strip()}", words.strip())
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"xx": "lorem ipsum dolor sit amet", "yy": "kato hundo domo arbo floro", "zz": "привет мир дом кот лес"}
     rows = [(i, " ".join(w.split()[i % 4 :] * (1 + i % 3)), lang) for lang, w in words.items() for i in range(40)]
