@@ -7,7 +7,8 @@ ends, while sets that share little part ways. Twelve runs find over 99% of the p
 the threshold, and nearly all closer ones.
 
 Within a bucket, short sketches are compared with a few leaders to gather what might be
-similar into groups. Exact similarities are then computed inside each group, block by block,
+similar into groups. Large buckets are gathered in parts, whose leaders are then compared
+across each two parts. Exact similarities are then computed inside each group, block by block,
 so every link counts although no list of all pairs is ever written.
 """
 
@@ -26,6 +27,7 @@ from tessera.llm.shingles import mix, shingle_hashes
 
 RUNS, LEVELS, SKETCH = 12, 3, 64
 BLOCK = 3000
+BUCKET_PART = 20_000
 _ALL = np.uint64(2**64 - 1)
 _SEEDS = mix(np.arange(1, RUNS + 1, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype="uint64") * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
@@ -79,17 +81,18 @@ def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     become leaders. By the triangle inequality of the Jaccard distance, two similar rows are
     both linked to the leader that either of them is close to. Leaders that are already held
     together count as one, so a row adds a single link however many of them are like it.
+    In a bucket of several parts, every leader is also linked to itself, with its place.
     """
     bucket, leaders, names, held = None, np.empty((8, SKETCH), dtype="uint16"), [], np.empty(0, dtype="int64")
     for batch in batches:
         out = []
-        for path, salt, doc, own in zip(batch["path"], batch["salt"], batch["doc"], batch["sketch"]):
+        for path, parts, salt, doc, own in zip(*[batch[c] for c in ("path", "parts", "salt", "doc", "sketch")]):
             own = np.frombuffer(own, dtype="uint16")
             if (path, salt) != bucket:
                 bucket, names, held = (path, salt), [], held[:0]
             equal = (leaders[: len(names)] == own).mean(axis=1) if names else np.empty(0)
             groups = np.unique(held[equal >= 0.4])
-            out += [(doc, names[g]) for g in groups]
+            out += [(doc, names[g], path, 0, 0) for g in groups]
             if len(groups) > 1:
                 held[np.isin(held, groups)] = groups[0]
             if not (equal >= 0.8).any():
@@ -98,9 +101,66 @@ def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 leaders[len(names)] = own
                 held = np.append(held, groups[0] if len(groups) else len(names))
                 names.append(doc)
+                if parts > 1:
+                    out.append((doc, doc, path, parts, salt))
+        yield pd.DataFrame(out, columns=["a", "b", "path", "parts", "salt"], dtype="int64")
+
+
+def _gather_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the leaders of two parts of a bucket.
+
+    Rows come sorted by bucket, parts and side. Two similar rows lie close to a leader of their
+    own part each, so these two leaders are similar enough to be linked here.
+    """
+    bucket, leaders, names, held = None, np.empty((8, SKETCH), dtype="uint16"), [], np.empty(0, dtype="int64")
+    for batch in batches:
+        out = []
+        for path, first, second, side, doc, own in zip(*[batch[c] for c in ("path", "first", "second", "side", "doc", "sketch")]):
+            own = np.frombuffer(own, dtype="uint16")
+            if (path, first, second) != bucket:
+                bucket, names, held = (path, first, second), [], held[:0]
+            if not side:
+                if len(names) == len(leaders):
+                    leaders = np.concatenate([leaders, np.empty_like(leaders)])
+                leaders[len(names)] = own
+                names.append(doc)
+                continue
+            if len(held) != len(names):
+                held = np.arange(len(names))
+            groups = np.unique(held[(leaders[: len(names)] == own).mean(axis=1) >= 0.4]) if names else held
+            out += [(doc, names[g]) for g in groups]
+            if len(groups) > 1:
+                held[np.isin(held, groups)] = groups[0]
         yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
+def _candidate_links(meeting: DataFrame, sketches: DataFrame, part_size: int) -> DataFrame:
+    """Links (``a``, ``b``) that hold together whatever might be similar in the buckets.
+
+    ``meeting`` has a row for each ``path`` and ``doc`` in it, with the bucket's ``count``.
+    """
+    parts = (F.col("count") / F.lit(part_size)).cast("int") + 1
+    rows = meeting.join(sketches, "doc").select("path", "doc", "sketch", parts.alias("parts"), F.pmod(F.xxhash64("doc"), parts).alias("salt"))
+    gathered = written(
+        rows.repartition("path", "salt")
+        .sortWithinPartitions("path", "salt", "doc")
+        .mapInPandas(_gather, "a long, b long, path long, parts long, salt long"),
+        "bucket-links",
+    )
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    leaders = gathered.where("parts > 1").select("path", F.col("a").alias("doc"), "salt", others).where("other != salt")
+    sides = leaders.join(sketches, "doc").select(
+        "path", F.least("salt", "other").alias("first"), F.greatest("salt", "other").alias("second"),
+        (F.col("salt") > F.col("other")).cast("int").alias("side"), "doc", "sketch",
+    )
+    across = (
+        sides.repartition("path", "first", "second")
+        .sortWithinPartitions("path", "first", "second", "side", "doc")
+        .mapInPandas(_gather_across, "a long, b long")
+    )
+    return gathered.select("a", "b").distinct().union(across)
+
+
 def common_shingles(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
     """Number of shingles that each of ``sets`` shares with each of ``others``."""
     n = len(sets)
@@ -183,12 +243,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     steps = distinct.select("doc", F.explode("paths").alias("path"))
     shared = steps.groupBy("path").count().where("count > 1")
     meeting = written(steps.join(shared, "path"), "buckets")
-    parts = (F.col("count") / F.lit(20_000)).cast("int") + 1
-    rows = meeting.join(distinct.select("doc", "sketch"), "doc").select("path", "doc", "sketch", F.pmod(F.xxhash64("doc"), parts).alias("salt"))
-    gathered = rows.repartition("path", "salt").sortWithinPartitions("path", "salt", "doc").mapInPandas(_gather, "a long, b long")
-    across = meeting.groupBy("path", F.pmod(F.xxhash64("doc"), parts).alias("salt")).agg(F.min("doc").alias("b"))
-    across = across.groupBy("path").agg(F.min("b").alias("a"), F.collect_set("b").alias("b")).where(F.size("b") > 1)
-    groups = connected_components(gathered.distinct().union(across.select("a", F.explode("b"))))
+    groups = connected_components(_candidate_links(meeting, distinct.select("doc", "sketch"), BUCKET_PART))
     groups = written(groups.select(F.col("node").alias("doc"), "component"), "groups")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = written(groups.join(sizes, "component").join(same.select("doc", "copies"), "doc"), "members")

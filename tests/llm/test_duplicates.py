@@ -4,7 +4,9 @@ import numpy as np
 
 from tessera.llm.decontamination import find_items
 from tessera.llm.fingerprints import fingerprint_texts, fingerprints_within, likeness
-from tessera.llm.jaccard_join import similar_documents
+from tessera.llm.components import connected_components
+from tessera.llm.jaccard_join import _candidate_links, similar_documents, sketch
+from tessera.llm.shingles import shingle_hashes
 from tessera.llm.repeats import ANCHOR, _by_anchor, common_prefix_intervals, maximal_repeats, remove_repeats
 from pyspark.sql import functions as F
 
@@ -46,6 +48,18 @@ def test_similar_documents_equal_brute_force(spark):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_texts_in_different_parts_of_a_bucket_are_linked(spark):
+    draw = random.Random(5)
+    shared = sentences(draw, 60)
+    texts = [f"{shared} {sentences(draw, 140)}" for _ in range(30)]
+    rows = [(2 * i + k, sketch(shingle_hashes(t + " end" * k)).tobytes()) for i, t in enumerate(texts) for k in (0, 1)]
+    sketches = spark.createDataFrame(rows, "doc long, sketch binary")
+    meeting = sketches.select("doc", F.lit(1).cast("long").alias("path"), F.lit(len(rows)).cast("long").alias("count"))
+    links = _candidate_links(meeting, sketches, part_size=12)
+    group = {r["node"]: r["component"] for r in connected_components(links).collect()}
+    assert all(group[2 * i] == group[2 * i + 1] for i in range(len(texts))) and len(set(group.values())) > 20
+
+
 def test_removed_repeats_equal_brute_force(spark):
     rows = corpus() + [(500, "é" * 80), (501, "xé" + "é" * 60), (502, "z" * 300)]
     seen, expected = {}, {}
