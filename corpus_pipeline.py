@@ -17,8 +17,14 @@ from tessera.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; a missing ``lang`` is filled in."""
-    known = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    """Documents whose language can be told; a missing ``lang`` is filled in.
+
+    Without any labelled text to learn from, all texts with a letter are kept as they are.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_identified
 from tessera.llm import language, pages, quality
 from tessera.llm.chat import fits, format_chats
 
@@ -55,6 +56,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, language.fit(docs.limit(0))).collect()} == {"und"}
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    rows = [(1, "some words"), (2, "слова"), (3, "12 !?"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
+    got = keep_identified(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == [(1, "some words", None), (2, "слова", None)]
+
+
 def test_quality_rules_separate_held_out_texts(spark):
     rows = [(i, f"A calm sentence number {i}, with several words." * (1 + i % 5), 1) for i in range(60)]
     rows += [(100 + i, f"BUY{i}### NOW$$$ " * (3 + i % 5), 0) for i in range(60)] + [(900, None, None), (901, "", 5)]
