@@ -4,7 +4,8 @@ Everything here is column expressions and joins. A window as long as an item is
 document wherever the two share a run of five words: a window without such a run has no
 shingle in common with the item and cannot be similar. Windows and items get SimHash
 fingerprints of their words; indexes on sixteen blocks of bits find every pair within 15
-bits, and the exact weighted similarity of their five-word shingles decides.
+bits, and the exact weighted similarity of their five-word shingles decides. Items of fewer
+than five words are one shingle of all their words and are found word for word.
 """
 
 from __future__ import annotations
@@ -69,6 +70,28 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, s: total + F.length(s))
 
 
+def _find_short_items(texts: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Items shorter than a shingle wherever a document has exactly their words; None without such items."""
+    counts = {r["size"]: r["count"] for r in items.where(F.size("words") < SHINGLE).groupBy("size").count().collect()}
+    found = None
+    for size, count in sorted(counts.items()):
+        names = [f"w{i}" for i in range(size)]
+        wanted = items.where(F.col("size") == size).select("item_id", *[F.col("words")[i].alias(w) for i, w in enumerate(names)])
+        last = F.size("words") - size
+        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+        columns = [F.slice("words", i + 1, F.greatest(last + 1, F.lit(0))).alias(w) for i, w in enumerate(names)]
+        runs = texts.select("doc_id", words_of(F.col("text")).alias("words"))
+        runs = runs.select("doc_id", F.inline(F.arrays_zip(places.alias("start"), *columns)))
+        passes = -(-count // ITEM_SHINGLES_PER_PASS)
+        for n in range(passes):
+            part = wanted.where(F.pmod(F.xxhash64(*names), F.lit(passes)) == n)
+            hits = runs.join(F.broadcast(part), names).select("doc_id", "item_id", "start")
+            found = hits if found is None else found.union(hits)
+    if found is None:
+        return None
+    return found.groupBy("doc_id", "item_id").agg(F.min("start").alias("start"), F.lit(1.0).alias("similarity"))
+
+
 def find_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -82,17 +105,20 @@ def find_items(
 
     ``start`` is the first word of the most similar window. Case, punctuation and white
     space are ignored. Each pair is returned once; equal items are all returned. NULL texts
-    hold nothing, and items of fewer than five words have no shingle and are never found.
+    hold nothing, and items without words are never found. Items of fewer than five words are
+    found where a document has exactly these words in a row.
     A pass over the documents serves a million shingles of the benchmark, which bounds what
     is broadcast; larger benchmarks take more passes.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    items = written(
+    all_items = written(
         benchmark.select(F.col(item_col).alias("item_id"), words_of(F.col(item_text_col)).alias("words"))
-        .where(F.size("words") >= SHINGLE)
+        .where(F.size("words") > 0)
         .withColumn("size", F.size("words")),
         "benchmark-items",
     )
+    short = _find_short_items(texts, all_items)
+    items = all_items.where(F.col("size") >= SHINGLE)
     places = written(_shingles(items, ["size"]).distinct(), "benchmark-shingles")
     passes = max(1, -(-places.count() // ITEM_SHINGLES_PER_PASS))
     runs = _shingles(texts.select("doc_id", words_of(F.col("text")).alias("words")), ["doc_id"])
@@ -128,9 +154,10 @@ def find_items(
     item_shingles = items.select("item_id", _weighted_shingles(F.col("words")).alias("theirs"))
     both = near.join(cut, keys).join(item_shingles, "item_id").withColumn("own", _weighted_shingles(F.col("words")))
     similarity = _weight(F.array_intersect("own", "theirs")) / _weight(F.array_union("own", "theirs"))
-    return (
+    found = (
         both.withColumn("similarity", similarity)
         .where(F.col("similarity") >= threshold)
         .groupBy("doc_id", "item_id")
         .agg(F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"), F.max("similarity").alias("similarity"))
     )
+    return found if short is None else found.union(short)

@@ -125,6 +125,14 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert find_items(docs, benchmark.limit(0)).count() == 0 and find_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "Paris"), (2, "blue whale"), (3, "the blue whale"), (4, "one two three four"), (5, "?!"), (6, "Blue, whale!")]
+    rows = [(1, "See the BLUE\nwhale, a blue whale."), (2, "paris"), (3, "one two three five four"), (4, "comparison"), (5, None), (6, "one, two, three, four")]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = sorted(map(tuple, find_items(docs, benchmark).collect()))
+    assert got == [(1, 2, 2, 1.0), (1, 3, 1, 1.0), (1, 6, 2, 1.0), (2, 1, 0, 1.0), (6, 4, 0, 1.0)]
+
+
 def test_equal_anchors_are_compared_together():
     rng = np.random.default_rng(3)
     quotes = rng.integers(1, 255, (30_000, 84), dtype="uint8")
