@@ -10,11 +10,10 @@ restarts costs as many scans as its slowest run needs iterations, not one
 scan per fit. Final labels are plain column expressions (``array_min`` over
 ``(distance, id)`` structs) so they stay in generated JVM code.
 
-Starts are k-means++ seeded from the rows themselves: centre ``j`` of every run
-is drawn in the same pass with probability proportional to the squared
-distance to that run's nearer centres, as the row maximising ``ln(u) / D2``
-with ``u`` a seeded uniform of the row key (weighted sampling by exponential
-races). Fixed starts can also be given explicitly.
+Seeded fits start on a small weighted sample (``operators/coresets.py``), where every start
+runs k-means++ and converges. One pass over all rows then tells which start is best for each k,
+and that one goes on with every row until it no longer changes (``converge``). Fixed starts can
+also be given explicitly.
 
 After a fit, clusters are renumbered by ascending centre (lexicographic over
 the features), each centre is its members' mean, and the inertia is the sum
@@ -23,7 +22,6 @@ of squared distances of members to it.
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 from dataclasses import dataclass, field
 
@@ -34,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import as_double_or_null, quoted
+from tessera.operators.coresets import fit_on_coreset
 
 
 @dataclass
@@ -100,26 +99,6 @@ def nearest(features: list[str], centres: np.ndarray) -> Column:
     return F.array_min(F.array(*pairs)).getField("j")
 
 
-def _seed_int(text: str) -> int:
-    return int.from_bytes(hashlib.sha256(text.encode("utf-8")).digest()[:8], "little")
-
-
-def _numpy_kernels():
-    """The per-partition seeded uniform, built inside a function so it ships with the
-    task closure and executors need nothing but NumPy."""
-
-    def uniform(keys: np.ndarray, seed) -> np.ndarray:
-        # Seeded uniforms in (0, 1) per integer key and seed (splitmix64 finaliser).
-        z = keys.astype(np.uint64) ^ np.asarray(seed, dtype=np.uint64)
-        z = z + np.uint64(0x9E3779B97F4A7C15)
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-        return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(2**53)
-
-    return uniform
-
-
 def _partials(points: DataFrame, features: list[str], assign_by_run: dict[int, np.ndarray],
               measure_by_run: dict[int, np.ndarray] | None = None) -> dict[int, tuple]:
     """Per run and cluster: members, coordinate sums and squared distances to ``measure`` centres.
@@ -214,60 +193,137 @@ def _order(centres: np.ndarray) -> np.ndarray:
     return np.lexsort(centres.T[::-1])
 
 
-def kmeanspp_starts(points: DataFrame, key: str, features: list[str], specs: dict[int, tuple[int, str]]) -> dict[int, np.ndarray]:
-    """Seeded k-means++ starts for runs ``{run: (k, seed)}``, all drawn in ``max k`` passes.
+def _by_size(centres: dict[int, np.ndarray]) -> list[tuple[list[int], np.ndarray]]:
+    """Runs of equal k together, with their centres stacked."""
+    groups: dict[int, list[int]] = {}
+    for run, own in centres.items():
+        groups.setdefault(len(own), []).append(run)
+    return [(runs, np.stack([centres[r] for r in runs])) for runs in groups.values()]
+
+
+def _two_nearest(x: np.ndarray, stacked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row and run: the nearest centre, and how much farther away the next one is."""
+    diff = x[:, None, None, :] - stacked[None]
+    distance = np.sqrt((diff * diff).sum(axis=3))
+    nearest = distance.argmin(axis=2)
+    if stacked.shape[1] == 1:
+        return nearest, np.full(nearest.shape, np.inf)
+    two = np.partition(distance, 1, axis=2)
+    return nearest, two[..., 1] - two[..., 0]
 
-    Pass ``j`` picks centre ``j`` of every run: each partition proposes its row with
-    the largest ``ln(u) / D2`` per run, and Spark keeps the best proposal.
+
+# Rows near a border between clusters that one task may move about at a time.
+BORDER_ROWS = 50_000
+_STEPS = 4  # widths of borders per power of two
+
+
+def _border_widths(points: DataFrame, features: list[str], centres: dict[int, np.ndarray], most: int) -> dict[int, float]:
+    """Per run, how far centres may move so that at most ``most`` rows could change cluster.
+
+    Negative where more rows than that lie right on a border.
     """
-    d = len(features)
-    uniform = _numpy_kernels()
-    chosen: dict[int, list] = {r: [] for r in specs}
-    max_k = max(k for k, _ in specs.values())
-    for j in range(max_k):
-        active = {r: np.array(chosen[r]) for r, (k, _) in specs.items() if j < k}
-        seeds = {r: _seed_int(f"{specs[r][1]}:kmeans++:{j}") for r in active}
-
-        run_ids = list(active)
-        seed_arr = np.array([seeds[r] for r in run_ids], dtype=np.uint64)
-        centre_arr = np.stack([active[r] for r in run_ids]) if j else None
-
-        def proposals(batches, run_ids=run_ids, seed_arr=seed_arr, centre_arr=centre_arr):
-            best = {}
-            for pdf in batches:
-                if not len(pdf):
-                    continue
-                x = pdf[features].to_numpy(dtype=float)
-                keys = pdf[key].to_numpy(dtype=np.int64)
-                log_u = np.log(uniform(keys[:, None], seed_arr[None, :])) / pdf[WEIGHT].to_numpy(dtype=float)[:, None]
-                if centre_arr is None:
-                    score = log_u
-                else:
-                    diff = x[:, None, None, :] - centre_arr[None]
-                    d2 = (diff * diff).sum(axis=3).min(axis=2)
-                    with np.errstate(divide="ignore", invalid="ignore"):
-                        score = np.where(d2 > 0, log_u / np.where(d2 > 0, d2, 1.0), -np.inf)
-                rows = score.argmax(axis=0)
-                for slot, r in enumerate(run_ids):
-                    i = int(rows[slot])
-                    value = float(score[i, slot])
-                    if np.isfinite(value) and (r not in best or value > best[r][0]):
-                        best[r] = (value, *map(float, x[i]))
-            yield pd.DataFrame([(r, *v) for r, v in best.items()],
-                               columns=["run", "score", *[f"c{i}" for i in range(d)]])
-
-        schema = "run int, score double, " + ", ".join(f"c{i} double" for i in range(d))
-        picks = points.select(key, *features, WEIGHT).mapInPandas(proposals, schema).groupBy("run").agg(
-            F.max_by(F.array(*[F.col(f"c{i}") for i in range(d)]), F.col("score")).alias("c")
-        ).collect()
-        got = {row["run"]: row["c"] for row in picks}
-        for r in active:
-            pick = got.get(r)
-            if pick is None and not chosen[r]:
-                raise ValueError("k-means needs at least one row with every feature present")
-            # With fewer distinct rows than k, a start repeats its last centre.
-            chosen[r].append(np.array(pick if pick is not None else chosen[r][-1], dtype=float))
-    return {r: np.vstack(c) for r, c in chosen.items()}
+    groups = _by_size(centres)
+
+    def count(batches):
+        found: dict[tuple[int, int], int] = {}
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            for runs, stacked in groups if len(x) else ():
+                gaps = _two_nearest(x, stacked)[1]
+                widths = np.floor(_STEPS * np.log2(np.maximum(gaps, 1e-30))).clip(max=4000).astype(int)
+                for i, run in enumerate(runs):
+                    for width, n in zip(*np.unique(widths[:, i], return_counts=True)):
+                        found[run, int(width)] = found.get((run, int(width)), 0) + int(n)
+        yield pd.DataFrame([(*at, n) for at, n in found.items()], columns=["run", "width", "n"])
+
+    counted = points.select(*features).mapInPandas(count, "run int, width int, n long").groupBy("run", "width").agg(F.sum("n").alias("n"))
+    out = {run: -1.0 for run in centres}
+    total = dict.fromkeys(centres, 0)
+    for row in sorted(counted.collect(), key=lambda r: (r["run"], r["width"])):
+        total[row["run"]] += row["n"]
+        if total[row["run"]] <= most:
+            out[row["run"]] = 2.0 ** min((row["width"] + 1) / _STEPS, 1000) / 2
+    return out
+
+
+def _settle(points: DataFrame, features: list[str], centres: dict[int, np.ndarray], widths: dict[int, float],
+            tol: float) -> dict[int, tuple[bool, np.ndarray, np.ndarray]]:
+    """Lloyd steps for every run, until it stops changing or a centre has moved by more than its width.
+
+    Rows farther from a border than that keep their cluster and are added up once. The others
+    travel to one task per run, which makes all the steps. Returns whether the run has stopped,
+    its last assignment's centres and their members' means.
+    """
+    d, groups = len(features), _by_size(centres)
+    columns = ["run", "cluster", "rows", *[f"s{i}" for i in range(d)]]
+
+    def split(batches):
+        sums = {run: np.zeros((len(own), d + 1)) for run, own in centres.items()}
+        for pdf in batches:
+            x, weight = pdf[features].to_numpy(dtype=float), pdf[WEIGHT].to_numpy(dtype=float)
+            out = []
+            for runs, stacked in groups if len(x) else ():
+                nearest, gaps = _two_nearest(x, stacked)
+                for i, run in enumerate(runs):
+                    border = gaps[:, i] <= 2 * widths[run]
+                    own, far = nearest[~border, i], ~border
+                    for j, column in enumerate([weight[far], *(x[far] * weight[far, None]).T]):
+                        sums[run][:, j] += np.bincount(own, weights=column, minlength=stacked.shape[1])
+                    out.append(np.column_stack([np.full(border.sum(), run), np.full(border.sum(), -1), weight[border], x[border]]))
+            if out:
+                yield pd.DataFrame(np.vstack(out), columns=columns)
+        yield pd.DataFrame([(run, j, *row) for run, own in sums.items() for j, row in enumerate(own)], columns=columns)
+
+    def advance(group: pd.DataFrame) -> pd.DataFrame:
+        run = int(group["run"].iloc[0])
+        border = group["cluster"] == -1
+        rows = group.loc[border].sort_values(columns[2:]).to_numpy(dtype=float)
+        weight, x = rows[:, 2], rows[:, 3:]
+        settled = group.loc[~border, columns[1:]].groupby("cluster").sum().sort_index().to_numpy(dtype=float)
+        start = old = centres[run]
+        seen = set()
+        while True:
+            diff = x[:, None, :] - old[None]
+            own = (diff * diff).sum(axis=2).argmin(axis=1)
+            sums = settled + np.stack([np.bincount(own, weights=c, minlength=len(old)) for c in [weight, *(x * weight[:, None]).T]], axis=1)
+            filled = sums[:, 0] > 0
+            new = old.copy()
+            new[filled] = sums[filled, 1:] / sums[filled, :1]
+            stopped = np.abs(new - old).max() <= tol * (1 + np.abs(old).max()) or new.tobytes() in seen
+            if stopped or np.sqrt(((new - start) ** 2).sum(axis=1)).max() > widths[run]:
+                return pd.DataFrame({"run": [run], "stopped": [stopped], "old": [old.ravel().tolist()], "new": [new.ravel().tolist()]})
+            seen.add(new.tobytes())
+            old = new
+
+    schema = "run int, cluster int, rows double, " + ", ".join(f"s{i} double" for i in range(d))
+    moved = points.select(*features, WEIGHT).mapInPandas(split, schema).groupBy("run").applyInPandas(
+        advance, "run int, stopped boolean, old array<double>, new array<double>"
+    )
+    return {r["run"]: (r["stopped"], np.array(r["old"]).reshape(-1, d), np.array(r["new"]).reshape(-1, d)) for r in moved.collect()}
+
+
+def converge(points: DataFrame, features: list[str], starts: dict[int, np.ndarray], tol: float = 1e-12) -> dict[int, dict]:
+    """Exact Lloyd iterations for every start until it stops changing, in few passes over the rows.
+
+    The result is that of :func:`lloyd`. Close to the end only rows near the borders between
+    clusters still change, so each round makes many steps with two passes over all rows. A run
+    also stops when its centres come back to an earlier state.
+    """
+    state = {r: np.asarray(c, dtype=float) for r, c in starts.items()}
+    out: dict[int, dict] = {}
+    seen = {(r, c.tobytes()) for r, c in state.items()}
+    rounds = 0
+    while state:
+        rounds += 1
+        widths = _border_widths(points, features, state, BORDER_ROWS)
+        for r, (stopped, old, new) in _settle(points, features, state, widths, tol).items():
+            if stopped or (r, new.tobytes()) in seen:
+                out[r] = {"assign": old, "centres": new, "iterations": rounds, "converged": True}
+                del state[r]
+            else:
+                seen.add((r, new.tobytes()))
+                state[r] = new
+    return out
 
 
 def fit_runs(points: DataFrame, key: str, features: list[str], starts: dict[int, np.ndarray],
@@ -277,7 +333,7 @@ def fit_runs(points: DataFrame, key: str, features: list[str], starts: dict[int,
     renumbering, so that a row between two centres counts where its label puts it."""
     if WEIGHT not in points.columns:
         points = points.withColumn(WEIGHT, F.lit(1.0))
-    runs = lloyd(points, features, starts, max_iter=max_iter)
+    runs = converge(points, features, starts) if max_iter is None else lloyd(points, features, starts, max_iter)
     for res in runs.values():
         order = _order(res["centres"]) if renumber else np.arange(len(res["centres"]))
         res["assign"], res["centres"] = res["assign"][order], res["centres"][order]
@@ -301,36 +357,38 @@ def fit_runs(points: DataFrame, key: str, features: list[str], starts: dict[int,
     return fits
 
 
-def fit_many(df: DataFrame, key: str, features: list[str], ks: list[int], seed: int | str,
-             n_init: int = 10, max_iter: int | None = None) -> dict[int, Fit]:
-    """Best of ``n_init`` seeded k-means++ starts for each k, all advanced together.
+CORESET_ROWS = 20_000
+
+
+def fit_many(df: DataFrame, key: str, features: list[str], ks: list[int], seed: int | str, n_init: int = 10) -> dict[int, Fit]:
+    """Best of ``n_init`` seeded starts for each k.
 
-    The best start has the lowest inertia among starts without empty clusters.
+    All starts converge on a coreset and are compared over all rows. The one with the lowest
+    inertia then converges over all rows; if that leaves a cluster without members, the next
+    one is tried.
     """
     points = persisted_features(df, key, features, merge_equal=True)
     try:
-        specs = {}
-        for k in ks:
-            for s in range(n_init):
-                specs[len(specs)] = (k, f"{seed}:{s}")
-        starts = kmeanspp_starts(points, key, features, specs)
-        fits = fit_runs(points, key, features, starts, max_iter)
+        specs = {i: (k, f"{seed}:{s}") for i, (k, s) in enumerate(itertools.product(ks, range(n_init)))}
+        centres = fit_on_coreset(points, key, features, WEIGHT, specs, CORESET_ROWS, seed)
+        compared = _partials(points, features, centres)
+        order = sorted(specs, key=lambda r: (bool((compared[r][0] == 0).any()), float(compared[r][2].sum()), r))
+        waiting = {k: [r for r in order if specs[r][0] == k] for k in ks}
+        best: dict[int, Fit] = {}
+        while waiting:
+            tried = {k: runs.pop(0) for k, runs in waiting.items()}
+            for r, fit in fit_runs(points, key, features, {r: centres[r] for r in tried.values()}).items():
+                fit.start = r % n_init
+                if fit.k not in best or (fit.members > 0).all():
+                    best[fit.k] = fit
+            waiting = {k: runs for k, runs in waiting.items() if runs and (best[k].members == 0).any()}
     finally:
         points.unpersist()
-    best: dict[int, Fit] = {}
-    for r, fit in fits.items():
-        k, seed_text = specs[r]
-        fit.start = int(seed_text.rsplit(":", 1)[1])
-        cur = best.get(k)
-        rank = (bool((fit.members == 0).any()), fit.total_inertia, fit.start)
-        if cur is None or rank < (bool((cur.members == 0).any()), cur.total_inertia, cur.start):
-            best[k] = fit
     return best
 
 
-def fit_kmeans(df: DataFrame, key: str, features: list[str], k: int, seed: int | str, n_init: int = 10,
-               max_iter: int | None = None) -> Fit:
-    return fit_many(df, key, features, [k], seed, n_init, max_iter)[k]
+def fit_kmeans(df: DataFrame, key: str, features: list[str], k: int, seed: int | str, n_init: int = 10) -> Fit:
+    return fit_many(df, key, features, [k], seed, n_init)[k]
 
 
 def assign(df: DataFrame, fit: Fit, features: list[str] | None = None, column: str = "cluster") -> DataFrame:

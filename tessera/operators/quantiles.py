@@ -2,7 +2,7 @@
 
 Exact quantiles are linearly interpolated between order statistics at position
 ``p (n - 1)``, as pandas, NumPy and ``quantile_cont`` define them. For whole
-columns they are found with :func:`tessera.operators.ranks.select_ranks`; per
+columns they are bracketed by sketches and then counted out; per
 group they are counted out by a join and windows over value counts. Either way
 no task or driver ever holds a whole column or group.
 """
@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import as_double_or_null, quoted
-from tessera.operators.ranks import group_stats, interpolate, interpolation_ranks, select_ranks
+from tessera.operators.ranks import interpolate, interpolation_ranks
 
 # Ranges of values that the rows of all groups are cut into, about equally full.
 VALUE_RANGES = 256
+# Size of a column's sketch, its rank error, and how many counts one scan may return.
+_SKETCH_SIZE, _SKETCH_ERROR, _PIECES = 4096, 0.002, 400_000
+_MOST = 1.7976931348623157e308
 
 
 def unpivot_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -29,19 +32,106 @@ def unpivot_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(F.inline(F.array(*items))).where(F.col("value").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> pd.DataFrame:
-    """Rows ``(column_name, p, value, n)``; value is NULL for a column with no values."""
-    long = unpivot_values(df, columns)
-    stats = group_stats(long, ["column_name"], "value")
-    sizes = {r["column_name"]: int(r["n"]) for _, r in stats.iterrows()}
-    plan = [(c, p, *interpolation_ranks(sizes[c], p)) for c in columns if c in sizes for p in probs]
-    targets = {((c,), rank) for c, _, lo, hi, _ in plan for rank in (lo, hi)}
-    found = select_ranks(long, ["column_name"], "value", stats, sorted(targets)) if targets else {}
-    rows = [
-        (c, p, interpolate(found[((c,), lo)][0], found[((c,), hi)][0], frac), sizes[c]) for c, p, lo, hi, frac in plan
+def _brackets(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, tuple]:
+    """Per column: number of values, least and greatest one, and values around each quantile.
+
+    One scan fills a mergeable sketch per column; quantiles a little below and above each
+    wanted one are read from it.
+    """
+    # The sketch errs by less than a rank's _SKETCH_ERROR in 99 of 100 cases.
+    asked = F.array(*[F.lit(min(1.0, max(0.0, p + e))) for p in probs for e in (-_SKETCH_ERROR, _SKETCH_ERROR)])
+    values = df.select(*[as_double_or_null(df, c).alias(f"v{i}") for i, c in enumerate(columns)])
+    sketched = values.agg(*[
+        F.struct(F.count(v).alias("n"), F.min(v).alias("least"), F.max(v).alias("greatest"),
+                 F.when(F.count(v) > 0, F.kll_sketch_agg_double(v, F.lit(_SKETCH_SIZE))).alias("sketch")).alias(v)
+        for v in values.columns
+    ])
+    around = [
+        F.struct(f"{v}.n", f"{v}.least", f"{v}.greatest",
+                 F.when(F.col(f"{v}.n") > 0, F.kll_sketch_get_quantile_double(f"{v}.sketch", asked)).alias("around"))
+        for v in values.columns
     ]
-    rows += [(c, p, None, 0) for c in columns if c not in sizes for p in probs]
-    return pd.DataFrame(rows, columns=["column_name", "p", "value", "n"])
+    return dict(zip(columns, sketched.select(*around).first()))
+
+
+def _merged(windows: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """Sorted windows, those that meet or overlap as one."""
+    out: list[tuple[float, float]] = []
+    for low, high in sorted(windows):
+        if out and low <= out[-1][1]:
+            out[-1] = (out[-1][0], max(out[-1][1], high))
+        else:
+            out.append((low, high))
+    return out
+
+
+def _counted(df: DataFrame, windows: dict[str, list[tuple[float, float, bool]]], parts: int) -> dict[str, list[tuple]]:
+    """Per column, ``(least, greatest, rows)`` of pieces that hold all its values, in order.
+
+    Values outside the windows are one piece between each two. Inside a window every value is a
+    piece, or where the window is marked as wide, every one of ``parts`` equal steps.
+    """
+    items = []
+    for i, (column, own) in enumerate(windows.items()):
+        v = as_double_or_null(df, column)
+        zone, part = F.lit(2 * len(own)), F.lit(None).cast("double")
+        for j, (low, high, wide) in reversed(list(enumerate(own))):
+            # Halves, so that the distance of two finite doubles is finite.
+            first, span = max(low, -_MOST) / 2, min(high, _MOST) / 2 - max(low, -_MOST) / 2
+            step = F.floor((v / 2 - F.lit(first)) / F.lit(span or 1.0) * parts).cast("double")
+            finite = F.abs(v) != float("inf")
+            zone = F.when(v < low, 2 * j).when(v <= high, 2 * j + 1).otherwise(zone)
+            part = F.when(v < low, None).when(v <= high, F.when(finite, step).otherwise(v) if wide else v).otherwise(part)
+        items.append(F.struct(F.lit(i).alias("column"), zone.alias("zone"), part.alias("part"), v.alias("v")))
+    pieces = df.select(F.inline(F.array(*items))).where("v is not null").groupBy("column", "zone", "part").agg(
+        F.min("v").alias("least"), F.max("v").alias("greatest"), F.count("*").alias("rows")
+    )
+    found: dict[str, list[tuple]] = {c: [] for c in windows}
+    names = list(windows)
+    for r in pieces.collect():
+        found[names[r["column"]]].append((r["least"], r["greatest"], r["rows"]))
+    return {c: sorted(rows) for c, rows in found.items()}
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> pd.DataFrame:
+    """Rows ``(column_name, p, value, n)``; value is NULL for a column with no values.
+
+    A first scan sketches every column to bracket the wanted ranks, a second one counts the
+    values inside the brackets. Only brackets of a great many values are narrowed in further
+    scans, and one that missed its rank is widened. The driver sees some 400,000 counts at most.
+    """
+    stats = _brackets(df, columns, probs)
+    wanted: dict[tuple[str, int], tuple[float, float, float]] = {}
+    for c, (n, least, greatest, around) in stats.items():
+        for i, p in enumerate(probs if n else ()):
+            low, high = around[2 * i], around[2 * i + 1]
+            for rank in interpolation_ranks(n, p)[:2]:
+                wanted[c, rank] = (least if rank == 0 else low, greatest if rank == n - 1 else high, 3 * _SKETCH_ERROR * n)
+    found: dict[tuple[str, int], float] = {}
+    while wanted:
+        windows: dict[str, list] = {c: _merged([w[:2] for (own, _), w in wanted.items() if own == c]) for c in dict.fromkeys(c for c, _ in wanted)}
+        parts = max(64, _PIECES // sum(map(len, windows.values())))
+        for c, own in windows.items():
+            held = [sum(w[2] for (name, _), w in wanted.items() if name == c and low <= w[0] <= high) for low, high in own]
+            windows[c] = [(low, high, rows > parts) for (low, high), rows in zip(own, held)]
+        counted = _counted(df, windows, parts)
+        for (c, rank), (low, high, _) in list(wanted.items()):
+            below = 0
+            for least, greatest, rows in counted[c]:
+                if rank < below + rows:
+                    break
+                below += rows
+            if least == greatest:
+                found[c, rank] = least
+                del wanted[c, rank]
+            else:
+                wanted[c, rank] = (least, greatest, rows)
+    out = []
+    for c, (n, *_) in stats.items():
+        for p in probs:
+            low, high, share = interpolation_ranks(n, p) if n else (0, 0, 0.0)
+            out.append((c, p, interpolate(found[c, low], found[c, high], share) if n else None, n))
+    return pd.DataFrame(out, columns=["column_name", "p", "value", "n"])
 
 
 def group_value_counts(df: DataFrame, value: str, group: str) -> DataFrame:

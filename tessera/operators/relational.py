@@ -1,17 +1,14 @@
 """Relational building blocks: latest records per key, code decoding, key checks.
 
-Greatest-per-group is written as a grouped maximum joined back on the
-composite ``(key, date)``. The maximum is combined map-side, so a key holding a
-large share of the rows never lands in one task, and the join back hashes on
-both columns, which spreads a hot key over its dates; adaptive execution splits
-any partition that is still skewed.
+The latest rows of a key are found with a rank that Spark limits before it shuffles, so a key
+that holds a large share of all rows sends only its latest ones.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import quoted
@@ -25,15 +22,15 @@ def group_max(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
 def latest_per_key(df: DataFrame, key: str, date: str, distinct_rows: bool = True) -> DataFrame:
     """Rows of each key on its latest non-null ``date``; ties kept, NULL dates never qualify.
 
-    With ``distinct_rows`` identical repeated rows count once. Deduplication runs
-    first: its map-side partial aggregation collapses copies of a row before any
-    shuffle, so even a row copied a great many times never reaches one task in bulk.
+    With ``distinct_rows`` identical repeated rows count once. Rows are ranked by date within
+    their key. Spark applies the rank limit before the shuffle as well, so a task only passes on
+    the latest rows that it has seen of a key, however many there are. The rows of a key are then
+    together, and repeats are removed without another shuffle.
     """
-    dated = df.where(F.col(date).isNotNull() & F.col(key).isNotNull())
-    if distinct_rows:
-        dated = dated.dropDuplicates()
-    latest = dated.groupBy(key).agg(F.max(date).alias(date))
-    return dated.join(latest, on=[key, date], how="inner").select(*[quoted(c) for c in df.columns])
+    dated = df.where(quoted(date).isNotNull() & quoted(key).isNotNull())
+    newest_first = Window.partitionBy(quoted(key)).orderBy(quoted(date).desc())
+    latest = dated.withColumn("_rank", F.rank().over(newest_first)).where("_rank = 1").drop("_rank")
+    return latest.dropDuplicates() if distinct_rows else latest
 
 
 def last_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

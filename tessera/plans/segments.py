@@ -3,8 +3,8 @@
 Shoppers are split 90.25 / 4.75 / 5 (seed 123); age, income and spending score
 are min-max scaled with the train range; train rows with all three present form
 four k-means segments (best of 10 seeded starts, seed 42), numbered by
-ascending centre and named. The elbow table comes from a sweep over k = 2..11 (10 starts
-each) on the same rows, made only where it is asked for. The fitted
+ascending centre and named. The elbow table comes from the same sweep over k = 2..11 (10
+starts each). The fitted
 state - scaler ranges and centres, a few hundred numbers - is saved under the
 work folder keyed by the input files and parameters, so every job below reuses
 one fit; applying it is a projection.
@@ -28,7 +28,7 @@ KEY = "customer_id"
 SPLIT_SEED = 123
 KMEANS_SEED = 42
 N_INIT = 10
-MODEL_VERSION = "segment-model-3"
+MODEL_VERSION = "segment-model-4"
 
 # Segment names by cluster number (clusters numbered by ascending age, income, score centre).
 SEGMENT_NAMES = ["young_ballers", "old_poor", "young_spending_above", "frugal"]
@@ -50,13 +50,13 @@ def split_shoppers(df: DataFrame) -> DataFrame:
 ELBOW_KS = list(range(2, 12))
 
 
-def _fit_model(spark: SparkSession, data_dir: str, ks: list[int]) -> DataFrame:
+def _fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every k on the scaled train rows in one sweep. One row per (k, cluster)."""
     split = split_shoppers(shoppers(spark, data_dir))
     train = split.where(F.col("split") == "train")
     fitted = scaling.fit_minmax(train, FEATURES)
     scaled = scaling.apply_minmax(train.select(KEY, *FEATURES), fitted)
-    fits = kmeans.fit_many(scaled, KEY, FEATURES, ks, KMEANS_SEED, N_INIT)
+    fits = kmeans.fit_many(scaled, KEY, FEATURES, ELBOW_KS, KMEANS_SEED, N_INIT)
     rows = []
     for k, fit in sorted(fits.items()):
         for j in range(fit.k):
@@ -75,16 +75,16 @@ def _fit_model(spark: SparkSession, data_dir: str, ks: list[int]) -> DataFrame:
     return spark.createDataFrame(rows, ", ".join(cols))
 
 
-def saved_fits(spark: SparkSession, data_dir: str, ks: list[int]) -> list:
-    """The saved fits (one row per k and cluster), fitting them on first use."""
-    key = f"{MODEL_VERSION} {ks}\n" + fs.fingerprint(spark, [table_path(data_dir, "shoppers")])
-    model = saved_result(spark, work_dir(spark, "segment_models"), key, lambda: _fit_model(spark, data_dir, ks))
+def saved_fits(spark: SparkSession, data_dir: str) -> list:
+    """The saved fits (one row per k and cluster), fitting all of them on first use."""
+    key = f"{MODEL_VERSION}\n" + fs.fingerprint(spark, [table_path(data_dir, "shoppers")])
+    model = saved_result(spark, work_dir(spark, "segment_models"), key, lambda: _fit_model(spark, data_dir))
     return sorted(model.collect(), key=lambda r: (r["k"], r["cluster"]))
 
 
 def segment_model(spark: SparkSession, data_dir: str) -> list:
     """The four named segments with their centres and scaling."""
-    return saved_fits(spark, data_dir, [len(SEGMENT_NAMES)])
+    return [r for r in saved_fits(spark, data_dir) if r["k"] == len(SEGMENT_NAMES)]
 
 
 def _scaler(model: list) -> dict[str, tuple]:
@@ -120,12 +120,11 @@ def shopper_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled and original units, and the validate and test rows with scaled features.
     """
     model = segment_model(spark, data_dir)
-    fits = model + saved_fits(spark, data_dir, [k for k in ELBOW_KS if k != len(SEGMENT_NAMES)])
     seg = segmented(spark, data_dir)
     base = work_dir(spark, "shopper_segmentation", result_key(data_dir))
     train = seg.where(F.col("split") == "train")
     totals: dict[int, float] = {}
-    for r in fits:
+    for r in saved_fits(spark, data_dir):
         totals[r["k"]] = totals.get(r["k"], 0.0) + r["inertia"]
     elbow = spark.createDataFrame(sorted(totals.items()), "k int, inertia double")
     publish_version(spark, elbow, f"{base}/elbow")

@@ -5,6 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tessera.operators import quantiles
 from tessera.operators.quantiles import approx_quantiles, exact_quantiles, group_value_counts, grouped_quantiles, iqr_fences
 from tessera.operators.ranks import group_stats, select_ranks
 
@@ -83,3 +84,29 @@ def test_approx_rank_error(spark):
         below = np.searchsorted(s, r["value"], "left")
         upto = np.searchsorted(s, r["value"], "right")
         assert below - 0.001 * n <= r["p"] * n <= upto + 0.001 * n
+
+
+def test_quantiles_of_heavy_tails_ties_and_infinities_take_few_scans(spark, monkeypatch):
+    rng = random.Random(6)
+    x = [rng.gauss(0, 1) ** 5 for _ in range(20_000)] + [0.5] * 9000 + [float("inf")] * 30 + [float("-inf"), 1e300, -1e300]
+    df = spark.createDataFrame([(v, i % 7, None) for i, v in enumerate(x)], "x double, g long, empty double").repartition(5)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.9, 0.999, 1.0]
+    scans, counted = [], quantiles._counted
+    monkeypatch.setattr(quantiles, "_counted", lambda *a: scans.append(1) or counted(*a))
+    for pieces, most in ((quantiles._PIECES, 1), (100, 60)):
+        scans.clear()
+        monkeypatch.setattr(quantiles, "_PIECES", pieces)
+        q = exact_quantiles(df, ["x", "g", "empty"], probs).set_index(["column_name", "p"])["value"]
+        ordered = sorted(x)
+        for p in probs:
+            at = p * (len(x) - 1)
+            low, high = ordered[math.floor(at)], ordered[math.ceil(at)]
+            assert q["x", p] == pytest.approx(low if low == high else low + (high - low) * (at - math.floor(at)), rel=1e-12)
+            assert q["g", p] == np.quantile([i % 7 for i in range(len(x))], p) and pd.isna(q["empty", p])
+        assert len(scans) <= most
+
+
+def test_a_bracket_that_misses_its_rank_is_widened(spark, monkeypatch):
+    df = spark.range(5000).selectExpr("cast(id as double) as x")
+    monkeypatch.setattr(quantiles, "_brackets", lambda *_: {"x": (5000, 0.0, 4999.0, [10.0, 20.0])})
+    assert exact_quantiles(df, ["x"], [0.5])["value"].tolist() == [2499.5]

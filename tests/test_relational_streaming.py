@@ -114,3 +114,13 @@ def test_a_stop_while_writing_leaves_no_half_commit(spark, scratch):
     fs.write_text(spark, f"{table}/commits/00000099.json.0.tmp", '{"seq": 9')
     out = latest_sales.upsert_by_day(spark, _sales(spark), table)
     assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
+
+
+def test_latest_rows_take_one_shuffle(spark):
+    rows = [(i, i % 5 if i % 3 else 1, D(2017, 1 + i % 12, 1)) for i in range(300)]
+    df = spark.createDataFrame(rows + rows[:50], "id long, k long, d date").repartition(4)
+    out = relational.latest_per_key(df, "k", "d")
+    newest = {k: max(d for _, own, d in rows if own == k) for _, k, _ in rows}
+    assert sorted(map(tuple, out.collect())) == sorted(r for r in rows if newest[r[1]] == r[2])
+    plan = relational.latest_per_key(df.where("id >= 0"), "k", "d")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("WindowGroupLimit") == 2
