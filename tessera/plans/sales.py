@@ -119,7 +119,7 @@ def sale_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Version of the stored-table layout; a new layout starts new tables.
-STORE_VERSION = "store-3"
+STORE_VERSION = "store-4"
 
 
 def _store_path(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -129,11 +129,9 @@ def _store_path(spark: SparkSession, name: str, data_dir: str) -> str:
 def sale_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored latest-sale-per-parcel table kept current by merging daily arrival batches.
 
-    Pending days are merged up to a month at a time, each commit recorded, so a rerun
-    resumes after the last committed day.
+    Pending days are merged up to a month at a time, so a rerun goes on after the last merge.
     """
-    table = _store_path(spark, "sale_snapshot", data_dir)
-    return latest_sales.upsert_by_day(spark, sales(spark, data_dir), table, days_per_commit=31)
+    return latest_sales.upsert_by_day(sales(spark, data_dir), _store_path(spark, "sale_snapshot", data_dir), days_per_merge=31)
 
 
 def sale_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:

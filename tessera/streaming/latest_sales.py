@@ -1,154 +1,90 @@
 """Keeping the latest sale records per parcel current as records arrive.
 
-The stored table holds, per parcel, its distinct records on its latest sale
-date. Merging a batch is ``latest(stored UNION batch)``. That merge is
-idempotent and order-free: the maximum date is associative and identical rows
-count once. So replaying a batch changes nothing, late records are handled like
-any other, and the result does not depend on how arrivals are cut into batches.
-
-A merge only adds a part with the batch's own latest records, so its cost follows
-the batch; readers take the latest records over all parts, and after ``MAX_PARTS``
-parts a commit joins them into one. Each commit file names the parts and the
-batches it covers. Readers use the newest commit, so a crash mid-write is never
-seen and a restart resumes after the last committed batch. Both the day-batch job (``upsert_by_day``) and
-the Structured Streaming job (``run_stream``) share this table.
+The stored table holds, per parcel, its distinct records on its latest sale date. Merging a
+batch means taking the latest records of the stored and the new ones together. That changes
+nothing when a batch comes twice, treats late records like any other, and does not depend on
+how arrivals are cut into batches. So no step needs more than the table itself: each merge
+writes the whole current result as a new version of an ordinary Parquet table, and a stop in
+between leaves the version before it in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import latest_per_key
-from tessera.sources import fs
+from tessera.sources.saved import current_version, publish_version
 from tessera.sources.schemas import PARCEL_SALES
 
 COLUMNS = ["id", "parcelid", "logerror", "transactiondate", "loaded_at"]
 
 
-# Parts a table may have before they are joined into one.
-MAX_PARTS = 16
+def current_sales(spark: SparkSession, table: str) -> DataFrame:
+    """The stored latest records; none before the first merge."""
+    path = current_version(spark, table)
+    return spark.read.schema(PARCEL_SALES).parquet(path) if path else spark.createDataFrame([], PARCEL_SALES)
 
 
-def latest_records(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows.select(*COLUMNS), "parcelid", "transactiondate")
+def merge_sales(rows: DataFrame, table: str) -> DataFrame:
+    """Merge sale records into the stored table and return it."""
+    spark = rows.sparkSession
+    both = current_sales(spark, table).select(*COLUMNS).unionAll(rows.select(*COLUMNS))
+    return publish_version(spark, latest_per_key(both, "parcelid", "transactiondate"), table)
 
 
-class SnapshotTable:
-    """Parts with the latest records of their batches, and a commit log of these batches."""
+def upsert_by_day(sales: DataFrame, folder: str, days_per_merge: int = 1) -> DataFrame:
+    """Merge sale records into the table ``latest`` in ``folder`` by arrival day, oldest first.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._log: list[dict] | None = None
-
-    def _commits(self) -> list[dict]:
-        """The commit log, read from storage once per table object and extended by commits."""
-        if self._log is None:
-            names = [n for n in self._commit_files() if n.endswith(".json")]
-            self._log = [json.loads(fs.read_text(self.spark, f"{self.path}/commits/{n}")) for n in sorted(names)]
-        return self._log
-
-    def _commit_files(self) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/commits")
-        fsys = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fsys.exists(p):
-            return []
-        return [s.getPath().getName() for s in fsys.listStatus(p) if s.isFile()]
-
-    def last_commit(self) -> dict | None:
-        commits = self._commits()
-        return commits[-1] if commits else None
-
-    def committed_batches(self) -> set[str]:
-        return {b for c in self._commits() for b in c["batches"]}
-
-    def current(self) -> DataFrame | None:
-        last = self.last_commit()
-        if last is None:
-            return None
-        return self._read(last["parts"])
-
-    def _read(self, parts: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(PARCEL_SALES).parquet(*parts)
-        return rows if len(parts) == 1 else latest_records(rows)
-
-    def _write(self, rows: DataFrame) -> str:
-        part = f"{self.path}/parts/{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(part)
-        return part
-
-    def merge(self, rows: DataFrame, batches: list[str]) -> None:
-        """Merge new sale records and record them as covering ``batches``."""
-        last = self.last_commit()
-        seq, parts = (0, []) if last is None else (last["seq"] + 1, last["parts"])
-        parts = [*parts, self._write(latest_records(rows))]
-        if len(parts) > MAX_PARTS:
-            parts = [self._write(self._read(parts))]
-        record = {"seq": seq, "parts": parts, "batches": list(batches), "time": time.time()}
-        fs.write_text(self.spark, f"{self.path}/commits/{seq:08d}.json", json.dumps(record))
-        self._commits().append(record)
-
-
-def upsert_by_day(spark: SparkSession, sales: DataFrame, table_path: str, days_per_commit: int = 1) -> DataFrame:
-    """Merge sale records into the stored table in arrival batches by day of ``loaded_at``.
-
-    Each day is committed with its number of rows. Days whose number is unchanged are
-    skipped, so a rerun resumes after the last commit; days that have grown since, however
-    old, are merged again, which changes nothing for the rows already there. When several
-    days are pending, up to ``days_per_commit`` neighbours are merged per commit (the result
-    is the same as merging them one by one).
+    The table ``days`` beside it has a checksum of every merged day's rows. Days that are
+    new or whose rows have changed are merged, so a rerun goes on after the last merge. Up to
+    ``days_per_merge`` neighbouring days are merged at a time, which gives the same table.
     """
-    table = SnapshotTable(spark, table_path)
-    days = sales.groupBy(F.to_date("loaded_at").alias("d")).count().where("d is not null").orderBy("d").collect()
-    done = table.committed_batches()
-    tokens = {r["d"]: f"{r['d'].isoformat()}/{r['count']}" for r in days}
-    pending = [d for d in tokens if tokens[d] not in done]
-    for i in range(0, len(pending), days_per_commit):
-        group = pending[i:i + days_per_commit]
+    spark, table, log = sales.sparkSession, f"{folder}/latest", f"{folder}/days"
+    checksum = F.sum(F.xxhash64(*COLUMNS).cast("decimal(38,0)"))
+    days = sales.groupBy(F.to_date("loaded_at").alias("day")).agg(F.count("*").alias("rows"), checksum.alias("checksum")).where("day is not null")
+    merged = current_version(spark, log)
+    new = days.join(spark.read.parquet(merged), days.columns, "left_anti") if merged else days
+    pending = [r["day"] for r in new.select("day").orderBy("day").collect()]
+    for i in range(0, len(pending), days_per_merge):
+        first, last = pending[i], pending[i : i + days_per_merge][-1]
         # A range on loaded_at itself reaches the Parquet reader, which skips row groups
         # outside the batch (the records arrive sorted by loaded_at).
-        start = F.lit(group[0].isoformat()).cast("timestamp_ntz")
-        end = F.lit((group[-1] + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
-        batch = sales.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-        table.merge(batch, [tokens[d] for d in group])
-    return table.current()
-
-
-def run_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
+        start = F.lit(first.isoformat()).cast("timestamp_ntz")
+        end = F.lit((last + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
+        merge_sales(sales.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)), table)
+        before = F.col("day") <= F.lit(last)
+        done = days.where(before)
+        if merged:
+            done = done.unionAll(spark.read.parquet(merged).where(~before))
+        publish_version(spark, done, log)
+    return current_sales(spark, table)
+
+
+def run_stream(spark: SparkSession, source_dir: str, table: str, checkpoint_path: str,
                file_pattern: str | None = None, max_files_per_trigger: int = 64) -> DataFrame:
     """Stream sale files from ``source_dir`` (those matching ``file_pattern``) into the stored
     table until all present files are read.
 
-    Progress is kept in ``checkpoint_path``; after a stop the stream restarts from it. An
-    epoch that comes twice is merged twice, which changes nothing, and a new checkpoint over
-    an existing table reads every file again, so no row depends on epoch numbers. Each
-    micro-batch reads up to ``max_files_per_trigger`` new files and adds one part to the
-    stored table.
+    Every micro-batch of up to ``max_files_per_trigger`` files leaves the current result as the
+    table. The stream's checkpoint keeps its progress; a batch that comes again after a stop
+    changes nothing, and neither does a new checkpoint over an existing table.
     """
-    table = SnapshotTable(spark, table_path)
     reader = spark.readStream.schema(PARCEL_SALES).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(source_dir)
 
-    def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
-        table.merge(batch, [f"epoch-{epoch_id:012d}"])
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        merge_sales(batch, table)
 
     query = (
-        stream.writeStream.foreachBatch(merge_epoch)
+        reader.parquet(source_dir)
+        .writeStream.foreachBatch(merge_batch)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    current = table.current()
-    if current is None:
-        return spark.createDataFrame([], PARCEL_SALES)
-    return current
+    return current_sales(spark, table)

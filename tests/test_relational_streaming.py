@@ -1,10 +1,12 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import relational
 from tessera.plans import sales as sales_plans
 from tessera.sources import fs
+from tessera.sources.saved import current_version
 from tessera.sources.schemas import PARCEL_SALES
 from tessera.streaming import latest_sales
 
@@ -41,32 +43,47 @@ def test_group_max_and_duplicates(spark):
     assert [(r["parcelid"], r["records"], r["ids"]) for r in got] == [(5, 3, [1, 2, 4])]
 
 
+def ids(df):
+    return sorted(r["id"] for r in df.collect())
+
+
+def stored_ids(spark, table):
+    """Ids in the files of the newest version, read as an ordinary table."""
+    return ids(spark.read.parquet(current_version(spark, table)))
+
+
 def test_upsert_by_day_equals_batch_and_resumes(spark, scratch):
     sales = _sales(spark)
-    table = f"{scratch}/table"
-    out = latest_sales.upsert_by_day(spark, sales, table, days_per_commit=1)
-    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
-    store = latest_sales.SnapshotTable(spark, table)
-    commits = len(store._commit_files())
-    # a rerun finds every day committed and changes nothing
-    again = latest_sales.upsert_by_day(spark, sales, table, days_per_commit=1)
-    assert len(store._commit_files()) == commits
-    assert sorted(r["id"] for r in again.collect()) == sorted(EXPECTED)
-    # replaying a committed batch by hand is idempotent
-    store.merge(sales.where(F.col("id") <= 3), ["replay"])
-    assert sorted(r["id"] for r in store.current().collect()) == sorted(EXPECTED)
-
-
-def test_parts_are_joined_after_many_commits(spark, scratch, monkeypatch):
-    monkeypatch.setattr(latest_sales, "MAX_PARTS", 2)
-    out = latest_sales.upsert_by_day(spark, _sales(spark), f"{scratch}/joined", days_per_commit=1)
-    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
-    assert len(latest_sales.SnapshotTable(spark, f"{scratch}/joined").last_commit()["parts"]) <= 2
+    out = latest_sales.upsert_by_day(sales, scratch)
+    assert ids(out) == stored_ids(spark, f"{scratch}/latest") == sorted(EXPECTED)
+    version = current_version(spark, f"{scratch}/latest")
+    # a rerun finds every day merged and changes nothing
+    assert ids(latest_sales.upsert_by_day(sales, scratch)) == sorted(EXPECTED)
+    assert current_version(spark, f"{scratch}/latest") == version
+    # nor does a batch that is merged again
+    assert ids(latest_sales.merge_sales(sales.where(F.col("id") <= 3), f"{scratch}/latest")) == sorted(EXPECTED)
 
 
-def test_grouped_commits_give_the_same_table(spark, scratch):
-    out = latest_sales.upsert_by_day(spark, _sales(spark), f"{scratch}/t2", days_per_commit=5)
-    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
+def test_a_stopped_run_goes_on_after_the_last_merged_day(spark, scratch, monkeypatch):
+    merge, merged = latest_sales.merge_sales, []
+
+    def stop_at_third(rows, table):
+        if len(merged) == 2:
+            raise RuntimeError("stopped")
+        merged.append(ids(rows))
+        return merge(rows, table)
+
+    monkeypatch.setattr(latest_sales, "merge_sales", stop_at_third)
+    with pytest.raises(RuntimeError):
+        latest_sales.upsert_by_day(_sales(spark), scratch)
+    assert merged == [[4], [1]]
+    monkeypatch.setattr(latest_sales, "merge_sales", lambda rows, table: merged.append(ids(rows)) or merge(rows, table))
+    assert ids(latest_sales.upsert_by_day(_sales(spark), scratch)) == sorted(EXPECTED)
+    assert merged[2:] == [[2], [3, 3], [5], [6], [7], [8]]
+
+
+def test_days_merged_together_give_the_same_table(spark, scratch):
+    assert ids(latest_sales.upsert_by_day(_sales(spark), scratch, days_per_merge=5)) == sorted(EXPECTED)
 
 
 def test_stream_restarts_from_checkpoint(spark, scratch):
@@ -79,17 +96,20 @@ def test_stream_restarts_from_checkpoint(spark, scratch):
     assert sorted(r["id"] for r in first.collect()) == [2, 3, 6]
     sales.where(F.col("id") >= 7).coalesce(1).write.parquet(f"{src}/part=3")
     second = latest_sales.run_stream(spark, f"{src}/*", f"{scratch}/st", f"{scratch}/ck", max_files_per_trigger=1)
-    # one epoch per file: two before the restart, one after
-    assert len(latest_sales.SnapshotTable(spark, f"{scratch}/st")._commit_files()) == 3
+    # one version per file: two before the restart, one after
+    assert len(fs.list_dirs(spark, f"{scratch}/st")) == 3
+    assert stored_ids(spark, f"{scratch}/st") == sorted(EXPECTED)
     assert sorted(r["id"] for r in second.collect()) == sorted(EXPECTED)
 
 
-def test_rows_that_arrive_later_on_a_committed_day_are_merged(spark, scratch):
-    sales, table = _sales(spark), f"{scratch}/grown"
-    latest_sales.upsert_by_day(spark, sales.where("id not in (3, 6)"), table)
+def test_days_that_grow_or_change_are_merged_again(spark, scratch):
+    sales = _sales(spark)
+    latest_sales.upsert_by_day(sales.where("id not in (3, 6)"), scratch, days_per_merge=9)
     more = spark.createDataFrame([(9, 50, 0.9, D(2016, 1, 1), T(2017, 5, 2, 23))], PARCEL_SALES)
-    out = latest_sales.upsert_by_day(spark, sales.unionByName(more), table)
-    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED | {9})
+    assert ids(latest_sales.upsert_by_day(sales.unionByName(more), scratch, days_per_merge=9)) == sorted(EXPECTED | {9})
+    # as many rows as before, but another sale
+    other = spark.createDataFrame([(10, 60, 0.9, D(2016, 1, 1), T(2017, 5, 2, 23))], PARCEL_SALES)
+    assert ids(latest_sales.upsert_by_day(sales.unionByName(other), scratch, days_per_merge=9)) == sorted(EXPECTED | {9, 10})
 
 
 def test_a_new_checkpoint_over_an_existing_table_loses_nothing(spark, scratch):
@@ -107,13 +127,11 @@ def test_stream_reads_a_table_that_is_a_folder(spark, scratch):
     assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
 
 
-def test_a_stop_while_writing_leaves_no_half_commit(spark, scratch):
-    table = f"{scratch}/stopped"
-    latest_sales.upsert_by_day(spark, _sales(spark), table)
+def test_a_stop_while_writing_leaves_the_version_before(spark, scratch):
+    latest_sales.upsert_by_day(_sales(spark), scratch, days_per_merge=9)
     # What a stopped write leaves behind, made up for the test.
-    fs.write_text(spark, f"{table}/commits/00000099.json.0.tmp", '{"seq": 9')
-    out = latest_sales.upsert_by_day(spark, _sales(spark), table)
-    assert sorted(r["id"] for r in out.collect()) == sorted(EXPECTED)
+    fs.write_text(spark, f"{scratch}/latest/v-99999999999999999999-0/part-0.parquet", "half a file")
+    assert ids(latest_sales.upsert_by_day(_sales(spark), scratch, days_per_merge=9)) == sorted(EXPECTED)
 
 
 def test_latest_rows_take_one_shuffle(spark):
