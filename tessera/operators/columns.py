@@ -45,7 +45,7 @@ def column_kind(dtype: T.DataType) -> str | None:
     """'object' for text, 'numeric' for integer and floating types, else None."""
     if isinstance(dtype, T.StringType):
         return "object"
-    if isinstance(dtype, INTEGRAL + FLOATING + (T.DecimalType,)):
+    if isinstance(dtype, INTEGRAL + FLOATING):
         return "numeric"
     return None
 

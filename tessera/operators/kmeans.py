@@ -405,6 +405,28 @@ def assign(df: DataFrame, fit: Fit, features: list[str] | None = None, column: s
     return tmp.withColumn(column, F.when(present, nearest(names, centres))).drop(*names)
 
 
+def separation(rows: DataFrame, features: list[str], centres: dict[int, np.ndarray]) -> DataFrame:
+    """``k``, ``inertia`` and ``silhouette`` of several clusterings of the same rows, in one scan.
+
+    A row's silhouette is how much nearer its own centre is than the next one, as a share of
+    the latter's distance; 0 where both are on the row. The mean over all rows is returned.
+    """
+
+    def measure(batches):
+        sums = {k: np.zeros(3) for k in centres}
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            for k, own in centres.items() if len(x) else ():
+                diff = x[:, None, :] - own[None]
+                near, following = np.partition(np.sqrt((diff * diff).sum(axis=2)), 1, axis=1)[:, :2].T
+                score = np.divide(following - near, following, out=np.zeros(len(x)), where=following > 0)
+                sums[k] += len(x), (near * near).sum(), score.sum()
+        yield pd.DataFrame([(k, *s) for k, s in sums.items()], columns=["k", "rows", "squares", "scores"])
+
+    measured = rows.select(*features).mapInPandas(measure, "k int, rows double, squares double, scores double")
+    return measured.groupBy("k").agg(F.sum("squares").alias("inertia"), (F.sum("scores") / F.sum("rows")).alias("silhouette"))
+
+
 def fixed_start_points(df: DataFrame, key: str, rank: Column, k: int, features: list[str]) -> np.ndarray:
     """The ``k`` rows with the smallest ``rank`` (ties by key) as starting centres, in that order."""
     rows = df.select(rank.alias("_r"), quoted(key).alias(key), *features).orderBy("_r", key).limit(k).collect()

@@ -52,6 +52,11 @@ def nulls_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.nulls_by_column(parcels(spark, data_dir))
 
 
+def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values of the property-record columns under headings for a report, most first."""
+    return profile.missing_report(parcels(spark, data_dir)).orderBy(F.desc("Missing Count"), "Attribute")
+
+
 def nulls_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing columns per property record (id excluded), worst first."""
     return profile.nulls_by_row(parcels(spark, data_dir), "id")
@@ -199,6 +204,11 @@ NULLS_BY_COLUMN_SQL = sq.union_all([
     for n, t in _FIELDS
 ])
 
+MISSING_VALUE_REPORT_SQL = (
+    'SELECT column_name AS "Attribute", num_rows_missing AS "Missing Count", percent_rows_missing AS "Missing Percentage" '
+    f"FROM ({NULLS_BY_COLUMN_SQL})"
+)
+
 NULLS_BY_ROW_SQL = (
     f"SELECT id, CAST({_MISSING_IN_ROW} AS INTEGER) AS num_cols_missing, "
     f"100.0 * ({_MISSING_IN_ROW}) / {len(_OTHERS)} AS percent_cols_missing FROM parcels"

@@ -11,12 +11,14 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.expressions import COUNTY_NAMES, recode
 from tessera.functions.missing import as_double_or_null, missing_count_expr
 from tessera.operators import association, kmeans, quantiles, scaling, sparsity, splits
+from tessera.operators.encoding import level_vectors
 from tessera.plans.property import ROW_KEY, SCALED_MEASURES, SPLIT_SEED, keyed_snapshot, property_clean
 from tessera.session import work_dir
 from tessera.sources.saved import publish_version, result_key
@@ -97,6 +99,40 @@ def property_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled.select("id", "sale_id", "split", "logerror", *SCALED_MEASURES, indicators.alias("indicators"))
 
 
+def ridge(train: DataFrame, vector: str, label: str, penalty: float = 1.0) -> LinearRegressionModel:
+    """The linear model with the least sum of squared errors plus ``penalty`` times its squared weights."""
+    n, spread = train.agg(F.count("*"), F.stddev_samp(label)).first()
+    # Spark averages the errors, and scales the penalty by the label's deviation.
+    fit = LinearRegression(featuresCol=vector, labelCol=label, regParam=penalty * (spread or 0.0) / n, standardization=False, solver="l-bfgs", tol=1e-14, maxIter=5000)
+    return fit.fit(train)
+
+
+def property_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log error predicted from all features, with an indicator for every text level, and by its mean.
+
+    Writes the features' places, a vector of them per row, the model's weights, and the root mean
+    squared error per split.
+    """
+    folder = _folder(spark, data_dir, "property_error_model")
+    rows = property_features(spark, data_dir)
+    vectors, names = level_vectors(rows, _train(rows), SCALED_MEASURES, "indicators", "features")
+    vectors = publish_version(spark, vectors.select("id", "sale_id", "split", "logerror", *SCALED_MEASURES, "features"), f"{folder}/vectors")
+    complete = reduce(lambda a, b: a & b, [F.col(m).isNotNull() for m in SCALED_MEASURES])
+    used = _train(vectors).where(complete)
+    model = ridge(used, "features", "logerror")
+    weights = [(None, "intercept", float(model.intercept))] + [(i, n, float(w)) for i, (n, w) in enumerate(zip(names, model.coefficients.toArray()))]
+    publish_version(spark, spark.createDataFrame(weights, "place int, feature string, weight double"), f"{folder}/model")
+    baseline = used.agg(F.avg("logerror")).first()[0]
+    out = model.transform(vectors).select(
+        "id", "sale_id", "split", "logerror", F.lit(baseline).cast("double").alias("baseline"), F.when(complete, F.col("prediction")).alias("prediction")
+    )
+    errors = out.where("prediction is not null").groupBy("split").agg(
+        *[F.sqrt(F.avg((F.col(m) - F.col("logerror")) ** 2)).alias(m) for m in ("baseline", "prediction")]
+    )
+    publish_version(spark, errors, f"{folder}/errors")
+    return out
+
+
 def property_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows with their cluster by place, size and value; NULL if one of these is missing.
 

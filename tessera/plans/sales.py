@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import outliers, quantiles, relational
+from tessera.operators import outliers, quantiles, relational, summaries
 from tessera.session import work_dir
 from tessera.sources import fs
-from tessera.sources.saved import publish_version, result_key
+from tessera.sources.saved import current_version, publish_version, result_key
 from tessera.sources.schemas import CODE_TABLES
 from tessera.sources.tables import check_stored_schema, read_table, table_path
 from tessera.streaming import latest_sales
@@ -144,6 +144,40 @@ def sale_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_sales.run_stream(spark, folder, f"{base}/table", f"{base}/checkpoint", file_pattern=pattern)
 
 
+def sale_profile_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of all sale records that had arrived by the end of each month, kept as a stored table.
+
+    Every arrival month is summed up once and merged with the profile before it. A rerun reads
+    only the newest month again, which may have grown, and later ones.
+    """
+    folder = _store_path(spark, "sale_profile", data_dir)
+    stored, rows = current_version(spark, folder), sales(spark, data_dir).where("loaded_at is not null")
+    before = None
+    if stored:
+        before = spark.read.parquet(stored)
+        newest = before.agg(F.max("batch")).first()[0]
+        if newest is not None:
+            rows = rows.where(F.col("loaded_at") >= F.lit(newest.isoformat()).cast("timestamp_ntz"))
+            before = before.where(F.col("batch") < F.lit(newest))
+    filled = ["transactiondate", "logerror"]
+    months = rows.withColumn("_month", F.trunc(F.to_date("loaded_at"), "month"))
+    new = summaries.summarise(months, "_month", "logerror", "parcelid", filled)
+    if before is None:
+        profile = summaries.running(new, len(filled))
+    else:
+        last = before.orderBy(F.desc("batch")).limit(1)
+        merged = summaries.running(last.unionByName(new), len(filled))
+        profile = before.unionByName(merged.join(last.select("batch"), "batch", "left_anti"))
+    profile = publish_version(spark, profile, folder)
+    n = F.col("n")
+    return profile.select(
+        F.col("batch").alias("month"), "rows", F.col("missing")[0].alias("undated"), F.col("missing")[1].alias("missing"), "mean",
+        F.when(n > 1, F.sqrt(F.col("squares") / (n - 1))).alias("std"), F.col("least").alias("min"), F.col("greatest").alias("max"),
+        F.when(n > 0, F.kll_sketch_get_quantile_double("order", F.lit(0.5))).alias("median"),
+        F.hll_sketch_estimate("keys").alias("distinct_parcels"),
+    )
+
+
 # DuckDB reference SQL over the same tables, stating what the jobs above return.
 
 _LATEST_ROWS = (

@@ -223,15 +223,34 @@ def cluster_as_target(spark: SparkSession, data_dir: str) -> DataFrame:
                         "segment", excluded=FEATURES)
 
 
+def _scaled_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All shoppers with every feature present, scaled over these rows."""
+    used = kmeans.feature_rows(shoppers(spark, data_dir), KEY, FEATURES)
+    return scaling.apply_minmax(used, scaling.fit_minmax(used, FEATURES))
+
+
 def shopper_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per k = 2..11: centres (scaled), members and inertia of each cluster."""
-    df = shoppers(spark, data_dir)
-    used = kmeans.feature_rows(df, KEY, FEATURES)
-    scaled = scaling.apply_minmax(used, scaling.fit_minmax(used, FEATURES))
-    fits = kmeans.fit_many(scaled, KEY, FEATURES, list(range(2, 12)), KMEANS_SEED, N_INIT)
-    rows = [(k, *row) for k, fit in sorted(fits.items()) for row in fit.centres_rows()]
-    cols = ", ".join(f"{f} double" for f in FEATURES)
-    return spark.createDataFrame(rows, f"k int, cluster int, {cols}, members bigint, inertia double")
+    """Per k = 2..11: centres (scaled), members and inertia of each cluster. The fits are saved."""
+
+    def fit() -> DataFrame:
+        fits = kmeans.fit_many(_scaled_shoppers(spark, data_dir), KEY, FEATURES, ELBOW_KS, KMEANS_SEED, N_INIT)
+        rows = [(k, *row) for k, fit in sorted(fits.items()) for row in fit.centres_rows()]
+        cols = ", ".join(f"{f} double" for f in FEATURES)
+        return spark.createDataFrame(rows, f"k int, cluster int, {cols}, members bigint, inertia double")
+
+    key = f"elbow {MODEL_VERSION}\n" + fs.fingerprint(spark, [table_path(data_dir, "shoppers")])
+    return saved_result(spark, work_dir(spark, "segment_models"), key, fit)
+
+
+def shopper_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clearly each k = 2..11 separates the shoppers, and the k that does so best."""
+    centres: dict[int, list] = {}
+    for r in shopper_elbow_curve(spark, data_dir).orderBy("k", "cluster").collect():
+        centres.setdefault(r["k"], []).append([r[f] for f in FEATURES])
+    scores = kmeans.separation(_scaled_shoppers(spark, data_dir), FEATURES, {k: np.array(c) for k, c in centres.items()}).collect()
+    best = min(scores, key=lambda r: (-r["silhouette"], r["k"]))["k"] if scores else None
+    rows = [(r["k"], centres[r["k"]], r["inertia"], r["silhouette"], r["k"] == best) for r in sorted(scores)]
+    return spark.createDataFrame(rows, "k int, centres array<array<double>>, inertia double, silhouette double, chosen boolean")
 
 
 def segment_profile_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,12 +60,6 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Text describing every file under ``paths``: name, size and modification time."""
     parts = []

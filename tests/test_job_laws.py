@@ -1,10 +1,11 @@
 """Laws that the seeded jobs keep, and the tables that they write beside their result."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import flowers, parcel_profile, points, sales, segments, shoppers
+from tessera.plans import flowers, parcel_profile, points, property, sales, segments, shoppers
 from tessera.session import work_dir
 from tessera.sources.saved import current_version, result_key
 
@@ -114,4 +115,50 @@ def test_sketches_are_close_to_exact_answers(spark, sf001):
     errors = np.sort(sales.sales(spark, sf001).select("logerror").dropna().toPandas()["logerror"])
     for r in sales.logerror_quantiles_approx(spark, sf001).collect():
         low, high = (np.searchsorted(errors, r["value"], side) / len(errors) for side in ("left", "right"))
-        assert low - 0.002 <= r["p"] <= high + 0.002
+        assert low - 0.001 <= r["p"] <= high + 0.001
+
+
+def test_segment_count_follows_from_shoppers_and_centres(spark, sf001):
+    curve = segments.shopper_elbow_curve(spark, sf001).toPandas()
+    x = segments._scaled_shoppers(spark, sf001).select(segments.FEATURES).toPandas().to_numpy()
+    rows = segments.shopper_segment_count(spark, sf001).collect()
+    assert [r["k"] for r in rows] == list(range(2, 12))
+    for r in rows:
+        own = curve[curve["k"] == r["k"]].sort_values("cluster")
+        assert np.allclose(own[segments.FEATURES], r["centres"]) and own["members"].min() > 0 and own["members"].sum() == len(x)
+        labels = ((x[:, None, :] - np.array(r["centres"])[None]) ** 2).sum(-1).argmin(1)
+        assert np.allclose([x[labels == j].mean(0) for j in range(r["k"])], r["centres"])
+        near, following = np.sort(np.sqrt(((x[:, None, :] - np.array(r["centres"])[None]) ** 2).sum(-1)), axis=1)[:, :2].T
+        assert r["inertia"] == pytest.approx((near**2).sum()) and r["inertia"] == pytest.approx(own["inertia"].sum())
+        assert r["silhouette"] == pytest.approx(((following - near) / following).mean())
+    best = max(rows, key=lambda r: (r["silhouette"], -r["k"]))
+    assert [r["k"] for r in rows if r["chosen"]] == [best["k"]]
+
+
+def test_properties_are_scaled_within_each_split(spark, sf01):
+    out = property.property_minmax_per_split(spark, sf01).toPandas()
+    for _, rows in out.groupby("split"):
+        for measure in property.SCALED_MEASURES:
+            if measure in out and rows[measure].nunique() > 1:
+                assert rows[measure].min() == 0 and rows[measure].max() == 1
+
+
+def test_sale_profile_grows_by_months(spark, sf001, scratch):
+    days = sales.sales(spark, sf001)
+    exact = days.toPandas()
+    early = f"{scratch}/data"
+    days.where("loaded_at < timestamp_ntz'2017-03-10'").write.parquet(f"{early}/parcel_sales.parquet/part=1")
+    first = sales.sale_profile_to_date(spark, early).collect()
+    days.where("loaded_at >= timestamp_ntz'2017-03-10'").write.parquet(f"{early}/parcel_sales.parquet/part=2")
+    grown = {r["month"]: r for r in sales.sale_profile_to_date(spark, early).collect()}
+    assert [grown[r["month"]] for r in first[:-1]] == first[:-1]
+    for month, r in grown.items():
+        upto = exact[exact["loaded_at"].dt.to_period("M") <= pd.Period(month, "M")]
+        errors = np.sort(upto["logerror"].dropna())
+        assert (r["rows"], r["undated"], r["missing"]) == (len(upto), upto["transactiondate"].isna().sum(), upto["logerror"].isna().sum())
+        assert (r["mean"], r["std"]) == (pytest.approx(errors.mean()), pytest.approx(errors.std(ddof=1)))
+        assert (r["min"], r["max"]) == (errors[0], errors[-1])
+        low, high = (np.searchsorted(errors, r["median"], side) / len(errors) for side in ("left", "right"))
+        assert low - 0.01 <= 0.5 <= high + 0.01
+        assert r["distinct_parcels"] == pytest.approx(upto["parcelid"].nunique(), rel=0.05)
+    assert len(grown) == exact["loaded_at"].dt.to_period("M").nunique()

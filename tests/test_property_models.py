@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import association
+from tessera.operators.encoding import level_vectors
 from tessera.plans import property_models as pm
 from tessera.session import work_dir
 from tessera.sources.saved import current_version, result_key
@@ -86,3 +87,28 @@ def test_explained_variance(spark):
     assert (got["kind"]["kind"], got["kind"]["groups"]) == ("categorical", 2)
     assert got["kind"]["explained"] == pytest.approx(share)
     assert got["kind"]["f_value"] == pytest.approx(share / (1 - share) * 58)
+
+
+def test_error_model_is_the_exact_ridge_solution(spark, sf01):
+    got = pm.property_error_model(spark, sf01).toPandas().set_index(["id", "sale_id"]).sort_index()
+    folder = work_dir(spark, "property_error_model", result_key(sf01))
+    rows = spark.read.parquet(current_version(spark, f"{folder}/vectors")).toPandas().set_index(["id", "sale_id"]).sort_index()
+    x, y = np.array([v.toArray() for v in rows["features"]]), rows["logerror"].to_numpy()
+    complete = ~np.isnan(x).any(axis=1)
+    used = complete & (rows["split"] == "train").to_numpy()
+    centre, mean = x[used].mean(axis=0), y[used].mean()
+    a = x[used] - centre
+    weights = np.linalg.solve(a.T @ a + np.eye(a.shape[1]), a.T @ (y[used] - mean))
+    assert np.allclose(got["prediction"][complete], ((x - centre) @ weights + mean)[complete], atol=1e-6)
+    assert got["prediction"][~complete].isna().all() and np.allclose(got["baseline"], mean)
+    assert spark.read.parquet(current_version(spark, f"{folder}/model")).count() == x.shape[1] + 1
+
+
+def test_level_vectors_take_any_number_of_levels(spark):
+    df = spark.createDataFrame([(i, float(i), [f"l{i}", "all"]) for i in range(1500)] + [(1500, None, [])], "id long, x double, levels array<string>")
+    out, names = level_vectors(df, df.where("id < 1400"), ["x"], "levels", "v")
+    assert len(names) == 1402 and names[:2] == ["x", "all"]
+    rows = {r["id"]: r["v"] for r in out.collect()}
+    assert [names[i] for i in rows[7].indices] == ["x", "all", "l7"] and list(rows[1450].indices) == [0, 1] and math.isnan(rows[1500][0])
+    plain, names = level_vectors(df.where("id = 1500"), df.where("id = 1500"), ["x"], "levels", "v")
+    assert names == ["x"] and plain.count() == 1

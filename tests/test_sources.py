@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources import fs
+from tessera.sources import csv, fs
 from tessera.sources.csv import read_csv, read_exported_csv, write_csv
 from tessera.sources.saved import cached_sql, current_version, publish_version, saved_result
 from tessera.sources.schemas import SHOPPERS
@@ -86,3 +86,27 @@ def test_wrong_stored_types_fail(spark, scratch):
     spark.range(3).selectExpr("cast(id as int) id", "id parcelid").write.parquet(f"{scratch}/parcel_sales.parquet")
     with pytest.raises(TypeError, match="logerror"):
         check_stored_schema(spark, scratch, "parcel_sales")
+
+
+def test_types_are_found_from_all_values(spark, scratch):
+    columns = {
+        "whole": ["1", "-20", None], "number": ["1", "2.50", "-3.0E-5"], "too_long": ["12345678901234567", "0.5", None],
+        "code": ["007", "12", "13"], "day": ["2017-01-31", None, "2016-02-29"], "no_day": ["2017-02-30", "2017-01-01", None],
+        "moment": ["2017-01-31 10:00:00.123456", "2017-01-31", None], "text": ["a, \"b\"\nc", "1", "NaN"], "nothing": [None, "", "NaN"],
+    }
+    texts = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns))
+    csv.write_csv(texts.limit(1), f"{scratch}/files/day=1")
+    csv.write_csv(texts.exceptAll(texts.limit(1)), f"{scratch}/files/day=2")
+    got = csv.read_csv_inferring_types(spark, f"{scratch}/files")
+    types = ["bigint", "double", "string", "string", "date", "string", "timestamp_ntz", "string", "string"]
+    assert got.dtypes == list(zip(columns, types))
+    first = got.where("whole = 1").first()
+    assert (first["number"], first["text"], str(first["moment"])) == (1.0, 'a, "b"\nc', "2017-01-31 10:00:00.123456")
+    assert got.count() == 3 and got.where("nothing is null").count() == 3
+
+
+def test_files_with_columns_in_another_order_are_refused(spark, scratch):
+    csv.write_csv(spark.createDataFrame([(1, 2)], "a int, b int"), f"{scratch}/files/1")
+    csv.write_csv(spark.createDataFrame([(1, 2)], "b int, a int"), f"{scratch}/files/2")
+    with pytest.raises(Exception, match="header"):
+        csv.read_csv_inferring_types(spark, f"{scratch}/files").collect()
