@@ -23,7 +23,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.common import written
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A tag that is never closed ends before the next one, so every character is looked at once or twice.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<)|\Z)",
+    re.S,
+)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style noscript template textarea title iframe svg math object canvas noframes xmp".split())
@@ -54,6 +59,8 @@ _CLOSED_BY = {
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
+# Elements nested deeper than this count as part of the one around them, as in browsers.
+_DEEPEST = 512
 _DIGITS = re.compile(r"\d+")
 _WORDS = re.compile(r"[a-z]+")
 _WORD = re.compile(r"\w")
@@ -155,7 +162,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int, bool]]:
             continue
         if tag not in _INLINE:
             end_block()
-        if tag in _VOID:
+        if tag in _VOID or len(stack) == _DEEPEST:
             continue
         ends = _CLOSED_BY.get(tag) or ({"p"} if tag in _ENDS_PARAGRAPH else set())
         if ends:
