@@ -44,11 +44,27 @@ def fits(value: object, schema: object) -> bool:
     return True
 
 
+def keeps(value: object, schema: object) -> bool:
+    """Whether a value fits a schema; nothing fits a schema that makes no sense."""
+    try:
+        return fits(value, schema)
+    except (ArithmeticError, AttributeError, RecursionError, TypeError, ValueError):
+        return False
+
+
+def _schema(text: str | None) -> object:
+    """A tool's schema; unreadable text lets nothing pass."""
+    try:
+        return json.loads(text or "{}")
+    except (ValueError, RecursionError):
+        return False
+
+
 def _arguments(text: str | None) -> tuple[object, bool]:
     """Parsed arguments, and whether they could be parsed; unreadable text stays a string."""
     try:
         value = json.loads(text or "{}")
-        canonical(value)
+        canonical(value).encode()
         return value, True
     except (ValueError, RecursionError):
         return text, False
@@ -100,7 +116,7 @@ def _format(schemas: dict[str, object]):
     def chat(conv_id: int, rows: list[dict]) -> tuple:
         for r in rows:
             r["parsed"], readable = _arguments(r["arguments"]) if r["is_call"] else (None, True)
-            r["valid"] = readable and r["name"] in schemas and fits(r["parsed"], schemas[r["name"]]) if r["is_call"] else True
+            r["valid"] = readable and r["name"] in schemas and keeps(r["parsed"], schemas[r["name"]]) if r["is_call"] else True
         messages = []
         for r in _ordered(rows):
             message = {"role": r["role"] or "", "content": r["text"] or ""}
@@ -139,11 +155,11 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     else a call. Results are joined to calls by conversation and id; of calls with the same id
     the first counts. A result without a call stays at its turn as not linked. ``tools``
     (``name``, ``parameters`` as a JSON schema) lists what may be called and is small, as it
-    is part of every prompt; unknown tools, unreadable arguments and arguments that break the
-    schema make a call invalid, which keeps it but marks it. NULL texts and roles are empty;
+    is part of every prompt; unknown tools, unreadable arguments or schemas and arguments that
+    break the schema make a call invalid, which keeps it but marks it. NULL texts and roles are empty;
     rows with equal turns are ordered by role, id and text.
     """
-    schemas = {r["name"]: json.loads(r["parameters"] or "{}") for r in tools.where("name is not null").collect()}
+    schemas = {r["name"]: _schema(r["parameters"]) for r in tools.where("name is not null").collect()}
     rows = messages.select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn", "role", "text", "call_id", "name", "arguments",
         (F.col("call_id").isNotNull() & F.col("role").eqNullSafe("tool")).alias("is_result"),
