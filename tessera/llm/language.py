@@ -34,7 +34,7 @@ def present_ngrams(text: str | None) -> np.ndarray:
     Letters are compared in lower case; everything between words counts as one space.
     """
     words = _NOT_LETTERS.sub(" ", text or "").strip().lower()
-    if not words:
+    if not any(map(str.isalpha, words)):  # numerals such as ½ are neither letters nor digits
         return np.empty(0, dtype="int64")
     codes = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype("uint32")
     found, gram = [], np.zeros(len(codes), dtype="uint32")

@@ -1,4 +1,5 @@
 import json
+import time
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,30 @@ def test_chats_link_calls_to_results_and_order_them(spark):
     assert '"arguments":{"days":2,"place":"Ö"}' in got[1]["chat"]
     assert got[2]["chat"] == '[{"content":"","role":""}]' and got[3]["n_invalid"] == 1
     assert fits(3, {"type": ["string", "integer"]}) and not fits(True, {"type": "integer"}) and not fits([1, "a"], {"items": {"type": "number"}})
+
+
+def test_broken_pages_take_linear_time():
+    start = time.time()
+    # Tags that are never closed, made up for the test.
+    for piece in ("<a ", '<p title="x ', "<p title='x <b \"", "<div>x", "</div>", "<b><p>", "<!"):
+        pages.blocks(piece * (400_000 // len(piece)))
+    assert time.time() - start < 60
+    assert [text for _, text, *_ in pages.blocks("<p>one <b two</b> three<p class=x")] == ["one three"]
+
+
+def test_bad_calls_and_schemas_are_marked_invalid(spark):
+    # Calls and tools made up for the test.
+    calls = [(1, i, "assistant", "", f"c{i}", name, text) for i, (name, text) in enumerate(
+        [("a", '{"x": "\\ud800"}'), ("a", '{"x": 1}'), ("b", '{"x": 1}'), ("c", "{}"), ("a", "[" * 5000), ("d", "{}")])]
+    columns = "conv_id long, turn int, role string, text string, call_id string, name string, arguments string"
+    bounds = '{"properties": {"x": {"minimum": "low"}}}'
+    tools = spark.createDataFrame([("a", "{}"), ("b", bounds), ("c", "{not json"), ("d", None)], "name string, parameters string")
+    chat = format_chats(spark.createDataFrame(calls, columns), tools).first()
+    valid = [m["call"]["valid"] for m in json.loads(chat["chat"])]
+    assert valid == [False, True, False, False, False, True] and chat["n_invalid"] == 4
+
+
+def test_texts_without_letters_have_no_ngrams():
+    for text in ("½ ²", "①②③", "12 _ !", "", None):
+        assert not len(language.present_ngrams(text))
+    assert len(language.present_ngrams("½ a"))
