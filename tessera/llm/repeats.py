@@ -71,7 +71,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of a text's anchors, their hashes and hashes of their surroundings."""
     raw = np.frombuffer(text, dtype="uint8")
     if len(raw) < SHORTEST:
-        return np.empty(0, dtype="int64"), np.empty(0, dtype="uint64"), np.empty(0, dtype="uint32")
+        return np.empty(0, dtype="int64"), np.empty(0, dtype="uint64"), np.empty(0, dtype="uint64")
     up, down = _powers(1 << max(16, len(raw).bit_length()))
     sums = np.concatenate([np.zeros(1, dtype="uint64"), np.cumsum(_BYTES[raw] * up[: len(raw)])])
     hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(raw) - ANCHOR + 1])
@@ -81,7 +81,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.flatnonzero(_slide(lowest, width, np.maximum) == hashes)
     start, end = np.maximum(at - _REACH, 0), np.minimum(at + SHORTEST, len(raw))
     around = mix((sums[end] - sums[start]) * down[start] + (at - start).astype("uint64"))
-    return at, hashes[at], (around >> np.uint64(32)).astype("uint32")
+    return at, hashes[at], around
 
 
 def _shard_of(doc: np.ndarray, shards: int) -> np.ndarray:
@@ -114,7 +114,8 @@ def _find_anchors(shards: int):
             at, hashes, around = (np.concatenate(p) for p in zip(*found))
             # Of equal anchors in equal surroundings only the first document's need to travel.
             order = np.lexsort((doc, around, hashes))
-            same = (np.diff(hashes[order], prepend=0) == 0) & (np.diff(around[order].astype("int64"), prepend=-1) == 0)
+            same = np.zeros(len(order), dtype=bool)
+            same[1:] = (np.diff(hashes[order]) == 0) & (np.diff(around[order]) == 0)
             head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
             later = np.zeros(len(order), dtype=bool)
             later[order] = doc[order] > doc[order[head]]
