@@ -28,6 +28,37 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Bits of a membership filter, and of each of its parts: 16 MB in all.
+_FILTER_BITS, _PART_BITS = 2**27, 2**15
+
+
+def _maybe_among(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_among``: false only if their ``key`` is surely not in ``members``.
+
+    The members' hashes set bits in a table of at most 16 MB, which is broadcast. Rows so stay
+    where they are, whatever the number of members.
+    """
+    bit = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(_FILTER_BITS))
+    part, place = F.floor(bit / _PART_BITS).cast("int"), (bit % _PART_BITS).cast("int")
+    bits = members.select(part.alias("_part"), place.alias("_place")).groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    placed = rows.withColumns({"_part": part, "_place": place}).join(F.broadcast(bits), "_part", "left")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(F.col("_place") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    among = F.coalesce(F.getbit(byte, F.col("_place") % 8) == 1, F.lit(False))
+    return placed.withColumn("_among", among).drop("_part", "_place", "_bits")
+
+
+def rows_of(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``members`` by ``key``; only rows that may have a partner are shuffled."""
+    return _maybe_among(rows, members, key).where("_among").drop("_among").join(members, key)
+
+
+def rows_without(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``members``; only rows that may be are shuffled."""
+    marked = _maybe_among(rows, members, key)
+    kept = marked.where("_among").join(members.select(key), key, "left_anti").select(rows.columns)
+    return marked.where("not _among").select(rows.columns).unionAll(kept)
+
+
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """True for rows whose crc32 of the key's text leaves the remainder ``fold``."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import written
+from tessera.llm.common import rows_of, written
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import mix, shingle_hashes
 
@@ -247,7 +247,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     groups = written(groups.select(F.col("node").alias("doc"), "component"), "groups")
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = written(groups.join(sizes, "component").join(same.select("doc", "copies"), "doc"), "members")
-    blocks = members.join(texts.withColumnRenamed("doc_id", "doc"), "doc").mapInPandas(
+    blocks = rows_of(texts.withColumnRenamed("doc_id", "doc"), members, "doc").mapInPandas(
         _block_rows, "component long, first int, second int, side int, doc long, copies long, shingles binary"
     )
     compared = written(

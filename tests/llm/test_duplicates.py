@@ -2,12 +2,15 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
+
 from tessera.llm.decontamination import find_items
 from tessera.llm.fingerprints import fingerprint_texts, fingerprints_within, likeness
 from tessera.llm.components import connected_components
 from tessera.llm.jaccard_join import _candidate_links, similar_documents, sketch
 from tessera.llm.shingles import shingle_hashes
-from tessera.llm.repeats import ANCHOR, _by_anchor, common_prefix_intervals, maximal_repeats, remove_repeats
+from tessera.llm.common import rows_of, rows_without
+from tessera.llm.repeats import ANCHOR, _by_anchor, anchors, common_prefix_intervals, maximal_repeats, remove_repeats
 from pyspark.sql import functions as F
 
 
@@ -143,3 +146,34 @@ def test_equal_anchors_are_compared_together():
     parts = _by_anchor(quotes, column)
     assert len(parts) > 1 and sorted(np.concatenate(parts)) == list(range(len(quotes)))
     assert sum(len(set(kind[part])) for part in parts) == len(set(kind))
+
+
+def test_different_surroundings_of_anchors_have_different_hashes():
+    raw = np.random.default_rng(0).integers(32, 127, 10_000_000, dtype="uint8")
+    _, hashes, around = anchors(raw.tobytes())
+    assert len(np.unique(around)) == len(np.unique(hashes)) == len(around) > 400_000
+
+
+def test_rows_are_split_by_members_without_moving_the_others(spark):
+    rows = spark.createDataFrame([(i if i else None, f"t{i}") for i in range(3000)], "doc_id long, text string").withColumn("place", F.lit("x"))
+    members = spark.createDataFrame([(i, -i) for i in range(0, 6000, 7)], "doc_id long, n long")
+    wanted = {i for i in range(7, 3000, 7)}
+    assert {r["doc_id"]: r["n"] for r in rows_of(rows, members, "doc_id").collect()} == {i: -i for i in wanted}
+    rest = rows_without(rows, members, "doc_id")
+    assert rest.columns == rows.columns and {r["doc_id"] for r in rest.collect()} == {None, *range(1, 3000)} - wanted
+    assert rows_without(rows, members.limit(0), "doc_id").count() == 3000
+
+
+def test_pipeline_stages_leave_clean_documents_alone(spark, scratch):
+    spark.createDataFrame([(1, "Paris"), (2, " ".join(f"question{i}" for i in range(20)))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    draw = random.Random(9)
+    passage = sentences(draw, 60)
+    texts = ["Paris is nice", "x " + " ".join(f"question{i}" for i in range(20)), f"first {passage}", f"\ufffd other {passage} end é", None, ""]
+    docs = spark.createDataFrame([(i, t, None, "s", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4, 5]
+    cut = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
+    assert cut[2] == texts[2] and cut[3].startswith("\ufffd other") and len(cut[3]) < 30 and cut[0] == texts[0]
+    one = corpus_pipeline.keep_one_of_similar(spark, docs.unionAll(docs.where("doc_id = 2").withColumn("doc_id", F.lit(9).cast("long"))), scratch)
+    assert sorted(r["doc_id"] for r in one.collect()) == [0, 1, 2, 4]
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs.limit(0), scratch).count() == 0
