@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.llm import decontamination, jaccard_join, language, packing, repeats
-from tessera.llm.common import written
+from tessera.llm.common import rows_without, written
 from tessera.sources.tables import read_table
 
+FEWEST_LEAKED_WORDS = 8
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing ``lang`` is filled in.
@@ -29,26 +33,38 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every near-duplicate class."""
+    """The first document of every near-duplicate class.
+
+    Texts without words, NULL included, are copies of each other.
+    """
     classes = jaccard_join.similar_documents(docs)
-    others = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    others = written(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"), "near-duplicates")
+    return rows_without(docs, others, "doc_id")
+
+
+@F.pandas_udf(StringType())
+def whole_characters(kept: pd.Series) -> pd.Series:
+    """Text of UTF-8 bytes; what a cut left of a split character is dropped."""
+    return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those that held nothing else go."""
     cut = repeats.remove_repeats(docs).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    # A cut can split a character; what is left of it is dropped.
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.size("removed") > 0, whole).otherwise(F.col("kept").cast("string"))
+    text = F.coalesce(whole_characters(F.when(F.size("removed") > 0, F.col("kept"))), F.col("kept").cast("string"))
     texts = cut.select("doc_id", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item of eight words or more.
+
+    Shorter items are names and common phrases, which do not tell that a document holds a test.
+    """
+    items = read_table(spark, data_dir, "benchmark")
+    long_enough = items.where(F.size(decontamination.words_of(F.col("text"))) >= FEWEST_LEAKED_WORDS)
+    leaks = written(decontamination.find_items(docs, long_enough).select("doc_id").distinct(), "leaks")
+    return rows_without(docs, leaks, "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
