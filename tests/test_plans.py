@@ -22,11 +22,12 @@ def test_split_is_a_projection(spark):
     assert "Window" not in text and "Sort" not in text and "Exchange" not in text
 
 
-def test_latest_has_no_window_and_combines_map_side(spark, sf001):
+def test_latest_rows_are_limited_before_their_only_shuffle(spark, sf001):
     sales = spark.read.parquet(f"{sf001}/parcel_sales.parquet")
     text = plan(relational.latest_per_key(sales, "parcelid", "transactiondate"))
-    assert "Window" not in text
-    assert text.count("HashAggregate") >= 4
+    tree = text[: text.index("(1) ")]
+    assert tree.count("Exchange") == 1 and tree.count("WindowGroupLimit") == 2
+    assert tree.rindex("WindowGroupLimit") > tree.index("Exchange")
 
 
 def test_scans_are_pruned_and_filtered(spark, sf001):
@@ -34,7 +35,8 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     assert "ReadSchema: struct<id:bigint,fips:bigint>" in text
     snap = plan(property.build_snapshot(spark, sf001))
     assert "IsNotNull(latitude)" in snap and "IsNotNull(longitude)" in snap
-    assert "LessThanOrEqual(transactiondate,2017-12-31)" in snap
+    # the cutoff applies to a parcel's latest sale, so all dates are read, but only once
+    assert "IsNotNull(transactiondate)" in snap and snap.count("parcel_sales.parquet]") == 1
 
 
 def test_cluster_labels_stay_in_the_jvm(spark):
