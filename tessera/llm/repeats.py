@@ -40,6 +40,7 @@ _PACKED = "kind int, at int, data binary"
 _SURE, _ASKED = 0, 1
 # Surroundings whose suffixes are sorted at a time; a suffix array takes some 10 KB for each.
 _QUOTES = 10_000
+_TEXT_CHUNK = 8_000_000
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
@@ -106,10 +107,9 @@ def _surroundings(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _find_anchors(shards: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        # Some megabytes of text at a time bound the memory that anchors take.
+        for batch in (part for b in batches for _, part in b.groupby(b["text"].str.len().cumsum() // _TEXT_CHUNK)):
             found = [anchors(text.encode("utf-8", "surrogatepass")) for text in batch["text"]]
-            if not found:
-                continue
             doc = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
             at, hashes, around = (np.concatenate(p) for p in zip(*found))
             # Of equal anchors in equal surroundings only the first document's need to travel.
