@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tessera.llm import decontamination, jaccard_join, language, packing, repeats
 from tessera.llm.common import rows_without, written
@@ -42,16 +40,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return rows_without(docs, others, "doc_id")
 
 
-@F.pandas_udf(StringType())
-def whole_characters(kept: pd.Series) -> pd.Series:
-    """Text of UTF-8 bytes; what a cut left of a split character is dropped."""
-    return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore")
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those that held nothing else go."""
-    cut = repeats.remove_repeats(docs).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
-    text = F.coalesce(whole_characters(F.when(F.size("removed") > 0, F.col("kept"))), F.col("kept").cast("string"))
+    # A cut can split a character, whose rest becomes a replacement character and is dropped.
+    # Those of the text itself stand aside meanwhile, as a code point that no text uses.
+    marked = docs.withColumn("text", F.translate("text", "\ufffd", "\ufdd0"))
+    cut = repeats.remove_repeats(marked).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
+    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    text = F.translate(F.when(F.size("removed") > 0, whole).otherwise(F.col("kept").cast("string")), "\ufdd0", "\ufffd")
     texts = cut.select("doc_id", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").select(docs.columns)
 
