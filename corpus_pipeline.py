@@ -44,10 +44,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Documents without the passages that earlier ones hold; those that held nothing else go."""
     # A cut can split a character, whose rest becomes a replacement character and is dropped.
     # Those of the text itself stand aside meanwhile, as a code point that no text uses.
-    marked = docs.withColumn("text", F.translate("text", "\ufffd", "\ufdd0"))
+    marked = docs.withColumn("text", F.replace("text", F.lit("\ufffd"), F.lit("\ufdd0")))
     cut = repeats.remove_repeats(marked).where((F.length("kept") > 0) | (F.col("n_bytes") == 0))
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.translate(F.when(F.size("removed") > 0, whole).otherwise(F.col("kept").cast("string")), "\ufdd0", "\ufffd")
+    text = F.when(F.size("removed") > 0, whole).otherwise(F.col("kept").cast("string"))
+    text = F.replace(text, F.lit("\ufdd0"), F.lit("\ufffd"))
     texts = cut.select("doc_id", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").select(docs.columns)
 
