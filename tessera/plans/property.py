@@ -41,26 +41,31 @@ SPLIT_SEED = 123
 SNAPSHOT_VERSION = "snapshot-1"
 
 
-def build_snapshot(spark: SparkSession, data_dir: str, cutoff: str = SNAPSHOT_CUTOFF,
-                   land_use: str = SNAPSHOT_LAND_USE) -> DataFrame:
-    """The snapshot as a lazy plan, with the hidden row key columns first."""
+def sold_properties(spark: SparkSession, data_dir: str, sales: DataFrame, land_use: str = SNAPSHOT_LAND_USE) -> DataFrame:
+    """Property records of one land use with coordinates, each with its parcel's ``sales`` and decoded codes.
+
+    The hidden row key columns come first. ``sales`` may be a stream.
+    """
     parcels = read_table(spark, data_dir, "parcels")
-    sales = read_table(spark, data_dir, "parcel_sales")
-    latest = relational.latest_per_key(sales.drop("loaded_at"), "parcelid", "transactiondate")
-    latest = latest.select(F.col("id").alias("sale_id"), "parcelid", "logerror", "transactiondate")
-    joined = parcels.join(latest, "parcelid").select(
+    sold = sales.select(F.col("id").alias("sale_id"), "parcelid", "logerror", "transactiondate")
+    joined = parcels.join(sold, "parcelid").select(
         F.col("id").alias("record_id"), "sale_id", *parcels.columns, "logerror", "transactiondate"
     )
     lookups = [(read_table(spark, data_dir, t), key, desc, alias) for t, key, desc, alias in CODE_TABLES]
     decoded = relational.decode_codes(joined, lookups)
     return decoded.where(
-        (F.col("property_type") == F.lit(land_use))
-        & (F.col("transactiondate") <= F.lit(cutoff).cast("date"))
-        & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
+        (F.col("property_type") == F.lit(land_use)) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )
 
 
+def build_snapshot(spark: SparkSession, data_dir: str, cutoff: str = SNAPSHOT_CUTOFF,
+                   land_use: str = SNAPSHOT_LAND_USE) -> DataFrame:
+    """The snapshot as a lazy plan, with the hidden row key columns first."""
+    sales = read_table(spark, data_dir, "parcel_sales")
+    latest = relational.latest_per_key(sales.drop("loaded_at"), "parcelid", "transactiondate")
+    return sold_properties(spark, data_dir, latest, land_use).where(F.col("transactiondate") <= F.lit(cutoff).cast("date"))
+
+
 def keyed_snapshot(spark: SparkSession, data_dir: str, cutoff: str = SNAPSHOT_CUTOFF,
                    land_use: str = SNAPSHOT_LAND_USE) -> DataFrame:
     """The saved snapshot with its row key; rebuilt when parameters or input files change."""

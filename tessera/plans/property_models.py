@@ -42,6 +42,14 @@ def _train(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == "train")
 
 
+def cleaning_status(rows: DataFrame, lower: float, upper: float, kept: list[str]) -> Column:
+    """``outlier``, ``sparse`` or ``kept`` by fitted fences of the log error and the columns that pruning kept."""
+    error = as_double_or_null(rows, "logerror")
+    inside = F.coalesce((error < F.lit(upper)) & (error > F.lit(lower)), F.lit(False))
+    present = F.lit(len(kept)) - missing_count_expr(rows, kept)
+    return F.when(~inside, "outlier").when(present < sparsity.row_threshold(len(kept), 0.75), "sparse").otherwise("kept")
+
+
 def property_train_fit_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot row with its split and whether cleaning rules fitted on train rows keep it.
 
@@ -53,12 +61,10 @@ def property_train_fit_clean(spark: SparkSession, data_dir: str) -> DataFrame:
         keyed_snapshot(spark, data_dir), ROW_KEY, SPLIT_SEED, lambda n: splits.holdout_sizes(n, 0.2, 0.25)
     )
     upper, lower = quantiles.iqr_fences(_train(rows), ["logerror"])["logerror"]
-    error = as_double_or_null(rows, "logerror")
-    inside = F.coalesce((error < F.lit(upper)) & (error > F.lit(lower)), F.lit(False))
+    inside = cleaning_status(rows, lower, upper, []) != "outlier"
     pruning = sparsity.fit_column_pruning(_train(rows).where(inside), 0.5, exempt=[*ROW_KEY, "split"])
     kept = [c for c in pruning.kept if c not in (*ROW_KEY, "split")]
-    present = F.lit(len(kept)) - missing_count_expr(rows, kept)
-    status = F.when(~inside, "outlier").when(present < sparsity.row_threshold(len(kept), 0.75), "sparse").otherwise("kept")
+    status = cleaning_status(rows, lower, upper, kept)
     values = {c: F.col(c) if c in kept else F.lit(None).cast(rows.schema[c].dataType) for c in KEPT_COLUMNS}
     values["fips"] = recode(values["fips"], COUNTY_NAMES)
     out = rows.select(
@@ -195,8 +201,9 @@ def property_cluster_models(spark: SparkSession, data_dir: str) -> DataFrame:
         predicted(single).alias("single_model"), of_cluster.alias("cluster_model"),
     )
     scale = [(c, float(stats[f"mean_{c}"]), float(stats[f"sd_{c}"] or 1.0)) for c in CLUSTER_FEATURES]
-    fitted = [(j, w[0], [(*s, b) for s, b in zip(scale, w[1:])]) for j, w in [(None, single), *by_cluster.items()]]
-    kinds = "cluster int, intercept double, features array<struct<name: string, mean: double, sd: double, weight: double>>"
+    mean = float(total[0, -1] / total[0, 0])
+    fitted = [(j, mean, w[0], [(*s, b) for s, b in zip(scale, w[1:])]) for j, w in [(None, single), *by_cluster.items()]]
+    kinds = "cluster int, baseline double, intercept double, features array<struct<name: string, mean: double, sd: double, weight: double>>"
     publish_version(spark, spark.createDataFrame(fitted, kinds), f"{folder}/models")
     models = ["baseline", "single_model", "cluster_model"]
     errors = out.groupBy("split").agg(*[F.sqrt(F.avg((F.col(m) - F.col("logerror")) ** 2)).alias(m) for m in models])
