@@ -3,8 +3,8 @@
 Everything here is column expressions and joins. A window as long as an item is cut from a
 document wherever the two share a run of five words: a window without such a run has no
 shingle in common with the item and cannot be similar. Windows and items get SimHash
-fingerprints of their words; indexes on sixteen blocks of bits find every pair within 15
-bits, and the exact weighted similarity of their five-word shingles decides. Items of fewer
+fingerprints of their words. These are cut into four blocks of bits, and items are indexed by
+every value near each of their blocks, which finds every pair within 15 bits; the exact weighted similarity of their five-word shingles decides. Items of fewer
 than five words are one shingle of all their words and are found word for word.
 """
 
@@ -54,9 +54,19 @@ def _word_fingerprints(df: DataFrame, keys: list[str]) -> DataFrame:
     return summed.select(*keys, bits.alias("bits"))
 
 
+# Of four blocks, one differs in at most a quarter of the radius.
+_NEAR_MASKS = [m for m in range(1 << 16) if m.bit_count() <= RADIUS // 4]
+
+
 def _blocks(bits: Column) -> Column:
-    """The sixteen 4-bit blocks as (number, value) in one integer each."""
-    return F.array(*[F.shiftrightunsigned(bits, 4 * i).bitwiseAND(F.lit(15)) + 16 * i for i in range(16)])
+    """The four 16-bit blocks as (number, value) in one integer each."""
+    return F.array(*[F.shiftrightunsigned(bits, 16 * i).bitwiseAND(F.lit(0xFFFF)).cast("int") + (i << 16) for i in range(4)])
+
+
+def _blocks_around(bits: Column) -> Column:
+    """The blocks of all fingerprints that could lie within the radius: each block with up to three bits changed."""
+    masks = F.split(F.lit(",".join(map(str, _NEAR_MASKS))), ",").cast("array<int>")
+    return F.flatten(F.transform(_blocks(bits), lambda block: F.transform(masks, lambda mask: block.bitwiseXOR(mask))))
 
 
 def _weighted_shingles(words: Column) -> Column:
@@ -143,7 +153,7 @@ def find_items(
     keys = ["doc_id", "size", "start"]
     of_windows = _word_fingerprints(cut, keys).select(*keys, "bits", F.explode(_blocks(F.col("bits"))).alias("block"))
     of_items = _word_fingerprints(items, ["item_id", "size", "words"]).select(
-        "item_id", "size", F.col("bits").alias("item_bits"), F.explode(_blocks(F.col("bits"))).alias("block")
+        "item_id", "size", F.col("bits").alias("item_bits"), F.explode(_blocks_around(F.col("bits"))).alias("block")
     )
     near = (
         of_windows.join(of_items, ["size", "block"])

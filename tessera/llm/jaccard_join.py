@@ -26,7 +26,8 @@ from tessera.llm.components import connected_components
 from tessera.llm.shingles import mix, shingle_hashes
 
 RUNS, LEVELS, SKETCH = 12, 3, 64
-BLOCK = 3000
+# Most texts, and most shingles in all, of a block that is compared at once.
+BLOCK, BLOCK_SHINGLES = 3000, 2_000_000
 BUCKET_PART = 20_000
 _ALL = np.uint64(2**64 - 1)
 _SEEDS = mix(np.arange(1, RUNS + 1, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15))
@@ -68,8 +69,8 @@ def _describe(threshold: float):
                 s = shingle_hashes(text)
                 digest = np.array([mix(s).sum(dtype="uint64"), mix(s ^ _ALL).sum(dtype="uint64")]).tobytes()
                 paths = chosen_paths(s, threshold).astype("int64")
-                rows.append((doc_id, digest, paths, sketch(s).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "digest", "paths", "sketch"])
+                rows.append((doc_id, digest, len(s), paths, sketch(s).tobytes()))
+            yield pd.DataFrame(rows, columns=["doc_id", "digest", "shingles", "paths", "sketch"])
 
     return run
 
@@ -235,9 +236,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = written(
-        texts.mapInPandas(_describe(threshold), "doc_id long, digest binary, paths array<long>, sketch binary"), "sketches"
+        texts.mapInPandas(_describe(threshold), "doc_id long, digest binary, shingles long, paths array<long>, sketch binary"), "sketches"
     )
-    same = described.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"))
+    same = described.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.min("shingles").alias("shingles"))
     same = written(same, "copies")
     distinct = described.join(same.select(F.col("doc").alias("doc_id")), "doc_id").select(F.col("doc_id").alias("doc"), "paths", "sketch")
     steps = distinct.select("doc", F.explode("paths").alias("path"))
@@ -245,8 +246,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     meeting = written(steps.join(shared, "path"), "buckets")
     groups = connected_components(_candidate_links(meeting, distinct.select("doc", "sketch"), BUCKET_PART))
     groups = written(groups.select(F.col("node").alias("doc"), "component"), "groups")
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = written(groups.join(sizes, "component").join(same.select("doc", "copies"), "doc"), "members")
+    sized = groups.join(same.select("doc", "copies", "shingles"), "doc")
+    blocks_of = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = sized.groupBy("component").agg(F.greatest(blocks_of, F.lit(1)).alias("blocks"))
+    members = written(sized.drop("shingles").join(sizes, "component"), "members")
     blocks = rows_of(texts.withColumnRenamed("doc_id", "doc"), members, "doc").mapInPandas(
         _block_rows, "component long, first int, second int, side int, doc long, copies long, shingles binary"
     )

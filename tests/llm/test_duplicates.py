@@ -1,9 +1,11 @@
+import hashlib
 import random
 
 import numpy as np
 
 import corpus_pipeline
 
+from tessera.llm import decontamination, jaccard_join, succession
 from tessera.llm.decontamination import find_items
 from tessera.llm.fingerprints import fingerprint_texts, fingerprints_within, likeness
 from tessera.llm.components import connected_components
@@ -115,6 +117,57 @@ def test_fingerprints_within_radius_equal_brute_force(spark):
     assert got == expected
 
 
+def test_blocks_meet_for_every_fingerprint_within_the_radius(spark):
+    draw = random.Random(6)
+    rows = []
+    for n in range(400):
+        bits, changed = draw.getrandbits(64), draw.sample(range(64), decontamination.RADIUS if n < 300 else 32)
+        other = bits ^ sum(1 << b for b in changed)
+        rows.append((n < 300, *[v - (1 << 64) if v >> 63 else v for v in (bits, other)]))
+    df = spark.createDataFrame(rows, "near boolean, a long, b long")
+    met = F.arrays_overlap(decontamination._blocks(F.col("a")), decontamination._blocks_around(F.col("b")))
+    got = df.select("near", met.alias("met")).collect()
+    assert all(r["met"] for r in got if r["near"]) and sum(r["met"] for r in got if not r["near"]) < 30
+
+
+def test_groups_of_long_texts_are_compared_in_small_blocks(spark, monkeypatch):
+    draw = random.Random(12)
+    texts = [sentences(draw, 400) for _ in range(3)]
+    rows = [(10 * g + i, edited(draw, text, i)) for g, text in enumerate(texts) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted(map(tuple, jaccard_join.similar_documents(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 900)
+    assert sorted(map(tuple, jaccard_join.similar_documents(docs).collect())) == want
+    assert {c for _, c, _ in want} == {0, 10, 20}
+
+
+def test_next_texts_and_edits_equal_brute_force(spark):
+    """Ids lie in a run, far away and below zero; groups are smaller than the table."""
+    draw = random.Random(9)
+    ids = [-(10**15), *range(100, 400), 7 * 10**17]
+    texts = {i: None if i % 50 == 0 else sentences(draw, draw.randint(0, 30)) for i in ids}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    rows = succession.with_next_text(df, rows_per_group=20)
+    assert rows.groupBy("grp").count().agg(F.max("count")).first()[0] <= 45
+    following = dict(zip(ids, ids[1:] + ids[:1]))
+    got = succession.follow_edits(rows, F.concat("text", "next_text")).collect()
+    assert sorted(r["doc_id"] for r in got) == ids
+    prints = {r["doc_id"]: r["fingerprint"] for r in got}
+    for r in got:
+        own, after = texts[r["doc_id"]] or "", texts[following[r["doc_id"]]] or ""
+        assert r["n_chars"] == len(own)
+        assert r["edited_sha256"] == hashlib.sha256((own + after).encode()).hexdigest()
+        differing = (int(r["fingerprint"], 16) ^ int(prints[following[r["doc_id"]]], 16)).bit_count()
+        assert r["near_next"] == 1 - differing / 128
+        assert after or r["near_edited"] == 1
+
+
+def test_next_text_of_one_or_no_document(spark):
+    df = spark.createDataFrame([(5, "alone")], "doc_id long, text string")
+    assert [(r["doc_id"], r["next_text"]) for r in succession.with_next_text(df).where("not carried").collect()] == [(5, "alone")]
+    assert succession.follow_edits(succession.with_next_text(df.limit(0)), F.col("text")).count() == 0
+
+
 def test_benchmark_items_are_found_in_documents(spark):
     draw = random.Random(8)
     items = [(i, sentences(draw, draw.randint(20, 50))) for i in range(12)] + [(90, None), (91, "two words"), (92, "")]
