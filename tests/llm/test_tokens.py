@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tessera.llm import tokens
 from tessera.llm.packing import RoomTree, best_fit_decreasing, pack, token_pieces
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.tokens import WordEncoder
@@ -32,6 +33,21 @@ def test_word_by_word_ids_equal_ids_of_the_whole_text(tokenizers, name):
     assert words.encode(text).tolist() == whole(f"{tokenizers}/{name}", [text])[0]
 
 
+def test_punctuation_joins_the_mark_of_a_decomposed_letter(tokenizers):
+    path = f"{tokenizers}/word_bpe_49k.json"
+    for text in ["the\u0130>,' the", "\u0130!"]:
+        assert WordEncoder(path).encode(text).tolist() == whole(path, [text])[0]
+
+
+def test_words_in_use_outlive_a_full_cache(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokens, "_CACHED_CHARS", 200)
+    words = WordEncoder(f"{tokenizers}/byte_bpe_50k.json")
+    for i in range(300):
+        words.encode(f"often used words x{i}")
+        assert " used" in words.known or " used" in words.older
+        assert len(words.known) + len(words.older) < 150
+
+
 def test_token_files_round_trip(odd_docs, tokenizers, scratch):
     path = f"{tokenizers}/word_bpe_49k.json"
     back = read_token_files(write_token_files(odd_docs, f"file://{scratch}/files", path, end_id=1)).orderBy("doc_id").collect()
