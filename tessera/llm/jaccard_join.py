@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ _ALL = np.uint64(2**64 - 1)
 _SEEDS = mix(np.arange(1, RUNS + 1, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = mix(np.arange(1, SKETCH + 1, dtype="uint64") * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
 _SLICE = 50_000
+_DESCRIBED = pa.schema(
+    {"doc_id": pa.int64(), "digest": pa.binary(), "shingles": pa.int64(), "paths": pa.list_(pa.int64()), "sketch": pa.binary()}
+)
 
 
 def chosen_paths(shingles: np.ndarray, threshold: float) -> np.ndarray:
@@ -62,15 +66,16 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
 
 
 def _describe(threshold: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                s = shingle_hashes(text)
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                s = shingle_hashes(text.as_py())
                 digest = np.array([mix(s).sum(dtype="uint64"), mix(s ^ _ALL).sum(dtype="uint64")]).tobytes()
                 paths = chosen_paths(s, threshold).astype("int64")
                 rows.append((doc_id, digest, len(s), paths, sketch(s).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "digest", "shingles", "paths", "sketch"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), _DESCRIBED.types)], schema=_DESCRIBED)
 
     return run
 
@@ -217,7 +222,8 @@ def _compare(threshold: float):
 
 def _block_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every document once for each pair of blocks that its own block takes part in."""
-    for batch in batches:
+    # Some hundred documents at a time bound the memory that their shingles take.
+    for batch in (b[at : at + 500] for b in batches for at in range(0, len(b), 500)):
         rows = []
         for component, doc, copies, blocks, text in zip(*[batch[c] for c in ("component", "doc", "copies", "blocks", "text")]):
             own, shingles = int(mix(np.array([doc], dtype="uint64"))[0] % np.uint64(blocks)), shingle_hashes(text).tobytes()
@@ -236,7 +242,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, id_col: str = "do
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = written(
-        texts.mapInPandas(_describe(threshold), "doc_id long, digest binary, shingles long, paths array<long>, sketch binary"), "sketches"
+        texts.mapInArrow(_describe(threshold), "doc_id long, digest binary, shingles long, paths array<long>, sketch binary"), "sketches"
     )
     same = described.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"), F.min("shingles").alias("shingles"))
     same = written(same, "copies")

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,12 +126,13 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     schema = docs.select(kept).schema.add("lang_pred", "string").add("score", "double")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights = np.array([*shared.value.languages, UNDETERMINED]), shared.value.weights
         for batch in batches:
             best, scores = [], []
-            for at in range(0, len(batch), _TEXTS_PER_PRODUCT):
-                rows = presence(batch[text_col].iloc[at : at + _TEXTS_PER_PRODUCT].tolist())
+            texts = batch.column(text_col)
+            for at in range(0, len(texts), _TEXTS_PER_PRODUCT):
+                rows = presence(texts.slice(at, _TEXTS_PER_PRODUCT).to_pylist())
                 votes = np.maximum(rows @ weights, 1e-9)
                 known = (rows.any(axis=1)) & (votes.shape[1] > 0)
                 top = votes.argmax(axis=1) if votes.shape[1] else np.zeros(len(rows), dtype=int)
@@ -138,6 +140,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 best.append(np.where(known, top, len(languages) - 1))
                 scores.append(np.where(known, share, 0.0))
             if best:
-                yield batch[kept].assign(lang_pred=languages[np.concatenate(best)], score=np.concatenate(scores).astype(float))
+                found = [pa.array(languages[np.concatenate(best)].tolist(), pa.string()), pa.array(np.concatenate(scores), pa.float64())]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *found], names=[*kept, "lang_pred", "score"])
 
-    return docs.mapInPandas(score, schema)
+    return docs.mapInArrow(score, schema)

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 
 import corpus_pipeline
 
@@ -9,7 +10,7 @@ from tessera.llm import decontamination, jaccard_join, succession
 from tessera.llm.decontamination import find_items
 from tessera.llm.fingerprints import fingerprint_texts, fingerprints_within, likeness
 from tessera.llm.components import connected_components
-from tessera.llm.jaccard_join import _candidate_links, similar_documents, sketch
+from tessera.llm.jaccard_join import _block_rows, _candidate_links, similar_documents, sketch
 from tessera.llm.shingles import shingle_hashes
 from tessera.llm.common import rows_of, rows_without
 from tessera.llm.repeats import ANCHOR, _by_anchor, anchors, common_prefix_intervals, maximal_repeats, remove_repeats
@@ -230,3 +231,10 @@ def test_pipeline_stages_leave_clean_documents_alone(spark, scratch):
     one = corpus_pipeline.keep_one_of_similar(spark, docs.unionAll(docs.where("doc_id = 2").withColumn("doc_id", F.lit(9).cast("long"))), scratch)
     assert sorted(r["doc_id"] for r in one.collect()) == [0, 1, 2, 4]
     assert corpus_pipeline.drop_benchmark_leaks(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_shingles_of_few_documents_are_held_at_once():
+    docs = pd.DataFrame({"component": 1, "doc": range(1200), "copies": 1, "blocks": 2, "text": "a b c d e f"})
+    parts = list(_block_rows(iter([docs])))
+    assert sum(map(len, parts)) == 2400
+    assert max(map(len, parts)) <= 1000

@@ -122,3 +122,9 @@ def test_texts_without_letters_have_no_ngrams():
     for text in ("½ ²", "①②③", "12 _ !", "", None):
         assert not len(language.present_ngrams(text))
     assert len(language.present_ngrams("½ a"))
+
+
+def test_language_leaves_other_columns_as_they_are(spark):
+    docs = spark.createDataFrame([(2**53 + 1, "some words", "en"), (None, "einige Wörter", "de")], "doc_id long, text string, lang string")
+    got = language.identify(docs, language.fit(docs.limit(0))).collect()
+    assert {r["doc_id"] for r in got} == {2**53 + 1, None}
