@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +38,11 @@ _NO_ID = -(2**63)
 _FACTOR = 0xD1342543DE82EF95
 _BYTES = mix(np.arange(1, 257, dtype="uint64") * np.uint64(0x9E3779B97F4A7C15))
 _PACKED = "kind int, at int, data binary"
+_ARROW_PACKED = pa.schema({"kind": pa.int32(), "at": pa.int32(), "data": pa.binary()})
 _SURE, _ASKED = 0, 1
 # Surroundings whose suffixes are sorted at a time; a suffix array takes some 10 KB for each.
-_QUOTES = 10_000
-_TEXT_CHUNK = 8_000_000
+_QUOTES = 2_000
+_TEXT_CHUNK = 2_000_000
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
@@ -105,13 +107,31 @@ def _surroundings(doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     return doc, np.maximum(at - _REACH, 0).astype("int32"), (at + SHORTEST).astype("int32")
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Ids and UTF-8 texts of ``batches`` (``doc_id``, ``text``), some megabytes at a time.
+
+    Texts are read one by one from the batch, so that a task never holds all of them twice.
+    """
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            ids.append(doc_id.as_py())
+            texts.append(text.as_buffer().to_pybytes())
+            size += len(texts[-1])
+            if size >= _TEXT_CHUNK:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def _find_anchors(shards: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Some megabytes of text at a time bound the memory that anchors take.
-        for batch in (part for b in batches for _, part in b.groupby(b["text"].str.len().cumsum() // _TEXT_CHUNK)):
-            found = [anchors(text.encode("utf-8", "surrogatepass")) for text in batch["text"]]
-            doc = np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _in_parts(batches):
+            found = [anchors(text) for text in texts]
+            doc = np.repeat(np.array(ids, dtype="int64"), [len(f[0]) for f in found])
             at, hashes, around = (np.concatenate(p) for p in zip(*found))
+            del found
             # Of equal anchors in equal surroundings only the first document's need to travel.
             order = np.lexsort((doc, around, hashes))
             same = np.zeros(len(order), dtype=bool)
@@ -122,7 +142,8 @@ def _find_anchors(shards: int):
             rows = _dealt(_SURE, _shard_of(doc[later], shards), *_surroundings(doc[later], at[later]))
             own = ~later
             bucket = (hashes[own] % np.uint64(shards)).astype("int64")
-            yield _frame([(k, -1 - a, d) for k, a, d in rows] + _dealt(_ASKED, bucket, hashes[own] // np.uint64(shards), around[own], doc[own], at[own].astype("int32")))
+            rows = [(k, -1 - a, d) for k, a, d in rows] + _dealt(_ASKED, bucket, hashes[own] // np.uint64(shards), around[own], doc[own], at[own].astype("int32"))
+            yield pa.RecordBatch.from_pandas(_frame(rows), _ARROW_PACKED, preserve_index=False)
 
     return run
 
@@ -231,23 +252,31 @@ def _by_anchor(quotes: np.ndarray, column: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(first // _QUOTES)) + 1)
 
 
+def _later_ranges(doc: np.ndarray, quotes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start and end of every range of ``quotes`` that a smaller document's repeat covers.
+
+    Repeats lie inside and across each other, far more of them than there are texts. They are
+    joined as they are found, so that only their outlines are held.
+    """
+    edges = np.zeros((len(quotes), quotes.shape[1] + 1), dtype="int32")
+    for length, row, column in maximal_repeats(quotes):
+        later = doc[row] > doc[row].min()
+        edges[row[later], column[later]] += 1
+        edges[row[later], column[later] + length] -= 1
+    covered = np.pad(np.cumsum(edges, axis=1, dtype="int32") > 0, ((0, 0), (1, 0)))
+    row, start = np.nonzero(covered[:, 1:] & ~covered[:, :-1])
+    return row, start, np.nonzero(covered[:, :-1] & ~covered[:, 1:])[1]
+
+
 def _compare(shards: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         """Ranges of one bucket's surroundings that an earlier document holds too."""
         doc, start, at, quotes = _unpacked(group["data"])
         parts = []
         for part in _by_anchor(quotes, at - start):
-            found = []
-            for length, row, column in maximal_repeats(quotes[part]):
-                row = part[row]
-                later = doc[row] > doc[row].min()
-                if later.any():
-                    begin = start[row[later]] + column[later]
-                    found.append((doc[row[later]], begin.astype("int32"), (begin + length).astype("int32")))
-            if found:
-                parts.append([np.concatenate(p) for p in zip(*found)])
-        if not parts:
-            return _frame([])
+            row, first, last = _later_ranges(doc[part], quotes[part])
+            row = part[row]
+            parts.append((doc[row], (start[row] + first).astype("int32"), (start[row] + last).astype("int32")))
         spans = [np.concatenate(p) for p in zip(*parts)]
         return _frame(_dealt(_SURE, _shard_of(spans[0], shards), *spans))
 
@@ -288,14 +317,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            packed = [zlib.compress(t.encode("utf-8", "surrogatepass"), 1) for t in batch["text"]]
-            yield pd.DataFrame({"shard": _shard_of(batch["doc_id"].to_numpy(), shards), "doc_id": batch["doc_id"], "packed": packed})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _in_parts(batches):
+            doc = np.array(ids, dtype="int64")
+            packed = pa.array([zlib.compress(t, 1) for t in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(_shard_of(doc, shards).astype("int32")), pa.array(doc), packed], ["shard", "doc_id", "packed"])
 
-    packed = texts.mapInPandas(pack, "shard int, doc_id long, packed binary").groupBy("shard")
+    packed = texts.mapInArrow(pack, "shard int, doc_id long, packed binary").groupBy("shard")
     met = written(
-        texts.mapInPandas(_find_anchors(shards), _PACKED).groupBy("at").applyInPandas(_meet(shards), _PACKED), "anchors"
+        texts.mapInArrow(_find_anchors(shards), _PACKED).groupBy("at").applyInPandas(_meet(shards), _PACKED), "anchors"
     )
     quotes = met.where(F.col("kind") == _ASKED).groupBy("at").cogroup(packed).applyInPandas(_quote, _PACKED)
     ends = written(quotes.groupBy("at").applyInPandas(_compare(shards), _PACKED), "repeat-ends")

@@ -1,19 +1,22 @@
 import hashlib
+import pickle
 import random
+import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 import corpus_pipeline
 
-from tessera.llm import decontamination, jaccard_join, succession
+from tessera.llm import decontamination, jaccard_join, repeats, succession
 from tessera.llm.decontamination import find_items
 from tessera.llm.fingerprints import fingerprint_texts, fingerprints_within, likeness
 from tessera.llm.components import connected_components
 from tessera.llm.jaccard_join import _block_rows, _candidate_links, similar_documents, sketch
 from tessera.llm.shingles import shingle_hashes
 from tessera.llm.common import rows_of, rows_without
-from tessera.llm.repeats import ANCHOR, _by_anchor, anchors, common_prefix_intervals, maximal_repeats, remove_repeats
+from tessera.llm.repeats import ANCHOR, SHORTEST, _by_anchor, _compare, _unpacked, anchors, common_prefix_intervals, maximal_repeats, remove_repeats
 from pyspark.sql import functions as F
 
 
@@ -238,3 +241,23 @@ def test_shingles_of_few_documents_are_held_at_once():
     parts = list(_block_rows(iter([docs])))
     assert sum(map(len, parts)) == 2400
     assert max(map(len, parts)) <= 1000
+
+
+def test_overlapping_repeats_become_one_range():
+    rng = np.random.default_rng(5)
+    whole = rng.integers(98, 123, 84, dtype="uint8")
+    quotes = np.stack([whole] * 12)
+    for row in range(2, 12):  # ever shorter beginnings of the same text, then other bytes
+        quotes[row, 84 - 3 * row :] = rng.integers(66, 91, 3 * row, dtype="uint8")
+    doc, start = np.arange(12), np.full(12, 100, dtype="int32")
+    packed = zlib.compress(pickle.dumps((doc, start, start + 84 - SHORTEST, quotes)))
+    found = _compare(1)(pd.DataFrame({"kind": [1], "at": [0], "data": [packed]}))
+    ranges = sorted(zip(*(a.tolist() for a in _unpacked(found["data"]))))
+    assert ranges == [(1, 100, 184)] + [(row, 100, 184 - 3 * row) for row in range(2, 12)]
+
+
+def test_few_texts_are_held_at_once(monkeypatch):
+    monkeypatch.setattr(repeats, "_TEXT_CHUNK", 4)
+    batch = pa.record_batch({"doc_id": [3, 1, 2, 5], "text": ["abc", "é", "", "xyz"]})
+    parts = list(repeats._in_parts(iter([batch, batch.slice(0, 0), batch.slice(3)])))
+    assert parts == [([3, 1], [b"abc", "é".encode()]), ([2, 5, 5], [b"", b"xyz", b"xyz"])]
